@@ -1,10 +1,13 @@
-"""Driver loops for iterative jobs, with lineage cut through reliable checkpoints.
+"""Driver loops for iterative jobs, with lineage cut through written round tables.
 
 Catalyst has no recursion over data that may hold cycles, so iterative jobs run
 a short driver loop.  Every round's result is materialised; every few rounds it
-is written with ``checkpoint()`` to the shared folder named by
-``spark.checkpoint.dir`` so the plan stays short and a lost executor recomputes
-at most a few rounds.  The driver only ever receives one number per round.
+is written as a Parquet table under the shared folder named by
+``spark.checkpoint.dir`` and read back, so the plan stays short, a lost
+executor recomputes at most a few rounds, and the optimizer sees the real size
+of the round's data (a checkpointed DataFrame keeps the size estimate of the
+plan it came from, and those estimates compound round after round).  The driver
+only ever receives one number per round.
 """
 
 from __future__ import annotations
@@ -14,18 +17,25 @@ from collections.abc import Callable, Sequence
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-from skein.session import checkpoint_root
+from skein.session import scratch_path
 
 
 class FixpointNotReached(RuntimeError):
     """Raised when an iteration cap is hit; a partial result is never returned."""
 
 
+def write_round_table(df: DataFrame) -> DataFrame:
+    """Write ``df`` to a new Parquet folder under the checkpoint root and read it back."""
+    spark = df.sparkSession
+    path = scratch_path(spark, "round")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def materialise(df: DataFrame, round_no: int, every: int = 4) -> DataFrame:
-    """Persist ``df``, and on every ``every``-th round replace it by a reliable checkpoint."""
+    """Persist ``df``; on every ``every``-th round write it as a round table instead."""
     if round_no % every == 0:
-        checkpoint_root(df.sparkSession)
-        return df.checkpoint(eager=True)
+        return write_round_table(df)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
