@@ -1,0 +1,52 @@
+"""Per-partition consumer positions kept beside a stream's output, for replay-safe micro-batches.
+
+Within a topic partition offsets only grow, so a record whose offset is not
+above the greatest offset already processed for its partition is a
+redelivery.  Positions are one row per topic partition (a size bounded by the
+partition count, hence safe to broadcast) and are written once per batch
+under ``<state>/positions/batch=<id>``; a replayed batch reads the positions of
+the batch before it and rewrites its own, so replays are idempotent.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from skein.sources.topics import RECORD_ID
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def positions_path(state: str, batch_id: int) -> str:
+    return f"{state.rstrip('/')}/positions/batch={batch_id}"
+
+
+def previous_positions(spark: SparkSession, state: str, batch_id: int) -> DataFrame | None:
+    if batch_id == 0:
+        return None
+    path = positions_path(state, batch_id - 1)
+    return spark.read.parquet(path) if _exists(spark, path) else None
+
+
+def new_records(batch: DataFrame, state: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """Records of ``batch`` not seen before, and the positions after this batch (not yet written)."""
+    spark = batch.sparkSession
+    fresh = batch.dropDuplicates(RECORD_ID)
+    prev = previous_positions(spark, state, batch_id)
+    if prev is not None:
+        known = F.broadcast(prev.withColumnRenamed("max_offset", "__seen"))
+        fresh = fresh.join(known, ["topic", "partition"], "left").where(
+            F.col("__seen").isNull() | (F.col("offset") > F.col("__seen"))).drop("__seen")
+    batch_pos = fresh.groupBy("topic", "partition").agg(F.max("offset").alias("max_offset"))
+    merged = batch_pos if prev is None else prev.unionByName(batch_pos).groupBy("topic", "partition").agg(
+        F.max("max_offset").alias("max_offset"))
+    return fresh, merged
+
+
+def save_positions(positions: DataFrame, state: str, batch_id: int) -> None:
+    positions.write.mode("overwrite").parquet(positions_path(state, batch_id))
