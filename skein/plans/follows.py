@@ -30,3 +30,9 @@ def follower_pagerank(spark: SparkSession, folder: str) -> DataFrame:
 def follower_modularity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Communities of the undirected follower graph by greedy modularity merging."""
     return cl.modularity_clusters(follow_edges(spark, folder))
+
+
+def follower_modularity(spark: SparkSession, folder: str) -> DataFrame:
+    """Newman modularity of the clustering of the follower graph, one row."""
+    edges = follow_edges(spark, folder)
+    return cl.modularity(edges, cl.modularity_clusters(edges))
