@@ -90,7 +90,8 @@ def on_time_records(records: DataFrame, topics: list[str] | None = None, latenes
     keyed = src.withColumn("__chunk", F.floor(F.col("offset") / F.lit(chunk)))
     # One shuffle on (topic, partition, chunk) serves both the de-duplication and the in-chunk window.
     distinct = keyed.repartition(*part, "__chunk").dropDuplicates([*part, "__chunk", "offset"])
-    chunk_max = distinct.groupBy(*part, "__chunk").agg(F.max("timestamp").alias("__chunk_max"))
+    # Copies cannot change a maximum, so chunk maxima aggregate straight from the scan (map-side partial).
+    chunk_max = keyed.groupBy(*part, "__chunk").agg(F.max("timestamp").alias("__chunk_max"))
     earlier = Window.partitionBy(*part).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
     # At most one row per chunk of 2^20 offsets: small enough to broadcast at any input size.
     before_chunk = chunk_max.select(*part, "__chunk", F.max("__chunk_max").over(earlier).alias("__before_chunk"))
