@@ -6,11 +6,12 @@ community ``A`` and ``e(A, B)`` the edges between two communities.  Merging
 an exact integer.
 
 Each round every community picks its best neighbour (largest positive gain,
-ties by the smaller id) and mutually best pairs merge into the smaller id.  The
-globally best pair is always mutual, so a round merges at least one pair while
-any positive gain remains, and the loop ends exactly when no adjacent pair has
-a positive gain.  Merging a matching per round keeps every merge an improvement
-while letting many merges happen in parallel.
+ties by the smaller id).  Mutually best pairs are the seeds of groups; a
+community whose best partner belongs to a pair joins that pair's group.  A group
+merges whole when its exact gain ``2m·E_inside − ((Σd)² − Σd²)/2`` is positive,
+otherwise only its pair merges, so every round raises modularity.  The globally
+best pair is always mutual, so a round merges something while any positive gain
+remains, and the loop ends exactly when no adjacent pair has a positive gain.
 
 Only community-level tables travel between rounds: the community edge list
 (which shrinks as communities merge), degree sums, and the vertex membership.
@@ -21,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skein.operators.fixpoint import FixpointNotReached, materialise
+from skein.operators.fixpoint import FixpointNotReached, materialise, write_round_table
 from skein.session import checkpoint_root
 
 _GAIN = "decimal(38,0)"
@@ -58,9 +59,30 @@ def modularity_clusters(edges: DataFrame, max_rounds: int = 10000) -> DataFrame:
             positive.select(F.col("b").alias("x"), F.col("a").alias("y"), "g"))
         best = both.groupBy("x").agg(F.min(F.struct((-F.col("g")).alias("ng"), F.col("y").alias("y"))).alias("__b")).select(
             "x", F.col("__b.y").alias("y"))
+        # Read several times below: computed once per round.
+        best = write_round_table(best)
         other = best.select(F.col("x").alias("y2"), F.col("y").alias("x2"))
         mutual = best.join(other, (F.col("x") == F.col("x2")) & (F.col("y") == F.col("y2"))).where(F.col("x") < F.col("y"))
-        mapping = materialise(mutual.select(F.col("y").alias("old"), F.col("x").alias("new")), round_no, every=1)
+        pair = mutual.select(F.col("x").alias("root_a"), F.col("y").alias("root_b"))
+        # Groups: a mutually best pair plus the communities whose best partner is in it.
+        roots = pair.select(F.col("root_a").alias("c"), F.col("root_a").alias("g")).unionByName(
+            pair.select(F.col("root_b").alias("c"), F.col("root_a").alias("g")))
+        leaves = best.join(roots.select(F.col("c").alias("x")), "x", "left_anti").join(
+            roots.select(F.col("c").alias("y"), "g"), "y").select(F.col("x").alias("c"), "g")
+        members_g = write_round_table(roots.unionByName(leaves))
+        sized = members_g.join(cdeg, "c").groupBy("g").agg(
+            F.sum("d").alias("sd"), F.sum(F.col("d") * F.col("d")).alias("sd2"), F.min("c").alias("gid"))
+        ga = members_g.select(F.col("c").alias("a"), F.col("g").alias("ga"))
+        gb = members_g.select(F.col("c").alias("b"), F.col("g").alias("gb"))
+        inside = cedges.join(ga, "a").join(gb, "b").where(F.col("ga") == F.col("gb")).groupBy(F.col("ga").alias("g")).agg(
+            F.sum("w").alias("e"))
+        gain = two_m * F.col("e") - (F.col("sd") * F.col("sd") - F.col("sd2")) / 2
+        whole = sized.join(inside, "g").where(gain > 0).select("g", "gid")
+        grouped = members_g.join(whole, "g").select(F.col("c").alias("old"), F.col("gid").alias("new"))
+        pairs_only = pair.join(whole.select(F.col("g").alias("root_a")), "root_a", "left_anti").select(
+            F.col("root_b").alias("old"), F.col("root_a").alias("new"))
+        merges = grouped.where(F.col("old") != F.col("new")).unionByName(pairs_only)
+        mapping = materialise(merges, round_no, every=1)
         if mapping.isEmpty():
             return members.select("vertex", F.col("c").alias("cluster"))
         ma, mb = _relabel("a", mapping), _relabel("b", mapping)

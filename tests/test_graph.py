@@ -129,3 +129,16 @@ def test_resource_typing_counts_each_term_once(spark):
     out = inf.rdfs_entailment(df)
     # 3 asserted triples, plus typing of a, b and the literal "v"
     assert out.count() == 6
+
+
+def test_follower_clusters_meet_the_stopping_condition(spark, small_dir):
+    from skein.plans import follows
+
+    edges = [(r.src, r.dst) for r in follows.follow_edges(spark, small_dir).collect()]
+    got = {r.vertex: r.cluster for r in follows.follower_modularity_clusters(spark, small_dir).collect()}
+    assert set(got) == {v for e in edges for v in e}
+    assert _no_positive_merge(edges, got)
+    for c in set(got.values()):
+        members = {v for v, k in got.items() if k == c}
+        inner = [(a, b) for a, b in edges if a in members and b in members and a != b]
+        assert brute.components(sorted(members), inner) == {v: min(members) for v in members}
