@@ -13,50 +13,70 @@ from skein.operators.fixpoint import FixpointNotReached, materialise, partitions
 from skein.session import checkpoint_root
 
 
-def _rank_step(ranks: DataFrame, weighted: DataFrame, reset: float) -> DataFrame:
-    """One power step; returns ``(id, rank, __old)``.  The previous ranks are read once:
-    each vertex emits its contributions along its out-edges and a record of itself,
-    so vertices without in-edges are kept."""
+def _rank_step(ranks: DataFrame, weighted: DataFrame, reset: float, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One power step; returns ``(id, rank, __old, *carry)``.  The previous ranks are read once:
+    each vertex emits its contributions along its out-edges and a record of itself (which also
+    carries the ``carry`` columns), so vertices without in-edges are kept."""
     joined = ranks.join(weighted, ranks["id"] == weighted["src"], "left")
+    nothing = F.lit(None).cast("double")
     emitted = joined.select(F.explode(F.array(
-        F.struct(F.col("dst").alias("v"), (F.col("rank") * F.col("w")).alias("c"), F.lit(None).cast("double").alias("old")),
-        F.struct(F.col("id").alias("v"), F.lit(0.0).alias("c"), F.col("rank").alias("old")),
+        F.struct(F.col("dst").alias("v"), (F.col("rank") * F.col("w")).alias("c"), nothing.alias("old"),
+                 *[nothing.alias(c) for c in carry]),
+        F.struct(F.col("id").alias("v"), F.lit(0.0).alias("c"), F.col("rank").alias("old"),
+                 *[F.col(c).alias(c) for c in carry]),
     )).alias("e")).where(F.col("e.v").isNotNull())
-    summed = emitted.groupBy(F.col("e.v").alias("id")).agg(F.sum("e.c").alias("__s"), F.max("e.old").alias("__old"))
-    return summed.select("id", (F.lit(reset) + F.lit(1.0 - reset) * F.col("__s")).alias("rank"), "__old")
+    summed = emitted.groupBy(F.col("e.v").alias("id")).agg(
+        F.sum("e.c").alias("__s"), F.max("e.old").alias("__old"), *[F.max(f"e.{c}").alias(c) for c in carry])
+    return summed.select("id", (F.lit(reset) + F.lit(1.0 - reset) * F.col("__s")).alias("rank"), "__old", *carry)
+
+
+def _extrapolate(r0: F.Column, r2: F.Column, r4: F.Column) -> F.Column:
+    """Aitken's delta-squared estimate from iterates two steps apart, where they shrink geometrically.
+
+    Two-step spacing turns the alternating error of two-cycles into a one-signed one.
+    Elsewhere the latest iterate is kept.
+    """
+    d1, d2 = r2 - r0, r4 - r2
+    ratio = F.try_divide(d2, d1)
+    usable = (F.abs(d1) > 1e-12) & (ratio > 0) & (ratio < 0.99)
+    return F.when(usable, r4 - F.try_divide(d2 * d2, d2 - d1)).otherwise(r4)
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15, tol: float = 1e-5,
-             max_rounds: int = 1000, steps_per_check: int = 4) -> DataFrame:
+             max_rounds: int = 1000, extrapolate: bool = True) -> DataFrame:
     """Unnormalised PageRank: the fixed point of ``r(v) = reset + (1 - reset) * sum(r(u) / outdeg(u))``.
 
     Nothing is redistributed from vertices without out-edges, so a vertex
     without in-edges keeps ``reset``.  Iteration continues until no rank moves
-    by more than ``tol`` between two consecutive steps.  ``edges`` must be
+    by more than ``tol`` between two consecutive power steps.  ``edges`` must be
     distinct ``(src, dst)`` pairs over ids of ``vertices``.  Returns ``(id, rank)``.
 
     The weighted edge list is hash-partitioned by source and checkpointed once,
     so each step shuffles only the rank table to meet it; per-destination sums
     aggregate partially before their shuffle, so popular vertices do not pile raw
-    edges into one task.  ``steps_per_check`` power steps run in one Spark job
-    before the convergence test, which amortises the per-job cost.
+    edges into one task.  Four power steps run per Spark job.  With
+    ``extrapolate``, each job ends with an Aitken extrapolation of every rank
+    (Kamvar et al., WWW 2003) that restarts the power steps closer to the fixed
+    point; the stopping test always compares two plain power steps.
     """
     checkpoint_root(edges.sparkSession)
     outdeg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("__n"))
     weighted = edges.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("__n")).alias("w"))
     weighted = weighted.repartition(partitions_for(edges), "src").checkpoint(eager=True)
     ranks = materialise(vertices.select("id", F.lit(reset).alias("rank")), 0, every=1)
-    step_no = 0
-    while step_no < max_rounds:
-        updated = None
-        for _ in range(steps_per_check):
-            updated = _rank_step(ranks if updated is None else updated.select("id", "rank"), weighted, reset)
-            step_no += 1
-        updated = materialise(updated, step_no // steps_per_check, every=3)
-        moved = updated.agg(F.max(F.abs(F.col("rank") - F.col("__old")))).first()[0]
-        ranks = updated.select("id", "rank")
+    steps = 0
+    while steps < max_rounds:
+        s1 = _rank_step(ranks, weighted, reset).select("id", "rank", F.col("__old").alias("h0"))
+        s2 = _rank_step(s1, weighted, reset, ("h0",)).select("id", "rank", "h0", F.col("rank").alias("h2"))
+        s3 = _rank_step(s2, weighted, reset, ("h0", "h2")).drop("__old")
+        s4 = _rank_step(s3, weighted, reset, ("h0", "h2"))
+        steps += 4
+        s4 = materialise(s4, steps // 4, every=3)
+        moved = s4.agg(F.max(F.abs(F.col("rank") - F.col("__old")))).first()[0]
         if moved is None or moved <= tol:
-            return ranks
+            return s4.select("id", "rank")
+        nxt = _extrapolate(F.col("h0"), F.col("h2"), F.col("rank")) if extrapolate else F.col("rank")
+        ranks = s4.select("id", nxt.alias("rank"))
     raise FixpointNotReached(f"PageRank did not converge in {max_rounds} steps")
 
 
