@@ -46,18 +46,22 @@ def is_skipped(line: Column) -> Column:
     return line.rlike(r"^[ \t]*(#|\z)")
 
 
-def parse_triple_line(line: Column) -> Column:
-    """Struct of the triple columns for a valid line; NULL for an invalid one. ``line`` has its CR removed."""
+def triple_parts(line: Column) -> Column:
+    """The eight captured groups of a valid line as an array (subject IRI, subject blank node, predicate,
+    object IRI, object blank node, language, datatype, literal body); NULL for an invalid line."""
     rewritten = F.regexp_replace(line, TRIPLE_LINE, _REWRITE)
-    ok = rewritten.startswith(_MARK)
-    parts = F.split(F.substring(rewritten, len(_MARK) + 1, 1 << 30), _SEP, 8)
+    return F.when(rewritten.startswith(_MARK), F.split(F.substring(rewritten, len(_MARK) + 1, 1 << 30), _SEP, 8))
+
+
+def triple_from_parts(parts: Column) -> Column:
+    """Struct of the triple columns from ``triple_parts``; NULL stays NULL."""
     s_iri, s_bnode, p, o_iri, o_bnode, lang, dt, lit = [F.get(parts, i) for i in range(8)]
     s_is_iri = s_iri != ""
     o_kind = F.when(o_iri != "", F.lit("iri")).when(o_bnode != "", F.lit("bnode")).otherwise(F.lit("literal"))
     o = F.when(o_iri != "", o_iri).when(o_bnode != "", o_bnode).otherwise(unescape_literal(lit))
     literal = o_kind == "literal"
     return F.when(
-        ok,
+        parts.isNotNull(),
         F.struct(
             F.when(s_is_iri, s_iri).otherwise(s_bnode).alias("s"),
             F.when(s_is_iri, F.lit("iri")).otherwise(F.lit("bnode")).alias("s_kind"),
@@ -70,6 +74,15 @@ def parse_triple_line(line: Column) -> Column:
     )
 
 
+def parse_triple_line(line: Column) -> Column:
+    """Struct of the triple columns for a valid line; NULL for an invalid one. ``line`` has its CR removed.
+
+    For whole tables prefer ``triple_parts`` in one projection and ``triple_from_parts`` in the next,
+    so the line is matched once rather than once per extracted field.
+    """
+    return triple_from_parts(triple_parts(line))
+
+
 _ESCAPE_PIECES = r"\\U[0-9A-Fa-f]{8}|\\u[0-9A-Fa-f]{4}|\\.|[^\\]+"
 # Single-character escapes of N-Triples string literals and the characters they stand for.
 _SIMPLE_ESCAPES = {"\\t": "\t", "\\b": "\b", "\\n": "\n", "\\r": "\r", "\\f": "\f", '\\"': '"', "\\'": "'", "\\\\": "\\"}

@@ -49,8 +49,11 @@ def _classify(lines: DataFrame, header: str, schema: T.StructType) -> DataFrame:
     n = len(schema.fields)
     line = F.col("line")
     body = lines.where((line != "") & (line != header))
-    raw = csvf.split_record(line)
-    shaped = line.rlike(csvf.record_pattern(n))
+    # Two projections: each line is matched once, then the fields are read from the extracted array.
+    body = body.select("file", "line_no", "line", line.rlike(csvf.record_pattern(n)).alias("__shaped"),
+                       csvf.split_record(line).alias("__raw"))
+    raw = F.col("__raw")
+    shaped = F.col("__shaped")
     cols = [F.col("file"), F.col("line_no"), line]
     checks: list[tuple[Column, str]] = []
     typed = []

@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skein.functions.rdf import TRIPLE_COLUMNS, is_skipped, parse_triple_line, strip_cr
+from skein.functions.rdf import TRIPLE_COLUMNS, is_skipped, strip_cr, triple_from_parts, triple_parts
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Non-skipped lines with the parsed triple struct ``t`` (NULL when the line is invalid)."""
     line = strip_cr(F.col("line"))
     body = lines.select("file", "line_no", line.alias("line")).where(~is_skipped(F.col("line")))
-    return body.select("file", "line_no", "line", parse_triple_line(F.col("line")).alias("t"))
+    # Two projections: the line is matched once, then fields are read from the captured parts.
+    matched = body.select("file", "line_no", "line", triple_parts(F.col("line")).alias("__parts"))
+    return matched.select("file", "line_no", "line", triple_from_parts(F.col("__parts")).alias("t"))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
