@@ -11,6 +11,7 @@ from skein.operators.windows import windowed_count
 from skein.sinks import search
 from skein.sources import logs as lg
 from skein.sources import topics as tp
+from skein.session import scratch_path
 from skein.sources.tables import load_table
 
 LOG_TOPICS = ["app_logs", "peg_logs"]
@@ -81,7 +82,10 @@ def app_log_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def app_log_index(spark: SparkSession, folder: str) -> DataFrame:
-    return app_log_documents(spark, folder)
+    """App-log documents, written as bulk files to a fresh folder and returned."""
+    docs = app_log_documents(spark, folder)
+    search.write_bulk_files(docs, scratch_path(spark, "app-log-bulk"))
+    return docs
 
 
 def peg_log_upsert(spark: SparkSession, folder: str) -> DataFrame:

@@ -120,8 +120,13 @@ def _emit_updates(updates: DataFrame, checkpoint: str, name: str, sink: Callable
 
 def windowed_word_count(records: DataFrame, transport: str, target: str, checkpoint: str,
                         trigger: dict | None = None, topic: str = "word-counts") -> StreamingQuery:
-    """Word counts in 5-second windows; changed counts go to an output topic as JSON with a NULL key."""
-    words = _windowed(records, ["words"]).where(F.col("value").isNotNull())
+    """Word counts in 5-second windows; changed counts go to an output topic as JSON with a NULL key.
+
+    Records without a value cannot be decoded; they are skipped and counted in the
+    query's observed metric ``undecodable`` (see ``StreamingQuery.lastProgress``).
+    """
+    decoded = _windowed(records, ["words"]).observe("undecodable", F.count(F.when(F.col("value").isNull(), 1)).alias("records"))
+    words = decoded.where(F.col("value").isNotNull())
     counts = word_window_counts(words)
 
     def sink(batch: DataFrame, batch_id: int) -> None:

@@ -108,3 +108,12 @@ def test_documents_parse_in_spark(spark):
     summary = {(r.file, r.axiom_type): r.axioms for r in ontology.axiom_summary(docs).collect()}
     assert summary[("a.ofn", "Declaration")] == 2 and summary[("b.omn", "SubClassOf")] == 2
     assert [r.file for r in ontology.ontology_rejects(docs).collect()] == ["c.ofn"]
+
+
+def test_rejects_are_appended_never_overwritten(spark, small_dir, tmp_out):
+    from skein.plans import people
+
+    path = os.path.join(tmp_out, "rejects")
+    first = people.quarantine_csv_rejects(spark, small_dir, path).count()
+    second = people.quarantine_csv_rejects(spark, small_dir, path).count()
+    assert first > 0 and second == 2 * first
