@@ -92,3 +92,31 @@ def last_per_key(df: DataFrame, key: str, order: str, value_cols: Sequence[str])
     """For every key, the values of the row with the greatest ``order`` (one row per key)."""
     latest = F.max_by(F.struct(*[F.col(c) for c in value_cols], F.col(order)), F.col(order))
     return df.groupBy(key).agg(latest.alias("__latest")).select(key, "__latest.*")
+
+
+def conform(df: DataFrame, schema) -> DataFrame:
+    """Bind columns by name to a record type: reorder, cast and drop extra columns (``DataFrame.to``)."""
+    return df.to(schema)
+
+
+def rekey(records: DataFrame, key: str | None, value: str) -> DataFrame:
+    """Project ``(key, value)``: ``key=None`` clears the key; passing the value column as key promotes it."""
+    k = F.lit(None).cast("string") if key is None else F.col(key)
+    return records.select(k.alias("key"), F.col(value).alias("value"))
+
+
+def fields_to_record(df: DataFrame, col: str, names: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The first ``len(names)`` items of list column ``col`` as named string fields.
+
+    Returns ``(records, rejects)``; a row whose list is shorter is rejected instead of failing the job.
+    """
+    short = F.size(F.col(col)) < len(names)
+    kept = df.where(~short).select("*", *[F.get(F.col(col), i).alias(n) for i, n in enumerate(names)]).drop(col)
+    rejects = df.where(short).withColumn("reason", F.lit(f"fewer than {len(names)} fields"))
+    return kept, rejects
+
+
+def sort_by_value(df: DataFrame, value: str, key: str, ascending: bool = True) -> DataFrame:
+    """Rows ordered by ``value``, ties broken by ``key`` so the order is total."""
+    order = F.col(value).asc() if ascending else F.col(value).desc()
+    return df.orderBy(order, F.col(key).asc())

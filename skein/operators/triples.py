@@ -124,3 +124,61 @@ def ntriples_lines(graph: DataFrame, include_literal_subjects: bool = False) ->
                                                              F.lit("."))).otherwise(
         triple_line(*[F.col(c) for c in TRIPLE_COLUMNS]))
     return src.select(line.alias("line"))
+
+
+def filter_terms(triples: DataFrame, position: str, kind: str) -> DataFrame:
+    """Triples whose subject or object (``position``) is of ``kind`` (iri, bnode or literal)."""
+    col = {"subject": "s_kind", "object": "o_kind"}[position]
+    return triples.where(F.col(col) == kind)
+
+
+def merge_graphs(*graphs: DataFrame) -> DataFrame:
+    """Set union of triple DataFrames."""
+    out = graphs[0].select(*TRIPLE_COLUMNS)
+    for g in graphs[1:]:
+        out = out.unionByName(g.select(*TRIPLE_COLUMNS))
+    return out.distinct()
+
+
+def _pattern_frame(triples: DataFrame, pattern: tuple[str, str, str]) -> DataFrame:
+    """Bindings of one triple pattern: a column per variable (``?name``), constants filtered.
+
+    Subject and object variables bind the term text; ``<kind>`` columns keep the term kind so
+    that joins on a shared variable compare whole terms.
+    """
+    s, p, o = pattern
+    cond = F.lit(True)
+    cols: dict[str, F.Column] = {}
+    for term, col, kind in [(s, "s", "s_kind"), (p, "p", None), (o, "o", "o_kind")]:
+        if term.startswith("?"):
+            name = term[1:]
+            if name in cols:
+                cond = cond & (F.col(col) == cols[name])
+            else:
+                cols[name] = F.col(col)
+                cols[f"{name}__kind"] = F.col(kind) if kind else F.lit("iri")
+        else:
+            cond = cond & (F.col(col) == term)
+            if kind == "o_kind":
+                cond = cond & (F.col("o_kind") != "literal")
+    return triples.where(cond).select(*[c.alias(n) for n, c in cols.items()]).distinct()
+
+
+def match_patterns(triples: DataFrame, patterns: list[tuple[str, str, str]],
+                   optional: list[tuple[str, str, str]] = ()) -> DataFrame:
+    """Solutions of a basic graph pattern, with optional patterns as left joins.
+
+    Terms starting with ``?`` are variables; others are IRIs matched as IRIs.  Patterns are
+    joined on their shared variables (term and kind), never as a Cartesian product: a
+    pattern sharing no variable with the ones before it is rejected.
+    """
+    result = _pattern_frame(triples, patterns[0])
+    for pattern in list(patterns[1:]) + list(optional):
+        frame = _pattern_frame(triples, pattern)
+        shared = [c for c in frame.columns if c in result.columns]
+        if not shared:
+            raise ValueError(f"pattern {pattern} shares no variable with the patterns before it")
+        how = "left" if pattern in optional else "inner"
+        result = result.join(frame, shared, how)
+    variables = [c for c in result.columns if not c.endswith("__kind")]
+    return result.select(*variables).distinct()

@@ -138,13 +138,12 @@ def kb_partitioned_write(spark: SparkSession, folder: str) -> DataFrame:
 
 def kb_pattern_match(spark: SparkSession, folder: str) -> DataFrame:
     """?f author ?u . ?f licence <Open-Attribution-2.0> . OPTIONAL { ?u name ?n }"""
-    graph = kb_graph(spark, folder)
-    authored = graph.where(F.col("p") == AUTHOR).select(F.col("s").alias("f"), F.col("s_kind").alias("f_kind"),
-                                                         F.col("o").alias("u"), F.col("o_kind").alias("u_kind"))
-    licensed = tr.find(graph, p=LICENCE, o=OPEN_LICENCE, o_kind="iri").select(F.col("s").alias("f"), F.col("s_kind").alias("f_kind"))
-    named = graph.where(F.col("p") == NAME).select(F.col("s").alias("u"), F.col("s_kind").alias("u_kind"), F.col("o").alias("n"))
-    matched = authored.join(licensed, ["f", "f_kind"]).join(named, ["u", "u_kind"], "left")
-    return matched.select("f", "u", "n").distinct()
+    solutions = tr.match_patterns(
+        kb_graph(spark, folder),
+        [("?f", AUTHOR, "?u"), ("?f", LICENCE, OPEN_LICENCE)],
+        optional=[("?u", NAME, "?n")],
+    )
+    return solutions.select("f", "u", "n")
 
 
 def kb_transitive_closure(spark: SparkSession, folder: str) -> DataFrame:

@@ -136,8 +136,8 @@ with p as (
   from ({ON_TIME_RECORDS_SQL}) where topic = 'products' and (case when json_valid(value) then json_type(value) = 'OBJECT' else false end)
 )
 select id, count(*) as count, time_bucket(interval 5 second, "timestamp", timestamptz '1970-01-01 00:00:00+00') as start,
-       strftime(time_bucket(interval 5 second, "timestamp", timestamptz '1970-01-01 00:00:00+00'), '%H:%M:%S') as windowStart,
-       strftime(time_bucket(interval 5 second, "timestamp", timestamptz '1970-01-01 00:00:00+00') + interval 5 second, '%H:%M:%S') as windowEnd
+       strftime(time_bucket(interval 5 second, "timestamp", timestamptz '1970-01-01 00:00:00+00') at time zone 'UTC', '%H:%M:%S') as windowStart,
+       strftime((time_bucket(interval 5 second, "timestamp", timestamptz '1970-01-01 00:00:00+00') + interval 5 second) at time zone 'UTC', '%H:%M:%S') as windowEnd
 from p where id in (123, 124, 125) group by all
 """
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skein.functions import csv as csvf
+from skein.functions.extract import extract_once
 
 PEOPLE_HEADER = "id,name,age,numFriends"
 SKILLS_HEADER = "pid,skill,level"
@@ -50,8 +51,7 @@ def _classify(lines: DataFrame, header: str, schema: T.StructType) -> DataFrame:
     line = F.col("line")
     body = lines.where((line != "") & (line != header))
     # Two projections: each line is matched once, then the fields are read from the extracted array.
-    body = body.select("file", "line_no", "line", line.rlike(csvf.record_pattern(n)).alias("__shaped"),
-                       csvf.split_record(line).alias("__raw"))
+    body = extract_once(body, __shaped=line.rlike(csvf.record_pattern(n)), __raw=csvf.split_record(line))
     raw = F.col("__raw")
     shaped = F.col("__shaped")
     cols = [F.col("file"), F.col("line_no"), line]
@@ -113,3 +113,17 @@ def skills_rejects(skill_lines: DataFrame) -> DataFrame:
 def csv_rejects(person_lines: DataFrame, skill_lines: DataFrame) -> DataFrame:
     """Rejected people and skills lines ``(source, file, line_no, line, reason)``."""
     return people_rejects(person_lines).unionByName(skills_rejects(skill_lines))
+
+
+def read_people_csv(spark, path: str) -> DataFrame:
+    """Typed people rows from CSV files under ``path`` (header and malformed lines dropped)."""
+    from skein.sources.tables import read_lines
+
+    return parse_people(read_lines(spark, path))
+
+
+def read_skills_csv(spark, path: str) -> DataFrame:
+    """Typed skill rows from CSV files under ``path`` (header and malformed lines dropped)."""
+    from skein.sources.tables import read_lines
+
+    return parse_skills(read_lines(spark, path))

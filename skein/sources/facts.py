@@ -28,7 +28,7 @@ def fact_rejects(lines: DataFrame) -> DataFrame:
 
 
 def read_triples_tsv(spark, path: str) -> DataFrame:
-    """Facts from tab-separated text files under ``path`` (one file per task, line numbers exact)."""
-    files = spark.read.option("wholetext", "true").text(path).select(F.input_file_name().alias("file"), "value")
-    lines = files.select("file", F.posexplode(F.split("value", "\n", -1)).alias("__pos", "line"))
-    return read_facts(lines.select("file", (F.col("__pos") + 1).cast("bigint").alias("line_no"), "line"))
+    """Facts from tab-separated text files under ``path``."""
+    from skein.sources.tables import read_lines
+
+    return read_facts(read_lines(spark, path))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skein.functions.csv import strict_integer
+from skein.functions.extract import extract_once
 from skein.functions.json import is_json_object, json_fields_as_text
 
 # The five log levels, most severe first.
@@ -29,7 +30,7 @@ def parse_log_time(text):
 
 def _with_members(decoded: DataFrame) -> DataFrame:
     obj = is_json_object(F.col("value"))
-    return decoded.select("*", obj.alias("__object"), F.when(obj, json_fields_as_text(F.col("value"), JSON_MEMBERS)).alias("__m"))
+    return extract_once(decoded, __object=obj, __m=F.when(obj, json_fields_as_text(F.col("value"), JSON_MEMBERS)))
 
 
 def classify_logs(decoded: DataFrame) -> DataFrame:
@@ -67,3 +68,12 @@ def log_rejects(decoded: DataFrame) -> DataFrame:
     """Quarantined records: ``(topic, partition, offset, reason, payload)``."""
     bad = classify_logs(decoded).where(F.col("reason").isNotNull())
     return bad.select("topic", "partition", "offset", "reason", F.col("value").alias("payload"))
+
+
+def format_logs(events: DataFrame) -> DataFrame:
+    """Log events back to JSON text with their JSON member names (``value`` column)."""
+    body = F.struct(
+        F.date_format(F.col("ts"), "yyyy-MM-dd'T'HH:mm:ss.SSSXXX").alias("timestamp"), "version", "message",
+        "logger_name", "thread_name", "level", "level_value", F.col("hostname").alias("HOSTNAME"), "app",
+    )
+    return events.select(F.to_json(body).alias("value"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skein.functions.extract import extract_once
 from skein.functions.rdf import TRIPLE_COLUMNS, is_skipped, strip_cr, triple_from_parts, triple_parts
 
 
@@ -13,7 +14,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     line = strip_cr(F.col("line"))
     body = lines.select("file", "line_no", line.alias("line")).where(~is_skipped(F.col("line")))
     # Two projections: the line is matched once, then fields are read from the captured parts.
-    matched = body.select("file", "line_no", "line", triple_parts(F.col("line")).alias("__parts"))
+    matched = extract_once(body, __parts=triple_parts(F.col("line")))
     return matched.select("file", "line_no", "line", triple_from_parts(F.col("__parts")).alias("t"))
 
 
@@ -37,15 +38,7 @@ def graph(lines: DataFrame) -> DataFrame:
 
 
 def read_ntriples(spark, path: str) -> DataFrame:
-    """Lines of N-Triples text files under ``path`` as ``(file, line_no, line)``.
+    """Triple rows from N-Triples text files under ``path``."""
+    from skein.sources.tables import read_lines
 
-    Line numbers come from each file's own line order; files are read whole so
-    the numbering is exact, which keeps one file per task.
-    """
-    files = spark.read.option("wholetext", "true").text(path).select(
-        F.input_file_name().alias("file"), F.col("value")
-    )
-    exploded = files.select("file", F.posexplode(F.split(F.col("value"), "\n", -1)).alias("__pos", "line"))
-    return exploded.select("file", (F.col("__pos") + 1).cast("bigint").alias("line_no"), "line").where(
-        ~((F.col("line") == "") & (F.col("__pos") > 0))
-    )
+    return parse_lines(read_lines(spark, path))

@@ -8,3 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text files under ``path`` as ``(file, line_no, line)``, line numbers from 1 in each file.
+
+    Each file is read whole by one task so that numbering is exact; a final line
+    break does not make an extra line.
+    """
+    from pyspark.sql import functions as F
+
+    files = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("file"), "value")
+    exploded = files.select("file", F.posexplode(F.split(F.col("value"), "\n", -1)).alias("__pos", "line"),
+                            F.size(F.split(F.col("value"), "\n", -1)).alias("__n"))
+    last_empty = (F.col("__pos") == F.col("__n") - 1) & (F.col("line") == "")
+    return exploded.where(~last_empty).select("file", (F.col("__pos") + 1).cast("bigint").alias("line_no"), "line")
