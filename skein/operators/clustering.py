@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skein.operators.fixpoint import FixpointNotReached, materialise, write_round_table
+from skein.operators.fixpoint import FixpointNotReached, RoundStore
 from skein.session import checkpoint_root
 
 _GAIN = "decimal(38,0)"
@@ -42,13 +42,15 @@ def modularity_clusters(edges: DataFrame, max_rounds: int = 10000) -> DataFrame:
     simple = edges.where(F.col("src") != F.col("dst")).select(
         F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")
     ).distinct()
-    simple = materialise(simple, 0, every=1)
+    spark = edges.sparkSession
+    stores = {name: RoundStore(spark, every=1) for name in ["simple", "members", "cdeg", "cedges", "best", "groups", "mapping"]}
+    simple = stores["simple"].keep(simple, 0)
     m = simple.count()
     ends = simple.select(F.col("a").alias("v")).unionByName(simple.select(F.col("b").alias("v")))
     degrees = ends.groupBy("v").agg(F.count(F.lit(1)).cast(_GAIN).alias("d"))
-    members = materialise(degrees.select(F.col("v").alias("vertex"), F.col("v").alias("c")), 0, every=1)
-    cdeg = materialise(degrees.select(F.col("v").alias("c"), "d"), 0, every=1)
-    cedges = materialise(simple.groupBy("a", "b").agg(F.count(F.lit(1)).cast(_GAIN).alias("w")), 0, every=1)
+    members = stores["members"].keep(degrees.select(F.col("v").alias("vertex"), F.col("v").alias("c")), 0)
+    cdeg = stores["cdeg"].keep(degrees.select(F.col("v").alias("c"), "d"), 0)
+    cedges = stores["cedges"].keep(simple.groupBy("a", "b").agg(F.count(F.lit(1)).cast(_GAIN).alias("w")), 0)
     two_m = F.lit(2 * m).cast(_GAIN)
     for round_no in range(1, max_rounds + 1):
         da = cdeg.select(F.col("c").alias("a"), F.col("d").alias("da"))
@@ -60,7 +62,7 @@ def modularity_clusters(edges: DataFrame, max_rounds: int = 10000) -> DataFrame:
         best = both.groupBy("x").agg(F.min(F.struct((-F.col("g")).alias("ng"), F.col("y").alias("y"))).alias("__b")).select(
             "x", F.col("__b.y").alias("y"))
         # Read several times below: computed once per round.
-        best = write_round_table(best)
+        best = stores["best"].keep(best, round_no)
         other = best.select(F.col("x").alias("y2"), F.col("y").alias("x2"))
         mutual = best.join(other, (F.col("x") == F.col("x2")) & (F.col("y") == F.col("y2"))).where(F.col("x") < F.col("y"))
         pair = mutual.select(F.col("x").alias("root_a"), F.col("y").alias("root_b"))
@@ -69,7 +71,7 @@ def modularity_clusters(edges: DataFrame, max_rounds: int = 10000) -> DataFrame:
             pair.select(F.col("root_b").alias("c"), F.col("root_a").alias("g")))
         leaves = best.join(roots.select(F.col("c").alias("x")), "x", "left_anti").join(
             roots.select(F.col("c").alias("y"), "g"), "y").select(F.col("x").alias("c"), "g")
-        members_g = write_round_table(roots.unionByName(leaves))
+        members_g = stores["groups"].keep(roots.unionByName(leaves), round_no)
         sized = members_g.join(cdeg, "c").groupBy("g").agg(
             F.sum("d").alias("sd"), F.sum(F.col("d") * F.col("d")).alias("sd2"), F.min("c").alias("gid"))
         ga = members_g.select(F.col("c").alias("a"), F.col("g").alias("ga"))
@@ -82,22 +84,22 @@ def modularity_clusters(edges: DataFrame, max_rounds: int = 10000) -> DataFrame:
         pairs_only = pair.join(whole.select(F.col("g").alias("root_a")), "root_a", "left_anti").select(
             F.col("root_b").alias("old"), F.col("root_a").alias("new"))
         merges = grouped.where(F.col("old") != F.col("new")).unionByName(pairs_only)
-        mapping = materialise(merges, round_no, every=1)
+        mapping = stores["mapping"].keep(merges, round_no)
         if mapping.isEmpty():
             return members.select("vertex", F.col("c").alias("cluster"))
         ma, mb = _relabel("a", mapping), _relabel("b", mapping)
         moved = cedges.join(ma, F.col("a") == F.col("__a_old"), "left").join(mb, F.col("b") == F.col("__b_old"), "left")
         na, nb = F.coalesce("__a_new", "a"), F.coalesce("__b_new", "b")
-        cedges = materialise(
+        cedges = stores["cedges"].keep(
             moved.where(na != nb).select(F.least(na, nb).alias("a"), F.greatest(na, nb).alias("b"), "w")
-            .groupBy("a", "b").agg(F.sum("w").alias("w")), round_no, every=1)
+            .groupBy("a", "b").agg(F.sum("w").alias("w")), round_no)
         mc = _relabel("c", mapping)
-        cdeg = materialise(
+        cdeg = stores["cdeg"].keep(
             cdeg.join(mc, F.col("c") == F.col("__c_old"), "left").select(F.coalesce("__c_new", "c").alias("c"), "d")
-            .groupBy("c").agg(F.sum("d").alias("d")), round_no, every=1)
-        members = materialise(
+            .groupBy("c").agg(F.sum("d").alias("d")), round_no)
+        members = stores["members"].keep(
             members.join(mc, F.col("c") == F.col("__c_old"), "left").select("vertex", F.coalesce("__c_new", "c").alias("c")),
-            round_no, every=1)
+            round_no)
     raise FixpointNotReached(f"clustering still merging after {max_rounds} rounds")
 
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from skein.session import scratch_path
 
@@ -32,8 +32,45 @@ def write_round_table(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _delete(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
+class RoundStore:
+    """Materialises one piece of loop state per round and releases what is no longer needed.
+
+    Most rounds persist the state; every ``every``-th round writes it as a round
+    table.  Once a round table is written nothing older can be recomputed from,
+    so the cached states before it are unpersisted and the previous round table
+    (a folder this store created) is deleted.
+    """
+
+    def __init__(self, spark: SparkSession, every: int = 4):
+        self.spark = spark
+        self.every = every
+        self._cached: list[DataFrame] = []
+        self._table: str | None = None
+
+    def keep(self, df: DataFrame, round_no: int) -> DataFrame:
+        if round_no % self.every == 0:
+            path = scratch_path(self.spark, "round")
+            df.write.parquet(path)
+            for cached in self._cached:
+                cached.unpersist()
+            self._cached = []
+            if self._table is not None:
+                _delete(self.spark, self._table)
+            self._table = path
+            return self.spark.read.parquet(path)
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._cached.append(kept)
+        return kept
+
+
 def materialise(df: DataFrame, round_no: int, every: int = 4) -> DataFrame:
-    """Persist ``df``; on every ``every``-th round write it as a round table instead."""
+    """Persist ``df``; on every ``every``-th round write it as a round table instead (nothing is released)."""
     if round_no % every == 0:
         return write_round_table(df)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
@@ -47,16 +84,18 @@ def semi_naive(base: DataFrame, step: Callable[[DataFrame, DataFrame], DataFrame
     ``delta`` (the facts new in the previous round).  Each round keeps only facts
     not yet known (an anti-join on ``key``) and stops when none is new.
     """
-    # A round refers to the known facts several times, so every round is checkpointed:
+    # A round refers to the known facts several times, so every round writes a round table:
     # without that the plan would grow by a constant factor per round.
-    known = materialise(base.dropDuplicates(list(key)), 0, every=1)
+    spark = base.sparkSession
+    known_store, fresh_store = RoundStore(spark, every=1), RoundStore(spark, every=1)
+    known = known_store.keep(base.dropDuplicates(list(key)), 0)
     delta = known
     for round_no in range(1, max_rounds + 1):
         derived = step(known, delta).dropDuplicates(list(key))
-        fresh = materialise(derived.join(known, list(key), "left_anti"), round_no, every=1)
+        fresh = fresh_store.keep(derived.join(known, list(key), "left_anti"), round_no)
         if fresh.isEmpty():
             return known
-        known = materialise(known.unionByName(fresh), round_no, every=1)
+        known = known_store.keep(known.unionByName(fresh), round_no)
         delta = fresh
     raise FixpointNotReached(f"no fixpoint after {max_rounds} rounds")
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skein.operators.fixpoint import FixpointNotReached, materialise, partitions_for, semi_naive
+from skein.operators.fixpoint import FixpointNotReached, RoundStore, partitions_for, semi_naive
 from skein.session import checkpoint_root
 
 
@@ -63,7 +63,8 @@ def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15, tol: fl
     outdeg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("__n"))
     weighted = edges.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("__n")).alias("w"))
     weighted = weighted.repartition(partitions_for(edges), "src").checkpoint(eager=True)
-    ranks = materialise(vertices.select("id", F.lit(reset).alias("rank")), 0, every=1)
+    store = RoundStore(edges.sparkSession, every=3)
+    ranks = store.keep(vertices.select("id", F.lit(reset).alias("rank")), 0)
     steps = 0
     while steps < max_rounds:
         s1 = _rank_step(ranks, weighted, reset).select("id", "rank", F.col("__old").alias("h0"))
@@ -71,7 +72,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15, tol: fl
         s3 = _rank_step(s2, weighted, reset, ("h0", "h2")).drop("__old")
         s4 = _rank_step(s3, weighted, reset, ("h0", "h2"))
         steps += 4
-        s4 = materialise(s4, steps // 4, every=3)
+        s4 = store.keep(s4, steps // 4)
         moved = s4.agg(F.max(F.abs(F.col("rank") - F.col("__old")))).first()[0]
         if moved is None or moved <= tol:
             return s4.select("id", "rank")
@@ -108,8 +109,9 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.where(F.col("src") != F.col("dst")).dropDuplicates()
     both = both.repartition(partitions_for(both), "src").checkpoint(eager=True)
-    state = materialise(
-        vertices.select("id", F.col("id").alias("label"), F.lit(True).alias("changed")).dropDuplicates(["id"]), 0, every=1
+    store = RoundStore(edges.sparkSession, every=10)
+    state = store.keep(
+        vertices.select("id", F.col("id").alias("label"), F.lit(True).alias("changed")).dropDuplicates(["id"]), 0
     )
     for round_no in range(1, max_rounds + 1):
         # One pass over the previous state: changed vertices offer their label to neighbours,
@@ -125,7 +127,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
             "id", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
             F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("changed"),
         )
-        state = materialise(updated, round_no, every=10)
+        state = store.keep(updated, round_no)
         if state.where(F.col("changed")).isEmpty():
             return state.select("id", F.col("label").alias("component"))
     raise FixpointNotReached(f"labels still changing after {max_rounds} rounds")
