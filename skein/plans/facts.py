@@ -57,3 +57,9 @@ select sup.head, sup.body, sup.support, sup.support / hsize.n as head_coverage,
 from sup join hsize using (head) join pca using (head, body)
 where sup.support / hsize.n >= 0.01 and sup.support / pca.pairs >= 0.1
 """
+
+FACT_REJECTS_SQL = r"""
+with l as (select file, line_no, regexp_replace(line, '\r$', '') as line from fact_lines)
+select file, line_no, line, 'expected 3 tab-separated fields, found ' || len(string_split(line, chr(9))) as reason
+from l where line <> '' and not starts_with(line, '#') and len(string_split(line, chr(9))) < 3
+"""

@@ -287,3 +287,29 @@ reach(s, s_kind, p, o, o_kind) as (
 )
 select distinct s, p, o from reach
 """
+
+KB_NTRIPLES_EXPORT_SQL = rf"""
+select (case when s_kind = 'iri' then '<' || s || '>' else s end) || ' <' || p || '> ' ||
+       (case when o_kind = 'iri' then '<' || o || '>' when o_kind = 'bnode' then o
+             else '"' || replace(replace(replace(replace(replace(o, '\', '\\'), '"', '\"'), chr(10), '\n'), chr(13), '\r'), chr(9), '\t') || '"' ||
+                  (case when o_lang <> '' then '@' || o_lang when o_datatype <> '' then '^^<' || o_datatype || '>' else '' end)
+        end) || ' .' as line
+from ({KB_GRAPH_SQL})
+"""
+
+KB_NTRIPLES_REJECTS_SQL = rf"""
+with l as (select file, line_no, regexp_replace(line, '\r$', '') as line from kb_lines)
+select file, line_no, line, 'not a valid N-Triples statement' as reason
+from l where not regexp_matches(line, '^[ \t]*(#|$)') and not regexp_matches(line, '{_LINE}')
+"""
+
+KB_SAMEAS_GROUPS_SQL = f"""
+with recursive links as (
+  select s as a, o as b from ({KB_GRAPH_SQL}) where p = '{OWL}sameAs' and s_kind <> 'literal' and o_kind <> 'literal'
+), edges as (select a, b from links union select b, a from links),
+reach(term, other) as (
+  select a, a from edges union select a, b from edges
+  union select r.term, e.b from reach r join edges e on e.a = r.other
+)
+select term, min(other) as canonical from reach group by term
+"""

@@ -173,3 +173,31 @@ with d as (
 select key as doc_id, 'peg_logs' as "index", 'peg' as doc_type, arg_max(value, "offset") as body, max("offset") as "offset"
 from d where key is not null and key <> '' and {_JSON_OBJECT} group by key
 """
+
+LOG_TIME_FORMATS_SQL = f"""
+with e as (select topic, "partition", "offset", ts from ({DECODE_LOGS_SQL}) where ts is not null),
+f as (
+  select *, ts at time zone 'America/New_York' as local, ts at time zone 'UTC' as utc,
+         rtrim(lpad(cast(epoch_us(ts) % 1000000 as varchar), 6, '0'), '0') as frac
+  from e
+), o as (select *, cast(epoch(local) - epoch(utc) as bigint) as off from f)
+select topic, "partition", "offset",
+  strftime(utc, '%Y-%m-%dT%H:%M:%S') || 'Z' as rfc3339,
+  strftime(local, '%Y-%m-%dT%H:%M:%S') || (case when frac = '' then '' else '.' || frac end) ||
+  (case when off < 0 then '-' else '+' end) || lpad(cast(abs(off) // 3600 as varchar), 2, '0') || ':' ||
+  lpad(cast((abs(off) % 3600) // 60 as varchar), 2, '0') as local_iso
+from o
+"""
+
+LOG_REJECTS_SQL = rf"""
+with d as (
+  select distinct topic, "partition", "offset", decode(value) as value
+  from topic_records where topic in ('app_logs', 'peg_logs')
+), c as (select *, {_JSON_OBJECT} as obj from d),
+l as (select *, case when obj then json_extract_string(value, '$.level') end as level from c)
+select topic, "partition", "offset",
+  case when not obj then 'value is not a JSON object' when level is null then 'missing level'
+       else 'unknown level ' || level end as reason,
+  value as payload
+from l where not obj or level is null or level not in ('ERROR', 'WARN', 'INFO', 'DEBUG', 'TRACE')
+"""

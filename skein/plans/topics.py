@@ -149,3 +149,9 @@ from t left join d on d.topic = t.topic and (case when d.topic = 'words' then d.
      else (d.value is null or not (case when json_valid(d.value) then json_type(d.value) = 'OBJECT' else false end)) end)
 group by t.topic
 """
+
+PRODUCT_STATUS_MESSAGES_SQL = f"""
+select start, from_hex(lpad(hex(id), 8, '0')) as key,
+       '{{"id":' || id || ',"count":' || count || ',"windowStart":"' || windowStart || '","windowEnd":"' || windowEnd || '"}}' as value
+from ({WINDOWED_PRODUCT_COUNT_SQL})
+"""

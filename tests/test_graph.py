@@ -142,3 +142,41 @@ def test_follower_clusters_meet_the_stopping_condition(spark, small_dir):
         members = {v for v, k in got.items() if k == c}
         inner = [(a, b) for a, b in edges if a in members and b in members and a != b]
         assert brute.components(sorted(members), inner) == {v: min(members) for v in members}
+
+
+def test_rdfs_simple_on_a_dump_matches_naive_closure(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from skein.functions.rdf import term_text
+    from skein.plans import kb
+
+    def encoded(df):
+        s = F.when(F.col("s_kind") == "literal", F.col("s")).otherwise(term_text(F.col("s"), F.col("s_kind")))
+        o = term_text(F.col("o"), F.col("o_kind"), F.col("o_datatype"), F.col("o_lang"))
+        return {(r.s, r.p, r.o) for r in df.select(s.alias("s"), "p", o.alias("o")).collect()}
+
+    graph = encoded(kb.kb_graph(spark, small_dir))
+    # Schema subjects that name predicates are written <iri>; rebuild the rules over encoded terms.
+    facts = set(graph)
+    sc, sp, dom, rng = RDFS + "subClassOf", RDFS + "subPropertyOf", RDFS + "domain", RDFS + "range"
+    while True:
+        by_p = {}
+        for s, p, o in facts:
+            by_p.setdefault(p, set()).add((s, o))
+        new = set()
+        dom_of = {(a, c) for a, c in by_p.get(dom, set()) if a.startswith("<")}
+        rng_of = {(a, c) for a, c in by_p.get(rng, set()) if a.startswith("<")}
+        sub_p = {(a, b) for a, b in by_p.get(sp, set()) if a.startswith("<") and b.startswith("<")}
+        for s, p, o in facts:
+            key = f"<{p}>"
+            new |= {(s, RDF_TYPE, c) for a, c in dom_of if a == key}
+            new |= {(o, RDF_TYPE, c) for a, c in rng_of if a == key}
+            new |= {(s, q[1:-1], o) for a, q in sub_p if a == key}
+        for pred in (sp, sc):
+            pairs = by_p.get(pred, set())
+            new |= {(a, pred, d) for a, b in pairs for c, d in pairs if b == c}
+        new |= {(x, RDF_TYPE, d) for x, c in by_p.get(RDF_TYPE, set()) for a, d in by_p.get(sc, set()) if a == c}
+        if new <= facts:
+            break
+        facts |= new
+    assert encoded(kb.kb_rdfs_simple(spark, small_dir)) == facts
