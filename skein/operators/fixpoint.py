@@ -100,9 +100,27 @@ def semi_naive(base: DataFrame, step: Callable[[DataFrame, DataFrame], DataFrame
     raise FixpointNotReached(f"no fixpoint after {max_rounds} rounds")
 
 
+def partitioned_once(df: DataFrame, partitions: int, *keys: str) -> DataFrame:
+    """Hash-partition a table that a loop joins every round, and keep it in memory and on disk.
+
+    A persisted table keeps its hash partitioning, so each round's join on
+    ``keys`` shuffles only the other side.  (A checkpointed table reports
+    unknown partitioning and would be shuffled again every round.)  Its lineage
+    is one read and one shuffle, from which blocks of a lost executor are
+    recomputed.  Rows are kept sorted by ``keys`` and the table asks for a
+    sort-merge join, so a round sorts only its own side and never broadcasts a
+    table whose size grows with the data.  Callers unpersist it when the loop ends.
+    """
+    kept = df.repartition(partitions, *keys).sortWithinPartitions(*keys).persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept.hint("merge")
+
+
 def partitions_for(df: DataFrame, rows_per_partition: int = 2_000_000) -> int:
     """Partition count for a table reused across rounds: one per ``rows_per_partition`` rows,
-    at most ``spark.sql.shuffle.partitions``, at least one."""
+    at least one per core (every round's join runs in this many tasks), at most
+    ``spark.sql.shuffle.partitions`` unless the cores alone need more."""
     rows = df.count()
     cap = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, min(cap, -(-rows // rows_per_partition)))
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return max(1, cores, min(cap, -(-rows // rows_per_partition)))

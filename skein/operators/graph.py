@@ -9,21 +9,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skein.operators.fixpoint import FixpointNotReached, RoundStore, partitions_for, semi_naive
+from skein.operators.fixpoint import FixpointNotReached, RoundStore, partitioned_once, partitions_for, semi_naive
 from skein.session import checkpoint_root
 
 
+# Out-edges per piece of a source.  A source with more out-edges than this is split into
+# ceil(degree / HOT_DEGREE) pieces, each a separate join key, so no single task holds a hub's edges.
+HOT_DEGREE = 50_000
+
+
+def split_sources(edges: DataFrame, hot_degree: int = HOT_DEGREE) -> tuple[DataFrame, DataFrame]:
+    """Spread each source's out-edges over ``ceil(degree / hot_degree)`` join keys.
+
+    Returns the edges with a ``__piece`` column (a hash of ``dst`` modulo the
+    source's piece count) and ``(src, __n, __k)``: out-degree and piece count
+    per source.  The vertex side of a join with these edges repeats each row
+    ``__k`` times (see :func:`by_piece`), which adds at most
+    ``edges / hot_degree`` rows in total.
+    """
+    outdeg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("__n"))
+    outdeg = outdeg.select("src", "__n", F.ceil(F.col("__n") / F.lit(hot_degree)).cast("int").alias("__k"))
+    pieces = edges.join(outdeg, "src").withColumn(
+        "__piece", F.pmod(F.xxhash64("dst"), F.col("__k")).cast("int"))
+    return pieces, outdeg
+
+
+def by_piece(state: DataFrame) -> DataFrame:
+    """One row per piece of each vertex (``__rp`` from 0 to ``__k - 1``) to meet :func:`split_sources` edges."""
+    return state.withColumn("__rp", F.explode(F.sequence(F.lit(0), F.col("__k") - 1)))
+
+
 def _rank_step(ranks: DataFrame, weighted: DataFrame, reset: float, carry: tuple[str, ...] = ()) -> DataFrame:
-    """One power step; returns ``(id, rank, __old, *carry)``.  The previous ranks are read once:
-    each vertex emits its contributions along its out-edges and a record of itself (which also
-    carries the ``carry`` columns), so vertices without in-edges are kept."""
-    joined = ranks.join(weighted, ranks["id"] == weighted["src"], "left")
+    """One power step; returns ``(id, rank, __old, __k, *carry)``.  The previous ranks are read once:
+    each vertex piece emits its contributions along its out-edges, and piece 0 also emits a record
+    of the vertex itself (which carries ``__k`` and the ``carry`` columns), so vertices without
+    in-edges are kept."""
+    carry = ("__k", *carry)
+    pieces = by_piece(ranks)
+    joined = pieces.join(weighted, (pieces["id"] == weighted["src"]) & (pieces["__rp"] == weighted["__piece"]), "left")
     nothing = F.lit(None).cast("double")
     emitted = joined.select(F.explode(F.array(
         F.struct(F.col("dst").alias("v"), (F.col("rank") * F.col("w")).alias("c"), nothing.alias("old"),
-                 *[nothing.alias(c) for c in carry]),
-        F.struct(F.col("id").alias("v"), F.lit(0.0).alias("c"), F.col("rank").alias("old"),
-                 *[F.col(c).alias(c) for c in carry]),
+                 *[F.lit(None).cast(ranks.schema[c].dataType).alias(c) for c in carry]),
+        F.struct(F.when(F.col("__rp") == 0, F.col("id")).alias("v"), F.lit(0.0).alias("c"),
+                 F.col("rank").alias("old"), *[F.col(c).alias(c) for c in carry]),
     )).alias("e")).where(F.col("e.v").isNotNull())
     summed = emitted.groupBy(F.col("e.v").alias("id")).agg(
         F.sum("e.c").alias("__s"), F.max("e.old").alias("__old"), *[F.max(f"e.{c}").alias(c) for c in carry])
@@ -43,7 +72,7 @@ def _extrapolate(r0: F.Column, r2: F.Column, r4: F.Column) -> F.Column:
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15, tol: float = 1e-5,
-             max_rounds: int = 1000, extrapolate: bool = True) -> DataFrame:
+             max_rounds: int = 1000, extrapolate: bool = True, hot_degree: int = HOT_DEGREE) -> DataFrame:
     """Unnormalised PageRank: the fixed point of ``r(v) = reset + (1 - reset) * sum(r(u) / outdeg(u))``.
 
     Nothing is redistributed from vertices without out-edges, so a vertex
@@ -51,33 +80,36 @@ def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15, tol: fl
     by more than ``tol`` between two consecutive power steps.  ``edges`` must be
     distinct ``(src, dst)`` pairs over ids of ``vertices``.  Returns ``(id, rank)``.
 
-    The weighted edge list is hash-partitioned by source and checkpointed once,
-    so each step shuffles only the rank table to meet it; per-destination sums
-    aggregate partially before their shuffle, so popular vertices do not pile raw
-    edges into one task.  Four power steps run per Spark job.  With
+    The weighted edge list is hash-partitioned by source piece (see
+    :func:`split_sources`) and persisted once, so each step shuffles only the
+    rank table to meet it and a source with millions of out-edges spreads over
+    many tasks; per-destination sums aggregate partially before their shuffle, so
+    popular destinations do not pile raw edges into one task either.  Four power steps run per Spark job.  With
     ``extrapolate``, each job ends with an Aitken extrapolation of every rank
     (Kamvar et al., WWW 2003) that restarts the power steps closer to the fixed
     point; the stopping test always compares two plain power steps.
     """
     checkpoint_root(edges.sparkSession)
-    outdeg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("__n"))
-    weighted = edges.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("__n")).alias("w"))
-    weighted = weighted.repartition(partitions_for(edges), "src").checkpoint(eager=True)
+    pieces, outdeg = split_sources(edges, hot_degree)
+    weighted = pieces.select("src", "__piece", "dst", (F.lit(1.0) / F.col("__n")).alias("w"))
+    weighted = partitioned_once(weighted, partitions_for(edges), "src", "__piece")
     store = RoundStore(edges.sparkSession, every=3)
-    ranks = store.keep(vertices.select("id", F.lit(reset).alias("rank")), 0)
+    start = vertices.join(outdeg.select(F.col("src").alias("id"), "__k"), "id", "left")
+    ranks = store.keep(start.select("id", F.lit(reset).alias("rank"), F.coalesce("__k", F.lit(1)).alias("__k")), 0)
     steps = 0
     while steps < max_rounds:
-        s1 = _rank_step(ranks, weighted, reset).select("id", "rank", F.col("__old").alias("h0"))
-        s2 = _rank_step(s1, weighted, reset, ("h0",)).select("id", "rank", "h0", F.col("rank").alias("h2"))
+        s1 = _rank_step(ranks, weighted, reset).select("id", "rank", "__k", F.col("__old").alias("h0"))
+        s2 = _rank_step(s1, weighted, reset, ("h0",)).select("id", "rank", "__k", "h0", F.col("rank").alias("h2"))
         s3 = _rank_step(s2, weighted, reset, ("h0", "h2")).drop("__old")
         s4 = _rank_step(s3, weighted, reset, ("h0", "h2"))
         steps += 4
         s4 = store.keep(s4, steps // 4)
         moved = s4.agg(F.max(F.abs(F.col("rank") - F.col("__old")))).first()[0]
         if moved is None or moved <= tol:
+            weighted.unpersist()
             return s4.select("id", "rank")
         nxt = _extrapolate(F.col("h0"), F.col("h2"), F.col("rank")) if extrapolate else F.col("rank")
-        ranks = s4.select("id", nxt.alias("rank"))
+        ranks = s4.select("id", nxt.alias("rank"), "__k")
     raise FixpointNotReached(f"PageRank did not converge in {max_rounds} steps")
 
 
@@ -99,36 +131,47 @@ def transitive_closure(edges: DataFrame, group: list[str] | None = None, max_rou
     return semi_naive(base, step, [*keys, "src", "dst"], max_rounds)
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 1000,
+                         hot_degree: int = HOT_DEGREE) -> DataFrame:
     """``(id, component)`` where ``component`` is the smallest id of the vertex's undirected component.
 
     Minimum-label propagation: each round, vertices whose label dropped pass it
-    to their neighbours; it stops when no label changes.
+    to their neighbours; it stops when no label changes.  Neighbour lists are
+    split into pieces of at most about ``hot_degree`` (:func:`split_sources`), so
+    a hub's offers are spread over many tasks.
     """
     checkpoint_root(edges.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.where(F.col("src") != F.col("dst")).dropDuplicates()
-    both = both.repartition(partitions_for(both), "src").checkpoint(eager=True)
+    pieces, degree = split_sources(both, hot_degree)
+    pieces = pieces.select("src", "__piece", "dst")
+    pieces = partitioned_once(pieces, partitions_for(both), "src", "__piece")
     store = RoundStore(edges.sparkSession, every=10)
-    state = store.keep(
-        vertices.select("id", F.col("id").alias("label"), F.lit(True).alias("changed")).dropDuplicates(["id"]), 0
-    )
+    start = vertices.select("id").dropDuplicates(["id"]).join(
+        degree.select(F.col("src").alias("id"), "__k"), "id", "left")
+    state = store.keep(start.select(
+        "id", F.col("id").alias("label"), F.lit(True).alias("changed"), F.coalesce("__k", F.lit(1)).alias("__k")), 0)
+    id_type = state.schema["id"].dataType
     for round_no in range(1, max_rounds + 1):
         # One pass over the previous state: changed vertices offer their label to neighbours,
-        # every vertex also emits itself.
-        joined = state.join(both, state["id"] == both["src"], "left")
+        # piece 0 of every vertex also emits the vertex itself.
+        split = by_piece(state)
+        joined = split.join(pieces, (split["id"] == pieces["src"]) & (split["__rp"] == pieces["__piece"]), "left")
         emitted = joined.select(F.explode(F.array(
-            F.struct(F.col("id").alias("v"), F.col("label").alias("label"), F.lit(None).cast(state.schema["id"].dataType).alias("offer")),
-            F.struct(F.col("dst").alias("v"), F.lit(None).cast(state.schema["id"].dataType).alias("label"),
-                     F.when(F.col("changed"), F.col("label")).alias("offer")),
+            F.struct(F.when(F.col("__rp") == 0, F.col("id")).alias("v"), F.col("label").alias("label"),
+                     F.lit(None).cast(id_type).alias("offer"), F.col("__k").alias("k")),
+            F.struct(F.col("dst").alias("v"), F.lit(None).cast(id_type).alias("label"),
+                     F.when(F.col("changed"), F.col("label")).alias("offer"), F.lit(None).cast("int").alias("k")),
         )).alias("e")).where(F.col("e.v").isNotNull())
-        merged = emitted.groupBy(F.col("e.v").alias("id")).agg(F.max("e.label").alias("label"), F.min("e.offer").alias("offer"))
+        merged = emitted.groupBy(F.col("e.v").alias("id")).agg(
+            F.max("e.label").alias("label"), F.min("e.offer").alias("offer"), F.max("e.k").alias("__k"))
         updated = merged.select(
             "id", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("changed"),
+            F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("changed"), "__k",
         )
         state = store.keep(updated, round_no)
         if state.where(F.col("changed")).isEmpty():
+            pieces.unpersist()
             return state.select("id", F.col("label").alias("component"))
     raise FixpointNotReached(f"labels still changing after {max_rounds} rounds")
 
