@@ -16,6 +16,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skein.session import scratch_path
 
@@ -100,27 +101,34 @@ def semi_naive(base: DataFrame, step: Callable[[DataFrame, DataFrame], DataFrame
     raise FixpointNotReached(f"no fixpoint after {max_rounds} rounds")
 
 
-def partitioned_once(df: DataFrame, partitions: int, *keys: str) -> DataFrame:
-    """Hash-partition a table that a loop joins every round, and keep it in memory and on disk.
+# Largest table, in exactly counted rows, that a loop broadcasts to its joins every round.
+BROADCAST_ROWS = 200_000
 
-    A persisted table keeps its hash partitioning, so each round's join on
-    ``keys`` shuffles only the other side.  (A checkpointed table reports
-    unknown partitioning and would be shuffled again every round.)  Its lineage
-    is one read and one shuffle, from which blocks of a lost executor are
-    recomputed.  Rows are kept sorted by ``keys`` and the table asks for a
-    sort-merge join, so a round sorts only its own side and never broadcasts a
-    table whose size grows with the data.  Callers unpersist it when the loop ends.
+
+def loop_table(df: DataFrame, rows: int, *keys: str, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Prepare a table that a loop joins on ``keys`` every round; ``rows`` is its exact row count.
+
+    Up to ``broadcast_rows`` rows the table is checkpointed and broadcast, so a
+    round's join moves nothing but that small table.  A larger table is
+    hash-partitioned by ``keys``, sorted, and checkpointed with that
+    partitioning and order recorded, so each round's sort-merge join shuffles
+    and sorts only the other side.  Adaptive execution is switched off while
+    that table is built: its final plan reports unknown partitioning, which the
+    checkpoint would keep, and the table would then be shuffled again every
+    round.  The large table asks for a sort-merge join, so it is never broadcast.
     """
-    kept = df.repartition(partitions, *keys).sortWithinPartitions(*keys).persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
+    if rows <= broadcast_rows:
+        return F.broadcast(df.checkpoint(eager=True))
+    spark = df.sparkSession
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        kept = df.repartition(_partitions(spark, rows), *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     return kept.hint("merge")
 
 
-def partitions_for(df: DataFrame, rows_per_partition: int = 2_000_000) -> int:
-    """Partition count for a table reused across rounds: one per ``rows_per_partition`` rows,
-    at least one per core (every round's join runs in this many tasks), at most
-    ``spark.sql.shuffle.partitions`` unless the cores alone need more."""
-    rows = df.count()
-    cap = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return max(1, cores, min(cap, -(-rows // rows_per_partition)))
+def _partitions(spark: SparkSession, rows: int, rows_per_partition: int = 2_000_000) -> int:
+    cap = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(1, min(cap, -(-rows // rows_per_partition)))

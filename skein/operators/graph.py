@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skein.operators.fixpoint import FixpointNotReached, RoundStore, partitioned_once, partitions_for, semi_naive
+from skein.operators.fixpoint import BROADCAST_ROWS, FixpointNotReached, RoundStore, loop_table, semi_naive
 from skein.session import checkpoint_root
 
 
@@ -34,18 +34,29 @@ def split_sources(edges: DataFrame, hot_degree: int = HOT_DEGREE) -> tuple[DataF
     return pieces, outdeg
 
 
-def by_piece(state: DataFrame) -> DataFrame:
-    """One row per piece of each vertex (``__rp`` from 0 to ``__k - 1``) to meet :func:`split_sources` edges."""
+def by_piece(state: DataFrame, split: bool = True) -> DataFrame:
+    """One row per piece of each vertex (``__rp`` from 0 to ``__k - 1``) to meet :func:`split_sources` edges.
+
+    With ``split`` false every vertex has a single piece, and the row is kept as it is.
+    """
+    if not split:
+        return state.withColumn("__rp", F.lit(0))
     return state.withColumn("__rp", F.explode(F.sequence(F.lit(0), F.col("__k") - 1)))
 
 
-def _rank_step(ranks: DataFrame, weighted: DataFrame, reset: float, carry: tuple[str, ...] = ()) -> DataFrame:
+def has_split_sources(outdeg: DataFrame) -> bool:
+    """Whether any source of :func:`split_sources` has more than one piece."""
+    return outdeg.where(F.col("__k") > 1).limit(1).count() > 0
+
+
+def _rank_step(ranks: DataFrame, weighted: DataFrame, reset: float, carry: tuple[str, ...] = (),
+               split: bool = True) -> DataFrame:
     """One power step; returns ``(id, rank, __old, __k, *carry)``.  The previous ranks are read once:
     each vertex piece emits its contributions along its out-edges, and piece 0 also emits a record
     of the vertex itself (which carries ``__k`` and the ``carry`` columns), so vertices without
     in-edges are kept."""
     carry = ("__k", *carry)
-    pieces = by_piece(ranks)
+    pieces = by_piece(ranks, split)
     joined = pieces.join(weighted, (pieces["id"] == weighted["src"]) & (pieces["__rp"] == weighted["__piece"]), "left")
     nothing = F.lit(None).cast("double")
     emitted = joined.select(F.explode(F.array(
@@ -72,7 +83,8 @@ def _extrapolate(r0: F.Column, r2: F.Column, r4: F.Column) -> F.Column:
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15, tol: float = 1e-5,
-             max_rounds: int = 1000, extrapolate: bool = True, hot_degree: int = HOT_DEGREE) -> DataFrame:
+             max_rounds: int = 1000, extrapolate: bool = True, hot_degree: int = HOT_DEGREE,
+             broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Unnormalised PageRank: the fixed point of ``r(v) = reset + (1 - reset) * sum(r(u) / outdeg(u))``.
 
     Nothing is redistributed from vertices without out-edges, so a vertex
@@ -80,33 +92,35 @@ def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15, tol: fl
     by more than ``tol`` between two consecutive power steps.  ``edges`` must be
     distinct ``(src, dst)`` pairs over ids of ``vertices``.  Returns ``(id, rank)``.
 
-    The weighted edge list is hash-partitioned by source piece (see
-    :func:`split_sources`) and persisted once, so each step shuffles only the
-    rank table to meet it and a source with millions of out-edges spreads over
-    many tasks; per-destination sums aggregate partially before their shuffle, so
-    popular destinations do not pile raw edges into one task either.  Four power steps run per Spark job.  With
-    ``extrapolate``, each job ends with an Aitken extrapolation of every rank
+    The weighted edge list is prepared once by :func:`loop_table`: broadcast
+    when it counts at most ``broadcast_rows`` rows, otherwise hash-partitioned
+    by source piece (see :func:`split_sources`), sorted and checkpointed, so each
+    step shuffles only the rank table to meet it and a source with millions of
+    out-edges spreads over many tasks; per-destination sums aggregate partially
+    before their shuffle, so popular destinations do not pile raw edges into one
+    task either.  Four power steps run per Spark job.  With ``extrapolate``, each job ends with an Aitken extrapolation of every rank
     (Kamvar et al., WWW 2003) that restarts the power steps closer to the fixed
     point; the stopping test always compares two plain power steps.
     """
     checkpoint_root(edges.sparkSession)
     pieces, outdeg = split_sources(edges, hot_degree)
+    split = has_split_sources(outdeg)
     weighted = pieces.select("src", "__piece", "dst", (F.lit(1.0) / F.col("__n")).alias("w"))
-    weighted = partitioned_once(weighted, partitions_for(edges), "src", "__piece")
+    weighted = loop_table(weighted, edges.count(), "src", "__piece", broadcast_rows=broadcast_rows)
     store = RoundStore(edges.sparkSession, every=3)
     start = vertices.join(outdeg.select(F.col("src").alias("id"), "__k"), "id", "left")
     ranks = store.keep(start.select("id", F.lit(reset).alias("rank"), F.coalesce("__k", F.lit(1)).alias("__k")), 0)
     steps = 0
     while steps < max_rounds:
-        s1 = _rank_step(ranks, weighted, reset).select("id", "rank", "__k", F.col("__old").alias("h0"))
-        s2 = _rank_step(s1, weighted, reset, ("h0",)).select("id", "rank", "__k", "h0", F.col("rank").alias("h2"))
-        s3 = _rank_step(s2, weighted, reset, ("h0", "h2")).drop("__old")
-        s4 = _rank_step(s3, weighted, reset, ("h0", "h2"))
+        s1 = _rank_step(ranks, weighted, reset, (), split).select("id", "rank", "__k", F.col("__old").alias("h0"))
+        s2 = _rank_step(s1, weighted, reset, ("h0",), split).select(
+            "id", "rank", "__k", "h0", F.col("rank").alias("h2"))
+        s3 = _rank_step(s2, weighted, reset, ("h0", "h2"), split).drop("__old")
+        s4 = _rank_step(s3, weighted, reset, ("h0", "h2"), split)
         steps += 4
         s4 = store.keep(s4, steps // 4)
         moved = s4.agg(F.max(F.abs(F.col("rank") - F.col("__old")))).first()[0]
         if moved is None or moved <= tol:
-            weighted.unpersist()
             return s4.select("id", "rank")
         nxt = _extrapolate(F.col("h0"), F.col("h2"), F.col("rank")) if extrapolate else F.col("rank")
         ranks = s4.select("id", nxt.alias("rank"), "__k")
@@ -132,7 +146,7 @@ def transitive_closure(edges: DataFrame, group: list[str] | None = None, max_rou
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 1000,
-                         hot_degree: int = HOT_DEGREE) -> DataFrame:
+                         hot_degree: int = HOT_DEGREE, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """``(id, component)`` where ``component`` is the smallest id of the vertex's undirected component.
 
     Minimum-label propagation: each round, vertices whose label dropped pass it
@@ -144,8 +158,9 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.where(F.col("src") != F.col("dst")).dropDuplicates()
     pieces, degree = split_sources(both, hot_degree)
+    split = has_split_sources(degree)
     pieces = pieces.select("src", "__piece", "dst")
-    pieces = partitioned_once(pieces, partitions_for(both), "src", "__piece")
+    pieces = loop_table(pieces, both.count(), "src", "__piece", broadcast_rows=broadcast_rows)
     store = RoundStore(edges.sparkSession, every=10)
     start = vertices.select("id").dropDuplicates(["id"]).join(
         degree.select(F.col("src").alias("id"), "__k"), "id", "left")
@@ -155,8 +170,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     for round_no in range(1, max_rounds + 1):
         # One pass over the previous state: changed vertices offer their label to neighbours,
         # piece 0 of every vertex also emits the vertex itself.
-        split = by_piece(state)
-        joined = split.join(pieces, (split["id"] == pieces["src"]) & (split["__rp"] == pieces["__piece"]), "left")
+        parts = by_piece(state, split)
+        joined = parts.join(pieces, (parts["id"] == pieces["src"]) & (parts["__rp"] == pieces["__piece"]), "left")
         emitted = joined.select(F.explode(F.array(
             F.struct(F.when(F.col("__rp") == 0, F.col("id")).alias("v"), F.col("label").alias("label"),
                      F.lit(None).cast(id_type).alias("offer"), F.col("__k").alias("k")),
@@ -171,7 +186,6 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         )
         state = store.keep(updated, round_no)
         if state.where(F.col("changed")).isEmpty():
-            pieces.unpersist()
             return state.select("id", F.col("label").alias("component"))
     raise FixpointNotReached(f"labels still changing after {max_rounds} rounds")
 

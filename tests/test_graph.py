@@ -35,7 +35,8 @@ def test_pagerank_matches_power_iteration(spark):
     assert got["lonely"] == pytest.approx(0.15)
 
 
-def test_pagerank_splits_hub_sources(spark):
+@pytest.mark.parametrize("broadcast_rows", [0, 200_000])
+def test_pagerank_splits_hub_sources(spark, broadcast_rows):
     # A hub with out-edges to every vertex, split into pieces of at most two edges.
     edges = _random_edges(20, 40, 7) + [("hub", f"v{i:02d}") for i in range(20)] + [("v03", "hub")]
     edges = sorted(set(edges))
@@ -43,7 +44,7 @@ def test_pagerank_splits_hub_sources(spark):
     want = brute.pagerank(vertices, edges)
     e = spark.createDataFrame(edges, "src string, dst string")
     v = spark.createDataFrame([(x,) for x in vertices], "id string")
-    got = {r.id: r.rank for r in g.pagerank(v, e, tol=1e-9, hot_degree=2).collect()}
+    got = {r.id: r.rank for r in g.pagerank(v, e, tol=1e-9, hot_degree=2, broadcast_rows=broadcast_rows).collect()}
     assert set(got) == set(vertices)
     for k in vertices:
         assert got[k] == pytest.approx(want[k], rel=1e-6)
@@ -66,13 +67,14 @@ def test_connected_components(spark):
     assert got == brute.components(vertices, edges)
 
 
-def test_connected_components_split_hubs(spark):
+@pytest.mark.parametrize("broadcast_rows", [0, 200_000])
+def test_connected_components_split_hubs(spark, broadcast_rows):
     # Two hubs joined through one shared leaf, every neighbour list split into single edges.
     edges = _random_edges(40, 30, 5) + [("h1", f"v{i:02d}") for i in range(0, 40, 3)] + [("h2", "v03"), ("h2", "zz")]
     vertices = sorted({v for e in edges for v in e} | {"alone"})
     e = spark.createDataFrame(edges, "src string, dst string")
     v = spark.createDataFrame([(x,) for x in vertices], "id string")
-    got = {r.id: r.component for r in g.connected_components(v, e, hot_degree=1).collect()}
+    got = {r.id: r.component for r in g.connected_components(v, e, hot_degree=1, broadcast_rows=broadcast_rows).collect()}
     assert got == brute.components(vertices, edges)
 
 
