@@ -130,5 +130,7 @@ def loop_table(df: DataFrame, rows: int, *keys: str, broadcast_rows: int = BROAD
 
 
 def _partitions(spark: SparkSession, rows: int, rows_per_partition: int = 2_000_000) -> int:
-    cap = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, min(cap, -(-rows // rows_per_partition)))
+    """One partition per ``rows_per_partition`` rows, never fewer than ``spark.sql.shuffle.partitions``:
+    the planner shuffles a table with fewer partitions again to meet a join."""
+    floor = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(1, floor, -(-rows // rows_per_partition))
