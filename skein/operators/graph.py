@@ -145,47 +145,43 @@ def transitive_closure(edges: DataFrame, group: list[str] | None = None, max_rou
     return semi_naive(base, step, [*keys, "src", "dst"], max_rounds)
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 1000,
-                         hot_degree: int = HOT_DEGREE, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``(id, component)`` where ``component`` is the smallest id of the vertex's undirected component.
-
-    Minimum-label propagation: each round, vertices whose label dropped pass it
-    to their neighbours; it stops when no label changes.  Neighbour lists are
-    split into pieces of at most about ``hot_degree`` (:func:`split_sources`), so
-    a hub's offers are spread over many tasks.
+def linked_components(edges: DataFrame) -> DataFrame:
+    """``(id, component)`` of every end of an undirected edge ``(src, dst)``; ``component`` is the smallest id reached.
+
+    Star contraction (Kiveris et al., SoCC 2014): alternately every vertex links
+    its larger and its smaller neighbours to the smallest one it knows, until all
+    vertices point at the smallest vertex of their component.  The number of
+    rounds grows with the logarithm of a component's size, so long chains are
+    cheap.  A hub's edges meet its one-row minimum in a join that adaptive
+    execution can split.
     """
-    checkpoint_root(edges.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).dropDuplicates()
-    pieces, degree = split_sources(both, hot_degree)
-    split = has_split_sources(degree)
-    pieces = pieces.select("src", "__piece", "dst")
-    pieces = loop_table(pieces, both.count(), "src", "__piece", broadcast_rows=broadcast_rows)
-    store = RoundStore(edges.sparkSession, every=10)
-    start = vertices.select("id").dropDuplicates(["id"]).join(
-        degree.select(F.col("src").alias("id"), "__k"), "id", "left")
-    state = store.keep(start.select(
-        "id", F.col("id").alias("label"), F.lit(True).alias("changed"), F.coalesce("__k", F.lit(1)).alias("__k")), 0)
-    id_type = state.schema["id"].dataType
-    for round_no in range(1, max_rounds + 1):
-        # One pass over the previous state: changed vertices offer their label to neighbours,
-        # piece 0 of every vertex also emits the vertex itself.
-        parts = by_piece(state, split)
-        joined = parts.join(pieces, (parts["id"] == pieces["src"]) & (parts["__rp"] == pieces["__piece"]), "left")
-        emitted = joined.select(F.explode(F.array(
-            F.struct(F.when(F.col("__rp") == 0, F.col("id")).alias("v"), F.col("label").alias("label"),
-                     F.lit(None).cast(id_type).alias("offer"), F.col("__k").alias("k")),
-            F.struct(F.col("dst").alias("v"), F.lit(None).cast(id_type).alias("label"),
-                     F.when(F.col("changed"), F.col("label")).alias("offer"), F.lit(None).cast("int").alias("k")),
-        )).alias("e")).where(F.col("e.v").isNotNull())
-        merged = emitted.groupBy(F.col("e.v").alias("id")).agg(
-            F.max("e.label").alias("label"), F.min("e.offer").alias("offer"), F.max("e.k").alias("__k"))
-        updated = merged.select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("changed"), "__k",
-        )
-        state = store.keep(updated, round_no)
-        if state.where(F.col("changed")).isEmpty():
-            return state.select("id", F.col("label").alias("component"))
-    raise FixpointNotReached(f"labels still changing after {max_rounds} rounds")
-
+    store = RoundStore(edges.sparkSession, every=1)
+    known = store.keep(edges.where(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("v"), F.least("src", "dst").alias("to")).distinct(), 0)
+    before = _fingerprint(known)
+    while True:
+        both = known.unionByName(known.select(F.col("to").alias("v"), F.col("v").alias("to")))
+        low = both.groupBy("v").agg(F.min("to").alias("low")).select("v", F.least("v", "low").alias("low"))
+        larger = both.join(low, "v").where(F.col("to") > F.col("v")).select(F.col("to").alias("v"), F.col("low").alias("to"))
+        larger = larger.distinct()
+        low = larger.groupBy("v").agg(F.min("to").alias("low"))
+        smaller = larger.join(low, "v").where(F.col("to") != F.col("low")).select(
+            F.col("to").alias("v"), F.col("low").alias("to"))
+        known = store.keep(smaller.unionByName(low.withColumnRenamed("low", "to")).distinct(), 1)
+        after = _fingerprint(known)
+        if after == before:
+            roots = known.select(F.col("to").alias("id"), F.col("to").alias("component")).distinct()
+            return known.select(F.col("v").alias("id"), F.col("to").alias("component")).unionByName(roots)
+        before = after
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    """Equal for equal sets of links: their number and the sum of their hashes."""
+    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("v", "to").cast("decimal(38,0)"))).first())
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(id, component)`` where ``component`` is the smallest id of the vertex's undirected component."""
+    linked = linked_components(edges)
+    return vertices.select("id").distinct().join(linked, "id", "left").select(
+        "id", F.coalesce("component", "id").alias("component"))

@@ -67,17 +67,24 @@ def test_connected_components(spark):
     assert got == brute.components(vertices, edges)
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, 200_000])
-def test_connected_components_split_hubs(spark, broadcast_rows):
-    # Two hubs joined through one shared leaf, every neighbour list split into single edges.
+def test_connected_components_with_hubs(spark):
+    # Two hubs joined through one shared leaf.
     edges = _random_edges(40, 30, 5) + [("h1", f"v{i:02d}") for i in range(0, 40, 3)] + [("h2", "v03"), ("h2", "zz")]
     vertices = sorted({v for e in edges for v in e} | {"alone"})
     e = spark.createDataFrame(edges, "src string, dst string")
     v = spark.createDataFrame([(x,) for x in vertices], "id string")
-    got = {r.id: r.component for r in g.connected_components(v, e, hot_degree=1, broadcast_rows=broadcast_rows).collect()}
+    got = {r.id: r.component for r in g.connected_components(v, e).collect()}
     assert got == brute.components(vertices, edges)
 
 
+def test_linked_components_of_a_long_chain(spark):
+    order = list(range(1500))
+    random.Random(3).shuffle(order)
+    e = spark.createDataFrame(list(zip(order, order[1:])), "src long, dst long")
+    got = g.linked_components(e).collect()
+    assert len(got) == 1500 and {r.component for r in got} == {0}
+
+
 def _no_positive_merge(edges, clusters):
     simple = {tuple(sorted(e)) for e in edges if e[0] != e[1]}
     m = len(simple)
