@@ -15,8 +15,8 @@ The boundary is the largest size at which enumerating pairs costs less than
 writing and scanning lists, given the mean list length measured over all texts.
 
 Texts with equal sets are one vertex.  Long lists are not expanded into all
-pairs: each round compares the members with one pivot per list, and members
-already known to be connected are not compared again.  Pairs that remain between
+pairs: rounds compare the members with a few pivots per list, and members already
+known to be connected are not compared again.  Pairs that remain between
 different components are then compared in full, so no link is lost.
 """
 
@@ -42,8 +42,8 @@ PERCENT = 80
 FREQUENT_ABOVE, FREQUENT_KEPT = 10, 500_000
 #: Shingles sorted together when counting, and cells of the histogram that bounds an overlap from above.
 BLOCK_SHINGLES, CELLS = 2_000_000, 256
-#: Lists up to this length are compared in full at once; longer ones first go through rounds with one pivot each.
-SHORT_LIST, PIVOT_ROUNDS = 8, 3
+#: Lists up to this length are compared in full at once; longer ones first go through rounds with so many pivots each.
+SHORT_LIST, PIVOTS = 8, (1, 20)
 
 
 def shingle_set(text: bytes | None, k: int = SHINGLE_WORDS) -> np.ndarray:
@@ -133,18 +133,20 @@ def shingle_table(docs: DataFrame, k: int = SHINGLE_WORDS, percent: int = PERCEN
             first = np.r_[first, known[at[np.argsort(texts[at], kind="stable")]][:n - len(first)]]
         return first
 
-    def keys(shingles: np.ndarray) -> list[int]:
+    def keys(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Keys of a set, and the place in the global order of the first shingle that each stands for."""
         n = len(shingles)
-        if n < 2:
-            return []
         lacks = spare(n, percent)
         head = rarest(shingles, lacks + 2)
-        out: list[np.ndarray] = []
-        if n <= small:
-            out += [gram_codes(np.array(pair, np.uint64), 2) for pair in combinations(head, 2)]
-        if n * 100 // percent > small:
-            out.append(head[:lacks + 1])
-        return longs(np.unique(np.concatenate(out))).tolist()
+        found, places = [shingles[:0]], [np.zeros(0, np.int32)]
+        if 2 <= n <= small:
+            pairs = np.array(list(combinations(range(len(head)), 2)))
+            found.append(np.concatenate([gram_codes(head[p], 2) for p in pairs]))
+            places.append(pairs[:, 0].astype(np.int32))
+        if n >= 2 and n * 100 // percent > small:
+            found.append(head[:lacks + 1])
+            places.append(np.arange(lacks + 1, dtype=np.int32))
+        return np.concatenate(found), np.concatenate(places)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,15 +155,20 @@ def shingle_table(docs: DataFrame, k: int = SHINGLE_WORDS, percent: int = PERCEN
                 sets = [shingle_set(t, k) for (t,) in rows_of(iter([part]), "text")]
                 cells = [np.bincount((s & np.uint64(CELLS - 1)).astype(np.intp), minlength=CELLS).astype(np.uint32).tobytes()
                          for s in sets]
+                own = [keys(s) for s in sets]
+                listed = pa.ListArray.from_arrays(
+                    pa.array(np.cumsum([0, *(len(k) for k, _ in own)]), pa.int32()), pa.StructArray.from_arrays(
+                        [pa.array(longs(np.concatenate([k for k, _ in own]))), pa.array(np.concatenate([p for _, p in own]))],
+                        ["key", "place"]))
                 yield pa.RecordBatch.from_arrays([
                     part.column("doc_id"), part.column("text_key"), pa.array(map(len, sets), pa.int64()),
                     pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                    pa.array([keys(s) for s in sets], pa.list_(pa.int64())), pa.array(cells, pa.binary())],
+                    listed, pa.array(cells, pa.binary())],
                     ["doc_id", "text_key", "n_shingles", "set_key", "keys", "cells"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select("doc_id", F.unhex(F.md5("text")).alias("text_key"), "text").mapInArrow(
-        describe, f"doc_id {kind}, text_key binary, n_shingles long, set_key binary, keys array<long>, cells binary")
+        describe, f"doc_id {kind}, text_key binary, n_shingles long, set_key binary, keys array<struct<key:long,place:int>>, cells binary")
     return written(rows, "shingles")
 
 
@@ -212,42 +219,50 @@ def _links(pairs: DataFrame, sets: DataFrame, docs: DataFrame, k: int, percent:
         compare, "a long, b long"), "links")
 
 
-def _all_pairs(lists: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) that share a list, fit in size and lie in different components."""
-    other = lists.select("key", F.col("id").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"))
-    apart = (F.col("id") < F.col("b")) & (F.col("component") != F.col("other"))
-    return lists.join(other, "key").where(apart & _fits("n", "m", percent)).select(F.col("id").alias("a"), "b")
+def _can_link(a: str, b: str, percent: int) -> F.Column:
+    """Whether two members (structs with ``n`` and ``place``) of a list can reach the threshold.
 
+    The list of the first shingle that two sets share is the one that counts: all
+    other shared shingles come later in both, which bounds their number.
+    """
+    left = F.least(F.col(f"{a}.n") - F.col(f"{a}.place"), F.col(f"{b}.n") - F.col(f"{b}.place"))
+    apart = F.col(f"{a}.component") != F.col(f"{b}.component")
+    return apart & (left * (100 + percent) >= (F.col(f"{a}.n") + F.col(f"{b}.n")) * percent)
 
-def _pivot_pairs(lists: DataFrame, round_no: int, percent: int) -> DataFrame:
-    """Pairs of each list's pivot with the members of other components; every round takes another pivot."""
-    order = F.xxhash64("id", F.lit(round_no)) if round_no else F.col("id")
-    pivot = F.min(F.struct(order.alias("r"), "id", "n", "component")).over(Window.partitionBy("key"))
-    found = lists.withColumn("p", pivot).where(
-        (F.col("p.component") != F.col("component")) & _fits("n", "p.n", percent))
-    return found.select(F.least("id", "p.id").alias("a"), F.greatest("id", "p.id").alias("b"))
 
+def _pairs(lists: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of members of one list."""
+    both = lists.select("key", F.col("member").alias("x")).join(lists.select("key", F.col("member").alias("y")), "key")
+    return both.where((F.col("x.id") < F.col("y.id")) & _can_link("x", "y", percent)).select(
+        F.col("x.id").alias("a"), F.col("y.id").alias("b"))
 
-def _fits(n: str, m: str, percent: int) -> F.Column:
-    return F.least(n, m) * 100 >= F.greatest(n, m) * percent
+
+def _pivot_pairs(lists: DataFrame, round_no: int, percent: int) -> DataFrame:
+    """Pairs of each list's pivots with its other members; every round takes other pivots."""
+    order = F.xxhash64("member.id", F.lit(round_no)) if round_no else F.col("member.id")
+    nth = F.row_number().over(Window.partitionBy("key").orderBy(order))
+    pivots = lists.withColumn("nth", nth).where(F.col("nth") <= PIVOTS[round_no]).select("key", F.col("member").alias("pivot"))
+    return lists.join(pivots, "key").where(_can_link("member", "pivot", percent)).select(
+        F.least("member.id", "pivot.id").alias("a"), F.greatest("member.id", "pivot.id").alias("b"))
 
 
 def _set_components(sets: DataFrame, docs: DataFrame, k: int, percent: int) -> DataFrame | None:
     """``(id, component)`` of the sets that link with another one; nothing if none does."""
     by_key = Window.partitionBy("key")
-    lists = written(sets.select("id", F.col("n_shingles").alias("n"), F.explode("keys").alias("key")).withColumn(
+    lists = written(sets.select("id", F.col("n_shingles").cast("int").alias("n"), F.inline("keys")).withColumn(
         "length", F.count("*").over(by_key)).where("length > 1"), "shingle-lists")
     labels = links = None
-    for round_no in range(PIVOT_ROUNDS + 1):
+    for round_no in range(len(PIVOTS) + 1):
         members = lists.withColumn("component", F.col("id"))
         if labels is not None:
             members = lists.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
         several = members.withColumn("low", F.min("component").over(by_key)).withColumn(
-            "high", F.max("component").over(by_key)).where("low < high")
+            "high", F.max("component").over(by_key)).where("low < high").select(
+            "key", "length", F.struct("id", "n", "place", "component").alias("member"))
         long = several.where(F.col("length") > SHORT_LIST)
-        pairs = _all_pairs(long, percent) if round_no == PIVOT_ROUNDS else _pivot_pairs(long, round_no, percent)
+        pairs = _pairs(long, percent) if round_no == len(PIVOTS) else _pivot_pairs(long, round_no, percent)
         if round_no == 0:
-            pairs = pairs.unionByName(_all_pairs(several.where(F.col("length") <= SHORT_LIST), percent))
+            pairs = pairs.unionByName(_pairs(several.where(F.col("length") <= SHORT_LIST), percent))
         found = _links(pairs.distinct(), sets, docs, k, percent)
         if found.isEmpty():
             continue
