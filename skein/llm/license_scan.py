@@ -28,13 +28,16 @@ DRIFT = 0.1
 
 
 def _template_grams(spark) -> DataFrame:
+    """Word pairs of the templates.  ``b0`` to ``b2`` hold the pair's position as one bit, for up to 189 positions."""
     rows = []
     for number, (exact, (label, text)) in enumerate([(True, p) for p in PHRASES] + [(False, n) for n in NOTICES]):
         grams = longs(gram_codes(codes(alphanumeric_words(text.encode())), GRAM_WORDS)).tolist()
         drift = 0 if exact else int(len(grams) * DRIFT)
-        rows += [(g, number, at, label, exact, len(grams), drift) for at, g in enumerate(grams)]
+        for at, gram in enumerate(grams):
+            bits = [1 << at - start if 0 <= at - start < 63 else 0 for start in (0, 63, 126)]
+            rows.append((gram, number, at, label, exact, len(grams), drift, *bits))
     return spark.createDataFrame(
-        rows, "gram long, template int, at int, label string, exact boolean, size int, drift int")
+        rows, "gram long, template int, at int, label string, exact boolean, size int, drift int, b0 long, b1 long, b2 long")
 
 
 def license_spans(docs: DataFrame) -> DataFrame:
@@ -60,19 +63,21 @@ def license_spans(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", "text").mapInArrow(of, f"doc_id {kind}, n_words long, grams array<long>").withColumn(
         "row_id", F.monotonically_increasing_id())
     grams = rows.select("row_id", "doc_id", "n_words", F.posexplode_outer("grams").alias("pos", "gram"))
+    bits = ["b0", "b1", "b2"]
     row, template = ["row_id", "doc_id", "n_words"], ["template", "label", "exact", "size", "drift"]
     votes = grams.join(F.broadcast(_template_grams(docs.sparkSession)), "gram", "left").groupBy(
         *row, *template, (F.col("pos") - F.col("at")).alias("diagonal")).agg(
-        F.count("at").alias("votes"), F.min("pos").alias("first"), F.max("pos").alias("last"))
+        *(F.bit_or(b).alias(b) for b in bits), F.count("at").alias("votes"), F.min("pos").alias("first"), F.max("pos").alias("last"))
 
     along = Window.partitionBy("row_id", "template").orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along) > F.col("drift"), F.lit(True))
     merged = votes.withColumn("apart", apart.cast("int")).withColumn("copy", F.sum("apart").over(along)).groupBy(
-        *row, *template, "copy").agg(F.sum("votes").alias("votes"), F.min("first").alias("first"), F.max("last").alias(
+        *row, *template, "copy").agg(
+        sum(F.bit_count(F.bit_or(b)) for b in bits).alias("found"), F.min("first").alias("first"), F.max("last").alias(
             "last"), F.max_by("diagonal", F.struct("votes", -F.col("diagonal"))).alias("start"))
-    covered = F.least(F.col("votes") / F.col("size"), F.lit(1.0))
-    dense = F.col("votes") / (F.col("last") - F.col("first") + 1)
-    right = F.when(F.col("exact"), F.col("votes") == F.col("size")).otherwise((covered >= COVERED) & (dense >= COVERED))
+    covered = F.col("found") / F.col("size")
+    dense = F.col("found") / (F.col("last") - F.col("first") + 1)
+    right = F.when(F.col("exact"), F.col("found") == F.col("size")).otherwise((covered >= COVERED) & (dense >= COVERED))
     span = F.when(right, F.struct("start", "label", "exact", covered.alias("covered")))
     return merged.groupBy(*row).agg(F.collect_list(span).alias("spans"))
 
