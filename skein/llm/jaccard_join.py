@@ -43,7 +43,7 @@ FREQUENT_ABOVE, FREQUENT_KEPT = 10, 500_000
 #: Shingles sorted together when counting, and cells of the histogram that bounds an overlap from above.
 BLOCK_SHINGLES, CELLS = 2_000_000, 256
 #: Lists up to this length are compared in full at once; longer ones first go through rounds with so many pivots each.
-SHORT_LIST, PIVOTS = 8, (1, 20)
+SHORT_LIST, PIVOTS = 8, (1, 20, 60)
 
 
 def shingle_set(text: bytes | None, k: int = SHINGLE_WORDS) -> np.ndarray:
