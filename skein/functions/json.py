@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 def is_json_object(text: Column) -> Column:
     """True when ``text`` holds a JSON object (``{}`` included); false for other JSON, broken text or NULL."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    # The parser behind json_object_keys also takes single quotes and text behind the object; the other tests do not.
+    whole = text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$") & F.try_parse_json(text).isNotNull()
+    return F.coalesce(whole & F.json_object_keys(text).isNotNull(), F.lit(False))
 
 
 def json_fields_as_text(text: Column, names: list[str]) -> Column:

@@ -20,7 +20,10 @@ RDF_TYPE = RDF + "type"
 
 _IRI = r'[^\x00-\x20<>"]*:[^\x00-\x20<>"]*'
 _BNODE = r"_:[A-Za-z0-9_](?:[A-Za-z0-9_.\-]*[A-Za-z0-9_\-])?"
-_LITERAL_BODY = r'(?:[^"\\\n\r]|\\[tbnrf"\'\\]|\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8})*+'
+# Escaped characters: a pair of surrogates counts as one, a lone surrogate or a number above 10FFFF is none.
+_SHORT = r"\\u(?:(?![Dd][89A-Fa-f])[0-9A-Fa-f]{4}|[Dd][89ABab][0-9A-Fa-f]{2}\\u[Dd][C-Fc-f][0-9A-Fa-f]{2})"
+_LONG = r"\\U(?!0000[Dd][89A-Fa-f])(?:000[0-9A-Fa-f]|0010)[0-9A-Fa-f]{4}"
+_LITERAL_BODY = r'(?:[^"\\\n\r]|\\[tbnrf"\'\\]|' + _SHORT + "|" + _LONG + ")*+"
 _LANG = r"[A-Za-z]+(?:-[A-Za-z0-9]+)*"
 _SEP = "\u0000"
 
@@ -83,7 +86,7 @@ def parse_triple_line(line: Column) -> Column:
     return triple_from_parts(triple_parts(line))
 
 
-_ESCAPE_PIECES = r"\\U[0-9A-Fa-f]{8}|\\u[0-9A-Fa-f]{4}|\\.|[^\\]+"
+_ESCAPE_PIECES = r"\\U[0-9A-Fa-f]{8}|(?:\\u[0-9A-Fa-f]{4})+|\\.|[^\\]+"
 # Single-character escapes of N-Triples string literals and the characters they stand for.
 _SIMPLE_ESCAPES = {"\\t": "\t", "\\b": "\b", "\\n": "\n", "\\r": "\r", "\\f": "\f", '\\"': '"', "\\'": "'", "\\\\": "\\"}
 
@@ -91,7 +94,7 @@ _SIMPLE_ESCAPES = {"\\t": "\t", "\\b": "\b", "\\n": "\n", "\\r": "\r", "\\f": "\
 def _decode_piece(piece: Column) -> Column:
     out = (
         F.when(piece.startswith("\\U"), F.decode(F.unhex(F.substring(piece, 3, 8)), "UTF-32"))
-        .when(piece.startswith("\\u"), F.decode(F.unhex(F.substring(piece, 3, 4)), "UTF-16BE"))
+        .when(piece.startswith("\\u"), F.decode(F.unhex(F.replace(piece, F.lit("\\u"), F.lit(""))), "UTF-16BE"))
     )
     for esc, ch in _SIMPLE_ESCAPES.items():
         out = out.when(piece == esc, F.lit(ch))

@@ -99,9 +99,9 @@ def _node_id(term: str, kind: str):
 
 
 def kb_pagerank(spark: SparkSession, folder: str) -> DataFrame:
-    """Rank of every vertex: PageRank over node vertices; literal vertices keep the reset value."""
+    """Rank of every vertex: PageRank over node vertices, where every triple is an edge; literal vertices keep the reset value."""
     graph = kb_graph(spark, folder)
-    edges = tr.edges(graph).select(_node_id("s", "s_kind").alias("src"), _node_id("o", "o_kind").alias("dst")).distinct()
+    edges = tr.edges(graph).select(_node_id("s", "s_kind").alias("src"), _node_id("o", "o_kind").alias("dst"))
     vertices = tr.subject_terms(graph).unionByName(tr.object_terms(graph)).distinct()
     nodes = vertices.where(F.col("kind") != "literal").select(_node_id("term", "kind").alias("id")).distinct()
     ranks = g.pagerank(nodes, edges)

@@ -31,7 +31,7 @@ ENVELOPE_SCHEMA = T.StructType(
 )
 RECORD_ID = ["topic", "partition", "offset"]
 OFFSET_CHUNK = 1 << 20
-DEFAULT_LATENESS = "1 day"
+DEFAULT_LATENESS = "24 hours"
 
 
 def read_topics(spark: SparkSession, transport: str, topics: list[str], options: dict[str, str] | None = None,
@@ -93,11 +93,10 @@ def on_time_records(records: DataFrame, topics: list[str] | None = None, latenes
     # Copies cannot change a maximum, so chunk maxima aggregate straight from the scan (map-side partial).
     chunk_max = keyed.groupBy(*part, "__chunk").agg(F.max("timestamp").alias("__chunk_max"))
     earlier = Window.partitionBy(*part).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
-    # At most one row per chunk of 2^20 offsets: small enough to broadcast at any input size.
     before_chunk = chunk_max.select(*part, "__chunk", F.max("__chunk_max").over(earlier).alias("__before_chunk"))
     within = Window.partitionBy(*part, "__chunk").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
     with_prior = distinct.withColumn("__before_in_chunk", F.max("timestamp").over(within))
-    joined = with_prior.join(F.broadcast(before_chunk), [*part, "__chunk"], "left")
+    joined = with_prior.join(before_chunk, [*part, "__chunk"], "left")
     prior = F.greatest(F.col("__before_chunk"), F.col("__before_in_chunk"))
     late = F.col("timestamp") < prior - F.expr(f"INTERVAL {lateness}")
     kept = joined.where(prior.isNull() | ~late)

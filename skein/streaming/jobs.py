@@ -7,7 +7,9 @@ use.  Two families:
 
 - micro-batch jobs (``foreachBatch``): each batch is processed on its own and
   written to a folder named by its batch id, so a replayed batch overwrites its
-  own output; redeliveries are dropped with per-partition positions;
+  own output; redeliveries are dropped by record id, in whatever order records
+  arrive, with the seen ids kept in the checkpoint's state (use the RocksDB state
+  store where they outgrow memory);
 - stateful windowed counts in update mode: changed counts are emitted every
   trigger and window state lives in the checkpoint.  Late records are those
   behind Spark's event-time watermark (the maximum record time seen, minus one
@@ -28,12 +30,12 @@ from skein.operators.tokens import token_counts
 from skein.plans.logs import level_window_counts
 from skein.plans.topics import TRACKED_PRODUCTS, product_window_counts, status_messages
 from skein.plans.words import classify, timed_word_tokens, word_window_counts
+from skein.session import path_exists
 from skein.sinks import search
 from skein.sources import logs as lg
 from skein.sources import topics as tp
-from skein.streaming import positions as pos
 
-LATENESS = "1 day"
+LATENESS = "24 hours"
 
 
 def _start(df: DataFrame, checkpoint: str, name: str | None, trigger: dict, batch_fn=None, mode: str = "append") -> StreamingQuery:
@@ -61,50 +63,47 @@ def write_topic(df: DataFrame, transport: str, topic: str, path_or_servers: str,
         raise ValueError(f"unknown transport {transport!r}")
 
 
-def decode_to_table(records: DataFrame, table_path: str, checkpoint: str, state: str,
+def decode_to_table(records: DataFrame, table_path: str, checkpoint: str,
                     trigger: dict | None = None) -> StreamingQuery:
     """Append every decoded record once to a Parquet table, resuming from the checkpoint."""
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
-        fresh, positions = pos.new_records(batch, state, batch_id)
+        fresh = batch
         tp.decode(fresh).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
             f"{table_path.rstrip('/')}/batch_id={batch_id}")
-        pos.save_positions(positions, state, batch_id)
 
-    return _start(records, checkpoint, "decoded_records", trigger or {"processingTime": "1 second"}, batch_fn)
+    return _start(tp.distinct_records(records), checkpoint, "decoded_records", trigger or {"processingTime": "1 second"}, batch_fn)
 
 
-def micro_batch_word_count(records: DataFrame, out_path: str, checkpoint: str, state: str,
+def micro_batch_word_count(records: DataFrame, out_path: str, checkpoint: str,
                            trigger: dict | None = None) -> StreamingQuery:
     """Count space-split words within each micro-batch of the words topic; nothing carries over."""
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
-        fresh, positions = pos.new_records(batch.where(F.col("topic") == "words"), state, batch_id)
+        fresh = batch.where(F.col("topic") == "words")
         values = tp.decode(fresh).where(F.col("value").isNotNull())
         tokens = values.select(F.explode(split_spaces(F.col("value"))).alias("token"))
         counts = token_counts(tokens).select(F.lit(batch_id).cast("bigint").alias("batch_id"), "word", "count")
         counts.write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/batch={batch_id}")
-        pos.save_positions(positions, state, batch_id)
 
-    return _start(records, checkpoint, "micro_batch_word_count", trigger or {"processingTime": "2 seconds"}, batch_fn)
+    return _start(tp.distinct_records(records), checkpoint, "micro_batch_word_count", trigger or {"processingTime": "2 seconds"}, batch_fn)
 
 
-def archive_batches(records: DataFrame, prefix: str, counts_path: str, checkpoint: str, state: str,
+def archive_batches(records: DataFrame, prefix: str, counts_path: str, checkpoint: str,
                     trigger: dict | None = None) -> StreamingQuery:
     """Write each micro-batch as ``key<TAB>value`` lines in its own folder and record its size."""
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
-        fresh, positions = pos.new_records(batch, state, batch_id)
+        fresh = batch
         decoded = tp.decode(fresh).persist()
         lines = decoded.select(F.concat_ws("\t", "key", "value").alias("value")).where(
             F.col("key").isNotNull() | F.col("value").isNotNull())
         lines.write.mode("overwrite").text(f"{prefix.rstrip('/')}/batch-{batch_id}")
         size = decoded.agg(F.count(F.lit(1)).alias("records")).select(F.lit(batch_id).cast("bigint").alias("batch_id"), "records")
         size.write.mode("overwrite").parquet(f"{counts_path.rstrip('/')}/batch={batch_id}")
-        pos.save_positions(positions, state, batch_id)
         decoded.unpersist()
 
-    return _start(records, checkpoint, "archive_batches", trigger or {"processingTime": "100 seconds"}, batch_fn)
+    return _start(tp.distinct_records(records), checkpoint, "archive_batches", trigger or {"processingTime": "100 seconds"}, batch_fn)
 
 
 def _windowed(records: DataFrame, topics: list[str]) -> DataFrame:
@@ -188,7 +187,7 @@ def wallclock_word_count(records: DataFrame, out_path: str, checkpoint: str, tri
     return _emit_updates(counts, checkpoint, "wallclock_word_count", sink, trigger)
 
 
-def peg_log_upsert(records: DataFrame, snapshot_root: str, checkpoint: str, state: str,
+def peg_log_upsert(records: DataFrame, snapshot_root: str, checkpoint: str,
                    trigger: dict | None = None) -> StreamingQuery:
     """Merge each micro-batch's keyed log documents into the stored snapshot (latest offset wins).
 
@@ -198,15 +197,14 @@ def peg_log_upsert(records: DataFrame, snapshot_root: str, checkpoint: str, stat
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh, positions = pos.new_records(batch.where(F.col("topic") == "peg_logs"), state, batch_id)
+        fresh = batch.where(F.col("topic") == "peg_logs")
         decoded = tp.decode(fresh)
         from skein.functions.json import is_json_object
 
         docs = search.upsert_documents(decoded.where(is_json_object(F.col("value"))), "peg_logs", "peg")
         prev_path = f"{snapshot_root.rstrip('/')}/version={batch_id - 1}"
-        previous = spark.read.parquet(prev_path) if batch_id > 0 and pos._exists(spark, prev_path) else None
+        previous = spark.read.parquet(prev_path) if batch_id > 0 and path_exists(spark, prev_path) else None
         merged = search.merge_snapshot(previous, docs)
         search.write_documents(merged, f"{snapshot_root.rstrip('/')}/version={batch_id}")
-        pos.save_positions(positions, state, batch_id)
 
-    return _start(records, checkpoint, "peg_log_upsert", trigger or {"processingTime": "1 second"}, batch_fn)
+    return _start(tp.distinct_records(records), checkpoint, "peg_log_upsert", trigger or {"processingTime": "1 second"}, batch_fn)

@@ -213,3 +213,16 @@ def test_rdfs_simple_on_a_dump_matches_naive_closure(spark, small_dir):
             break
         facts |= new
     assert encoded(kb.kb_rdfs_simple(spark, small_dir)) == facts
+
+
+def test_triple_graph_pagerank_counts_parallel_edges(spark, small_dir):
+    from skein.operators import triples as tr
+    from skein.plans import kb
+
+    edges = [((r.s_kind, r.s), (r.o_kind, r.o)) for r in tr.edges(kb.kb_graph(spark, small_dir)).collect()]
+    assert len(set(edges)) < len(edges)
+    want = brute.pagerank(sorted({v for e in edges for v in e}), edges)
+    top = kb.kb_pagerank_top50(spark, small_dir).collect()
+    assert len(top) == 50
+    for r in top:
+        assert r.rank == pytest.approx(want[(r.kind, r.term)], rel=1e-3)

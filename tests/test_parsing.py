@@ -124,3 +124,23 @@ def test_ordinals(spark):
     df = spark.createDataFrame([(n,) for n in [1, 2, 3, 4, 11, 12, 13, 21, 22, 23, 31, 111]], "n int")
     assert [r.o for r in df.select(ordinal(F.col("n")).alias("o")).collect()] == [
         "1st", "2nd", "3rd", "4th", "11th", "12th", "13th", "21st", "22nd", "23rd", "31st", "111st"]
+
+
+def test_only_whole_json_objects_count(spark):
+    from skein.functions.json import is_json_object
+
+    # Made-up values, some deliberately broken.
+    good = ['{"id":1}', " {} ", '{"a":{"b":[1]}}']
+    bad = ["{'id':'1'}", '{"id":1} x', "[1]", "1", '{"id":', "", None]
+    rows = spark.createDataFrame([(v,) for v in good + bad], "v string").select(is_json_object(F.col("v")).alias("ok")).collect()
+    assert [r.ok for r in rows] == [True] * len(good) + [False] * len(bad)
+
+
+def test_escapes_of_impossible_characters_are_rejected(spark):
+    from skein.functions.rdf import parse_triple_line
+
+    cases = {r"\uD83D\uDE00": "\U0001F600", r"\U0001F600x": "\U0001F600x", r"\u00e9\u0041": "éA", r"\uD800": None,
+             r"\uDE00\uD83D": None, r"\U00110000": None, r"\U0000D800": None}
+    lines = spark.createDataFrame([(f'<a:s> <a:p> "{c}" .',) for c in cases], "line string")
+    got = [r.t.o if r.t else None for r in lines.select(parse_triple_line(F.col("line")).alias("t")).collect()]
+    assert got == list(cases.values())

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from skein.plans import logs, topics as topic_plans, words
 from skein.sinks.tables import create_bucketed_table, read_avro
+from skein.plans import streams
 from skein.sources import medals as md
 from skein.sources.tables import load_table
 from skein.sources.topics import ENVELOPE_SCHEMA, read_topics
@@ -39,8 +40,8 @@ def test_micro_batch_counts_add_up_and_resume(spark, small_dir, tmp_out):
     recs = load_table(spark, small_dir, "topic_records").select(*[f.name for f in ENVELOPE_SCHEMA.fields])
     src = os.path.join(tmp_out, "src")
     _stage(spark, recs, src, 3)
-    out, cp, state = (os.path.join(tmp_out, x) for x in ("out", "cp", "state"))
-    jobs.micro_batch_word_count(_stream(spark, src, ["words"]), out, cp, state, NOW).awaitTermination()
+    out, cp = (os.path.join(tmp_out, x) for x in ("out", "cp"))
+    jobs.micro_batch_word_count(_stream(spark, src, ["words"]), out, cp, NOW).awaitTermination()
     assert sorted(d for d in os.listdir(out) if d.startswith("batch=")) == ["batch=0", "batch=1", "batch=2"]
     # a restart with one more file holding only redelivered copies counts nothing new
     dup = recs.where(F.col("topic") == "words").limit(40)
@@ -48,7 +49,7 @@ def test_micro_batch_counts_add_up_and_resume(spark, small_dir, tmp_out):
     name = [f for f in os.listdir(os.path.join(tmp_out, "dup")) if f.endswith(".parquet")][0]
     os.replace(os.path.join(tmp_out, "dup", name), os.path.join(src, "records-9.parquet"))
     os.utime(os.path.join(src, "records-9.parquet"), (1_800_000_000, 1_800_000_000))
-    jobs.micro_batch_word_count(_stream(spark, src, ["words"]), out, cp, state, NOW).awaitTermination()
+    jobs.micro_batch_word_count(_stream(spark, src, ["words"]), out, cp, NOW).awaitTermination()
     totals = spark.read.parquet(out).groupBy("word").agg(F.sum("count").alias("c"))
     expected = words.space_tokens(spark, small_dir).groupBy(F.col("token").alias("word")).agg(F.count(F.lit(1)).alias("c"))
     assert totals.exceptAll(expected).count() == 0 and expected.exceptAll(totals).count() == 0
@@ -60,7 +61,7 @@ def test_archive_batches_cover_every_record(spark, small_dir, tmp_out):
     _stage(spark, recs, src, 2)
     topics = ["words", "products", "app_logs", "peg_logs"]
     prefix, counts = os.path.join(tmp_out, "arch"), os.path.join(tmp_out, "counts")
-    jobs.archive_batches(_stream(spark, src, topics), prefix, counts, os.path.join(tmp_out, "cp"), os.path.join(tmp_out, "st"),
+    jobs.archive_batches(_stream(spark, src, topics), prefix, counts, os.path.join(tmp_out, "cp"),
                          NOW).awaitTermination()
     sizes = spark.read.parquet(counts).collect()
     decoded = topic_plans.decode_topic_records(spark, small_dir)
@@ -102,7 +103,7 @@ def test_peg_upsert_snapshot_matches_batch(spark, small_dir, tmp_out):
     src = os.path.join(tmp_out, "src")
     _stage(spark, recs, src, 3)
     root = os.path.join(tmp_out, "snap")
-    jobs.peg_log_upsert(_stream(spark, src, ["peg_logs"]), root, os.path.join(tmp_out, "cp"), os.path.join(tmp_out, "st"),
+    jobs.peg_log_upsert(_stream(spark, src, ["peg_logs"]), root, os.path.join(tmp_out, "cp"),
                         NOW).awaitTermination()
     last = max(int(d.split("=")[1]) for d in os.listdir(root) if d.startswith("version="))
     got = spark.read.parquet(f"{root}/version={last}")
@@ -134,3 +135,15 @@ def test_directory_ingest(spark, tmp_out):
     assert read_avro(spark, avro).count() == 13
     assert sorted(r.line_no for r in spark.read.parquet(dead).collect()) == [4, 11]
     spark.sql(f"DROP TABLE {table}")
+
+
+def test_table_of_part_files_in_any_offset_order(spark, small_dir, tmp_out):
+    recs = load_table(spark, small_dir, "topic_records")
+    recs.repartition(4, F.xxhash64("offset")).write.parquet(os.path.join(tmp_out, "topic_records.parquet"))
+    for query in (streams.decode_topic_records, streams.peg_log_upsert):
+        got, want = query(spark, tmp_out), query(spark, small_dir)
+        assert want.count() and got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    words_of = lambda folder: streams.micro_batch_word_count(spark, folder).groupBy("word").agg(F.sum("count"))
+    assert words_of(tmp_out).exceptAll(words_of(small_dir)).count() == 0
+    sizes = streams.archive_topic_batches(spark, tmp_out).agg(F.sum("records")).first()[0]
+    assert sizes == recs.select("topic", "partition", "offset").distinct().count()
