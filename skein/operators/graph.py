@@ -145,6 +145,19 @@ def transitive_closure(edges: DataFrame, group: list[str] | None = None, max_rou
     return semi_naive(base, step, [*keys, "src", "dst"], max_rounds)
 
 
+def link_distances(links: DataFrame, group: list[str]) -> DataFrame:
+    """``(<group>, src, dst, distance)``: the smallest number of links (src, dst) from each ``src`` to all it reaches.
+
+    Round n finds the pairs that are n links apart, so the first find is the smallest.
+    """
+    following = links.select(*group, F.col("src").alias("dst"), F.col("dst").alias("__to"))
+
+    def step(_known: DataFrame, delta: DataFrame) -> DataFrame:
+        return delta.join(following, [*group, "dst"]).select(*group, "src", F.col("__to").alias("dst"), (F.col("distance") + 1).alias("distance"))
+
+    return semi_naive(links.withColumn("distance", F.lit(1)), step, [*group, "src", "dst"])
+
+
 def linked_components(edges: DataFrame) -> DataFrame:
     """``(id, component)`` of every end of an undirected edge ``(src, dst)``; ``component`` is the smallest id reached.
 

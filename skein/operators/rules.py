@@ -68,6 +68,30 @@ def mine_rules(facts: DataFrame, min_head_coverage: float = 0.01, min_confidence
     return scored.where((F.col("head_coverage") >= min_head_coverage) & (F.col("pca_confidence") >= min_confidence))
 
 
+def apply_rules(facts: DataFrame, rules: DataFrame) -> DataFrame:
+    """Facts that ``rules`` (head, body, pca_confidence) predict and ``facts`` lacks: ``(s, p, o, rules, confidence)``.
+
+    Only atoms that some rule's body names are joined, rule by rule.  ``rules``
+    counts the rules that predict a fact, ``confidence`` is the greatest of theirs.
+    """
+    f = facts.select("s", "p", "o").distinct()
+    atoms = rules.select("head", "pca_confidence", F.col("body")[0].alias("a1"), F.try_element_at("body", F.lit(2)).alias("a2"))
+    chained = F.col("a1").endswith("(x,z)") | F.col("a1").endswith("(z,x)") | F.col("a1").endswith("(z,y)") | F.col("a1").endswith("(y,z)")
+    from_x = F.col("a1").endswith("(x,z)") | F.col("a1").endswith("(z,x)")
+    chains = atoms.where(chained).select("head", "pca_confidence", F.when(from_x, F.col("a1")).otherwise(F.col("a2")).alias("a1"),
+                                         F.when(from_x, F.col("a2")).otherwise(F.col("a1")).alias("a2"))
+    on_xy = _oriented(f, "x", "y", "x", "y").distinct()
+    first = on_xy.withColumnRenamed("atom", "a1").join(atoms.where(~chained), "a1")
+    single = first.where("a2 is null")
+    double = first.join(on_xy.withColumnRenamed("atom", "a2"), ["x", "y", "a2"])
+    chain = _oriented(f, "x", "z", "x", "z").withColumnRenamed("atom", "a1").join(chains, "a1").join(
+        _oriented(f, "z", "y", "z", "y").withColumnRenamed("atom", "a2"), ["z", "a2"])
+    columns = [F.col("x").alias("s"), F.expr("substring(head, 1, length(head) - 5)").alias("p"), F.col("y").alias("o"), "a1", "a2", "pca_confidence"]
+    found = single.select(columns).union(double.select(columns)).union(chain.select(columns)).distinct()
+    return found.join(f, ["s", "p", "o"], "left_anti").groupBy("s", "p", "o").agg(
+        F.count("*").alias("rules"), F.max("pca_confidence").alias("confidence"))
+
+
 def rule_lines(rules: DataFrame) -> DataFrame:
     """One text line per rule: ``head <= atom ∧ atom``."""
     return rules.select(F.concat(F.col("head"), F.lit(" <= "), F.array_join("body", " ∧ ")).alias("line"))

@@ -14,6 +14,8 @@ from skein.functions.rdf import RDF_TYPE, RDFS, OWL, TRIPLE_COLUMNS
 from skein.operators import graph as g
 from skein.operators import inference as inf
 from skein.operators import triples as tr
+from skein.operators.fixpoint import write_round_table
+from skein.operators.schema_checks import schema_violations
 from skein.session import scratch_path
 from skein.sources import ntriples as nt
 from skein.sources.tables import load_table
@@ -183,6 +185,11 @@ def kb_sameas_groups(spark: SparkSession, folder: str) -> DataFrame:
     return sameas_groups(kb_graph(spark, folder))
 
 
+def kb_schema_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Triples of the archive that break a domain, a range or a functional property of its own schema."""
+    return schema_violations(write_round_table(kb_graph(spark, folder)))
+
+
 def kb_class_instance_counts(spark: SparkSession, folder: str) -> DataFrame:
     closed = kb_rdfs_simple(spark, folder)
     typed = closed.where(F.col("p") == RDF_TYPE).select("s", "s_kind", F.col("o").alias("class_iri")).distinct()
@@ -313,3 +320,26 @@ reach(term, other) as (
 )
 select term, min(other) as canonical from reach group by term
 """
+
+KB_SCHEMA_VIOLATIONS_SQL = f"""
+with recursive gr as materialized ({KB_GRAPH_SQL}),
+sub as (select s as a, o as b from gr where p in ('{RDFS}subClassOf', '{OWL}equivalentClass')
+        union select o, s from gr where p = '{OWL}equivalentClass'),
+up(a, b) as (select a, b from sub union select up.a, sub.b from up join sub on up.b = sub.a),
+ty as (select s, s_kind, o as c from gr where p = '{RDF_TYPE}'),
+inst as (select * from ty union select s, s_kind, b from ty join up on ty.c = up.a),
+rules as (select s as p, o as c, case when p = '{RDFS}domain' then 'domain' else 'range' end as violation from gr
+          where p in ('{RDFS}domain', '{RDFS}range') and o not in ('{RDFS}Resource', '{OWL}Thing')),
+ch as (select violation, c, gr.*, case when violation = 'domain' then s else o end as n,
+              case when violation = 'domain' then s_kind else o_kind end as nk from gr join rules using (p)),
+bad as (
+  select * from ch where nk <> 'literal' and (n, nk) in (select s, s_kind from ty) and (n, nk, c) not in (select * from inst)
+  union all
+  select * from ch where nk = 'literal' and c <> '{RDFS}Literal' and c <> case
+    when o_lang <> '' then 'http://www.w3.org/1999/02/22-rdf-syntax-ns#langString'
+    when o_datatype = '' then 'http://www.w3.org/2001/XMLSchema#string' else o_datatype end
+), fn as (select *, count(*) over (partition by s, s_kind, p) as n from gr
+          where p in (select s from ty where c = '{OWL}FunctionalProperty'))
+select violation, c as expected, s, s_kind, p, o, o_kind, o_datatype, o_lang from bad
+union all select 'functional', '', s, s_kind, p, o, o_kind, o_datatype, o_lang from fn where n > 1
+"""

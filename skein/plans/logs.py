@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skein.functions.json import is_json_object
@@ -56,6 +56,33 @@ def hourly_error_share(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def incidents(errors: DataFrame, quiet: str = "30 minutes") -> DataFrame:
+    """Group ``errors`` (app, timestamp, hostname) into incidents separated by more than ``quiet``.
+
+    Errors are first grouped within each app and day, so a busy app spreads over
+    many tasks; groups that touch across midnight are then joined, of which there
+    are few.
+    """
+    def grouped(rows: DataFrame, keys: list[str], start: str, end: str) -> DataFrame:
+        in_time = Window.partitionBy(*keys).orderBy(start)
+        apart = F.col(start) > F.lag(end).over(in_time) + F.expr(f"INTERVAL {quiet}")
+        return rows.withColumn("__new", F.coalesce(apart, F.lit(True)).cast("int")).withColumn(
+            "__nth", F.sum("__new").over(in_time.rowsBetween(Window.unboundedPreceding, 0)))
+
+    daily = grouped(errors.withColumn("__day", F.unix_date(utc_date(F.col("timestamp")))), ["app", "__day"], "timestamp", "timestamp")
+    parts = daily.groupBy("app", "__day", "__nth").agg(
+        F.min("timestamp").alias("start"), F.max("timestamp").alias("end"), F.count("*").alias("errors"), F.collect_set("hostname").alias("hosts"))
+    return grouped(parts.drop("__nth"), ["app"], "start", "end").groupBy("app", "__nth").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("errors").alias("errors"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("hosts")))).cast("bigint").alias("hosts")).drop("__nth")
+
+
+def error_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents of every application: runs of ERROR events with at most 30 minutes between neighbours."""
+    events = lg.decode_logs(tp.decoded_records(_records(spark, folder), LOG_TOPICS), keep_record_time=True)
+    return incidents(events.where(F.col("level") == "ERROR"))
+
+
 def log_time_formats(spark: SparkSession, folder: str, zone: str = LOCAL_ZONE) -> DataFrame:
     """Each event time as RFC 3339 in UTC and as local ISO time with offset in ``zone``."""
     events = decode_logs(spark, folder).where(F.col("ts").isNotNull())
@@ -201,3 +228,14 @@ select topic, "partition", "offset",
   value as payload
 from l where not obj or level is null or level not in ('ERROR', 'WARN', 'INFO', 'DEBUG', 'TRACE')
 """
+
+ERROR_INCIDENTS_SQL = rf"""
+with d as (
+  select distinct topic, "partition", "offset", decode(value) as value, "timestamp" as t
+  from topic_records where topic in ('app_logs', 'peg_logs')
+), e as (select json_extract_string(value, '$.app') as app, json_extract_string(value, '$.HOSTNAME') as host, t
+         from d where {_JSON_OBJECT} and json_extract_string(value, '$.level') = 'ERROR'),
+g as (select *, coalesce(t > lag(t) over w + interval 30 minute, true)::int as fresh from e window w as (partition by app order by t)),
+n as (select *, sum(fresh) over (partition by app order by t) as nth from g)
+select app, min(t) as start, max(t) as "end", count(*) as errors, count(distinct host) as hosts from n group by app, nth
+"""

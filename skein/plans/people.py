@@ -7,12 +7,13 @@ beside them state the same results for DuckDB over the raw line tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skein.operators.relational import count_by, filter_range, join_multiplicity, nest_children, pair_records
 from skein.session import scratch_path
 from skein.sinks.files import append_rows, write_json_lines
+from skein.sinks.tables import append_table, create_bucketed_table
 from skein.sources import csv_lines
 from skein.sources.tables import load_table
 
@@ -66,6 +67,24 @@ def people_skills_nested_json(spark: SparkSession, folder: str) -> DataFrame:
     return write_people_skills_json(spark, folder, scratch_path(spark, "people-json"))
 
 
+def person_versions(rows: DataFrame) -> DataFrame:
+    """Every version of a person: a row whose values equal those of the id's previous row (by file, line) starts none."""
+    by_id = Window.partitionBy("id").orderBy("file", "line_no")
+    values = F.struct("name", "age", "numFriends")
+    changed = rows.withColumn("__before", F.lag(values).over(by_id)).where(F.col("__before").isNull() | ~F.col("__before").eqNullSafe(values))
+    return changed.select(
+        "id", F.row_number().over(by_id).alias("version"), "name", "age", "numFriends",
+        F.lead("line_no").over(by_id).isNull().alias("is_current"), "file", "line_no")
+
+
+def people_dimension_history(spark: SparkSession, folder: str, table: str = "people_dimension") -> DataFrame:
+    """Drop and recreate the dimension table ``table``, bucketed on id, and load all versions of all people."""
+    versions = person_versions(people(spark, folder))
+    create_bucketed_table(spark, table, versions.schema, ["id"], 3, scratch_path(spark, "people-dimension"))
+    append_table(versions, table)
+    return spark.table(table)
+
+
 def senior_scala_people(spark: SparkSession, folder: str) -> DataFrame:
     """Person columns of (person, skill) pairs with age > 26 and skill exactly ``scala``; duplicates stay."""
     p = people(spark, folder).drop("file", "line_no")
@@ -173,3 +192,14 @@ select p.id, p.name, p.age, p.numFriends,
 from ({PARSE_PEOPLE_CSV_SQL}) p left join ({PARSE_SKILLS_CSV_SQL}) s on s.pid = p.id
 group by p.id, p.name, p.age, p.numFriends
 """
+
+PEOPLE_DIMENSION_HISTORY_SQL = f"""
+with p as (select distinct file, line_no, id, name, age, "numFriends" from ({PARSE_PEOPLE_CSV_SQL})),
+b as (select *, row_number() over w as nth, lag(name) over w as n0, lag(age) over w as a0, lag("numFriends") over w as f0
+      from p window w as (partition by id order by file, line_no)),
+v as (select * from b where nth = 1 or name is distinct from n0 or age is distinct from a0 or "numFriends" is distinct from f0)
+select id, cast(row_number() over w as integer) as version, name, age, "numFriends",
+       line_no is not distinct from last_value(line_no) over u and file = last_value(file) over u as is_current, file, line_no
+from v window w as (partition by id order by file, line_no),
+  u as (partition by id order by file, line_no rows between unbounded preceding and unbounded following)
+"""
