@@ -78,9 +78,11 @@ def materialise(df: DataFrame, round_no: int, every: int = 4) -> DataFrame:
 
 
 def semi_naive(base: DataFrame, step: Callable[[DataFrame, DataFrame], DataFrame], key: Sequence[str],
-               max_rounds: int = 1000) -> DataFrame:
+               max_rounds: int = 1000, new: DataFrame | None = None) -> DataFrame:
     """Least fixpoint of ``base`` under ``step``, evaluated semi-naively.
 
+    If ``new`` is given, only steps that use those facts of ``base`` can still derive anything.
+
     ``step(known, delta)`` returns facts derivable with at least one premise from
     ``delta`` (the facts new in the previous round).  Each round keeps only facts
     not yet known (an anti-join on ``key``) and stops when none is new.
@@ -90,7 +92,7 @@ def semi_naive(base: DataFrame, step: Callable[[DataFrame, DataFrame], DataFrame
     spark = base.sparkSession
     known_store, fresh_store = RoundStore(spark, every=1), RoundStore(spark, every=1)
     known = known_store.keep(base.dropDuplicates(list(key)), 0)
-    delta = known
+    delta = known if new is None else new
     for round_no in range(1, max_rounds + 1):
         derived = step(known, delta).dropDuplicates(list(key))
         fresh = fresh_store.keep(derived.join(known, list(key), "left_anti"), round_no)
