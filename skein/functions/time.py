@@ -1,8 +1,8 @@
 """Time rendering that does not depend on the session time zone.
 
-Instants are first turned into wall-clock ``timestamp_ntz`` values of an
-explicit zone, so formatting gives the same text whatever
-``spark.sql.session.timeZone`` says.
+Instants become wall-clock ``timestamp_ntz`` values of an explicit zone, counted
+from the epoch, and those are written by a cast to text.  ``date_format`` is not
+used for them: it reads them in the session's zone, where an hour may be missing.
 """
 
 from __future__ import annotations
@@ -13,17 +13,26 @@ from pyspark.sql import functions as F
 
 def wall_clock(ts: Column, zone: str = "UTC") -> Column:
     """The local date-time (``timestamp_ntz``) of instant ``ts`` in ``zone``."""
-    return F.convert_timezone(F.current_timezone(), F.lit(zone), ts.cast("timestamp_ntz"))
+    since_epoch = F.make_dt_interval(secs=F.unix_micros(ts).cast("decimal(18,0)") / F.lit(1_000_000))
+    utc = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since_epoch
+    return utc if zone == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+
+
+def _date_and_time(ntz: Column) -> tuple[Column, Column]:
+    """``yyyy-MM-dd`` and ``HH:mm:ss[.fraction]`` of a wall-clock value; the fraction has no trailing zeros."""
+    parts = F.split(ntz.cast("string"), " ")
+    return parts[0], parts[1]
 
 
 def time_of_day(ts: Column, zone: str = "UTC") -> Column:
     """``HH:mm:ss`` of instant ``ts`` in ``zone``; the date is dropped."""
-    return F.date_format(wall_clock(ts, zone), "HH:mm:ss")
+    return F.substring(_date_and_time(wall_clock(ts, zone))[1], 1, 8)
 
 
 def to_rfc3339_utc(ts: Column) -> Column:
     """``yyyy-MM-dd'T'HH:mm:ss'Z'`` in UTC, fraction truncated."""
-    return F.concat(F.date_format(wall_clock(ts, "UTC"), "yyyy-MM-dd'T'HH:mm:ss"), F.lit("Z"))
+    date, time = _date_and_time(wall_clock(ts))
+    return F.concat(date, F.lit("T"), F.substring(time, 1, 8), F.lit("Z"))
 
 
 def to_iso_offset(ts: Column, zone: str) -> Column:
@@ -31,16 +40,13 @@ def to_iso_offset(ts: Column, zone: str) -> Column:
 
     The fraction appears only when it is not zero and loses trailing zeros.
     """
-    local = wall_clock(ts, zone)
-    base = F.date_format(local, "yyyy-MM-dd'T'HH:mm:ss")
-    fraction = F.regexp_replace(F.date_format(local, "SSSSSS"), "0+$", "")
-    frac_text = F.when(fraction == "", F.lit("")).otherwise(F.concat(F.lit("."), fraction))
+    date, time = _date_and_time(wall_clock(ts, zone))
     seconds = offset_seconds(ts, zone)
     sign = F.when(seconds < 0, F.lit("-")).otherwise(F.lit("+"))
     mag = F.abs(seconds)
     hh = F.lpad(F.floor(mag / 3600).cast("string"), 2, "0")
     mm = F.lpad(F.floor((mag % 3600) / 60).cast("string"), 2, "0")
-    return F.concat(base, frac_text, sign, hh, F.lit(":"), mm)
+    return F.concat(date, F.lit("T"), time, sign, hh, F.lit(":"), mm)
 
 
 def offset_seconds(ts: Column, zone: str) -> Column:

@@ -88,10 +88,10 @@ def filter_range(df: DataFrame, col: str, lo, hi) -> DataFrame:
     return df.where(F.col(col).between(lo, hi))
 
 
-def last_per_key(df: DataFrame, key: str, order: str, value_cols: Sequence[str]) -> DataFrame:
-    """For every key, the values of the row with the greatest ``order`` (one row per key)."""
-    latest = F.max_by(F.struct(*[F.col(c) for c in value_cols], F.col(order)), F.col(order))
-    return df.groupBy(key).agg(latest.alias("__latest")).select(key, "__latest.*")
+def last_per_key(df: DataFrame, keys: Sequence[str], order: str, value_cols: Sequence[str]) -> DataFrame:
+    """For every key, the values of the row with the greatest ``order`` (one row per key; NULL keys are keys too)."""
+    latest = F.max_by(F.struct(*value_cols), F.col(order))
+    return df.groupBy(*keys).agg(latest.alias("__latest")).select(*keys, "__latest.*")
 
 
 def conform(df: DataFrame, schema) -> DataFrame:

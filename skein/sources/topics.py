@@ -83,8 +83,12 @@ def decoded_records(records: DataFrame, topics: list[str] | None = None) -> Data
 
 
 def on_time_records(records: DataFrame, topics: list[str] | None = None, lateness: str = DEFAULT_LATENESS,
-                    chunk: int = OFFSET_CHUNK) -> DataFrame:
-    """De-duplicated, decoded records without the late ones (see the module notes)."""
+                    chunk: int = OFFSET_CHUNK, before: DataFrame | None = None) -> DataFrame:
+    """De-duplicated, decoded records without the late ones (see the module notes).
+
+    ``before`` holds the greatest timestamp of each topic partition (``greatest_times``)
+    over records that came earlier than all of ``records``.
+    """
     src = records if topics is None else records.where(F.col("topic").isin(*topics))
     part = ["topic", "partition"]
     keyed = src.withColumn("__chunk", F.floor(F.col("offset") / F.lit(chunk)))
@@ -98,6 +102,18 @@ def on_time_records(records: DataFrame, topics: list[str] | None = None, latenes
     with_prior = distinct.withColumn("__before_in_chunk", F.max("timestamp").over(within))
     joined = with_prior.join(before_chunk, [*part, "__chunk"], "left")
     prior = F.greatest(F.col("__before_chunk"), F.col("__before_in_chunk"))
+    if before is not None:
+        # One row per topic partition.
+        joined = joined.join(F.broadcast(before), part, "left")
+        prior = F.greatest(prior, F.col("greatest"))
     late = F.col("timestamp") < prior - F.expr(f"INTERVAL {lateness}")
     kept = joined.where(prior.isNull() | ~late)
-    return decode(kept.drop("__chunk", "__before_chunk", "__before_in_chunk"))
+    return decode(kept)
+
+
+def greatest_times(records: DataFrame, before: DataFrame | None = None) -> DataFrame:
+    """``(topic, partition, greatest)``: the greatest timestamp of each topic partition, ``before`` included."""
+    times = records.select("topic", "partition", F.col("timestamp").alias("greatest"))
+    if before is not None:
+        times = times.unionByName(before)
+    return times.groupBy("topic", "partition").agg(F.max("greatest").alias("greatest"))

@@ -11,33 +11,33 @@ use.  Two families:
   arrive, with the seen ids kept in the checkpoint's state (use the RocksDB state
   store where they outgrow memory);
 - stateful windowed counts in update mode: changed counts are emitted every
-  trigger and window state lives in the checkpoint.  Late records are those
-  behind Spark's event-time watermark (the maximum record time seen, minus one
-  day), the streaming counterpart of the batch jobs' per-partition rule.
+  trigger, and window state lives in the checkpoint.  They read the table that
+  ``on_time_records`` keeps, because lateness is judged within each topic
+  partition while a Spark watermark is one clock for all of them.  A restart, the
+  borders of batches and records delivered again change no final count.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skein.functions.json import to_compact_json
 from skein.functions.text import split_spaces
+from skein.operators.relational import last_per_key
 from skein.operators.tokens import token_counts
 from skein.plans.logs import level_window_counts
 from skein.plans.topics import TRACKED_PRODUCTS, product_window_counts, status_messages
-from skein.plans.words import classify, timed_word_tokens, word_window_counts
+from skein.operators.windows import windowed_count
+from skein.plans.words import ROUTES, classify, timed_word_tokens, word_window_counts
 from skein.session import path_exists
 from skein.sinks import search
 from skein.sources import logs as lg
 from skein.sources import topics as tp
 
-LATENESS = "24 hours"
-
-
 def _start(df: DataFrame, checkpoint: str, name: str | None, trigger: dict, batch_fn=None, mode: str = "append") -> StreamingQuery:
     writer = df.writeStream.option("checkpointLocation", checkpoint).outputMode(mode).trigger(**trigger)
     if name:
@@ -106,85 +106,116 @@ def archive_batches(records: DataFrame, prefix: str, counts_path: str, checkpoin
     return _start(tp.distinct_records(records), checkpoint, "archive_batches", trigger or {"processingTime": "100 seconds"}, batch_fn)
 
 
-def _windowed(records: DataFrame, topics: list[str]) -> DataFrame:
-    """Decoded records of ``topics`` behind a one-day watermark, redeliveries dropped within it."""
-    src = records.where(F.col("topic").isin(*topics)).withWatermark("timestamp", LATENESS)
-    return tp.decode(src.dropDuplicatesWithinWatermark(tp.RECORD_ID))
+def on_time_records(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append the records that are not late to the table ``<out>/records``, decoded.
 
+    A record is late when it is more than a day older than the newest record at a
+    lower offset of its topic partition.  Batches must follow the offsets, as a
+    broker delivers them; within a batch the order is free.  The newest time of each
+    topic partition is kept per batch in ``<out>/greatest``, so a replayed batch
+    starts from the same times.  Redeliveries in later batches may be repeated here.
+    """
+    def batch_fn(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        before = spark.read.parquet(f"{out}/greatest/batch={batch_id - 1}") if batch_id else None
+        batch = batch.persist()
+        tp.on_time_records(batch, before=before).write.mode("overwrite").parquet(f"{out}/records/batch={batch_id}")
+        tp.greatest_times(batch, before).write.mode("overwrite").parquet(f"{out}/greatest/batch={batch_id}")
+        batch.unpersist()
 
-def _emit_updates(updates: DataFrame, checkpoint: str, name: str, sink: Callable[[DataFrame, int], None],
-                  trigger: dict | None) -> StreamingQuery:
-    return _start(updates, checkpoint, name, trigger or {"processingTime": "1 second"}, sink, mode="update")
+    return _start(records, checkpoint, "on_time_records", trigger or {"processingTime": "1 second"}, batch_fn)
 
 
-def windowed_word_count(records: DataFrame, transport: str, target: str, checkpoint: str,
-                        trigger: dict | None = None, topic: str = "word-counts") -> StreamingQuery:
-    """Word counts in 5-second windows; changed counts go to an output topic as JSON with a NULL key.
+def read_on_time(spark: SparkSession, out: str) -> DataFrame:
+    """Stream of the records that ``on_time_records`` keeps in ``out``."""
+    schema = "topic string, partition int, offset long, key string, value string, timestamp timestamp"
+    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(f"{out}/records")
 
-    Records without a value cannot be decoded; they are skipped and counted in the
-    query's observed metric ``undecodable`` (see ``StreamingQuery.lastProgress``).
-    """
-    decoded = _windowed(records, ["words"]).observe("undecodable", F.count(F.when(F.col("value").isNull(), 1)).alias("records"))
-    words = decoded.where(F.col("value").isNotNull())
-    counts = word_window_counts(words)
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        value = to_compact_json(F.col("word"), F.col("count"), F.col("start"), F.col("end"))
-        write_topic(batch.select(F.lit(None).cast("binary").alias("key"), value.alias("value")), transport, topic, target, batch_id)
+def _once(records: DataFrame, topics: list[str], keep_for: str | None) -> DataFrame:
+    """Records of ``topics``, each once.
 
-    return _emit_updates(counts, checkpoint, "windowed_word_count", sink, trigger)
+    Without ``keep_for`` the state holds every record id and window, and counts are
+    exact.  With it, ids and windows that much older than the newest record of all
+    partitions leave the state; partitions must not run further apart than that.
+    """
+    chosen = records.where(F.col("topic").isin(*topics))
+    if keep_for is None:
+        return tp.distinct_records(chosen)
+    return chosen.withWatermark("timestamp", keep_for).dropDuplicatesWithinWatermark(tp.RECORD_ID)
 
 
-def classified_word_counts(records: DataFrame, transport: str, target: str, checkpoint: str,
-                           trigger: dict | None = None) -> StreamingQuery:
-    """Counts of the routed words only, each update written to its own topic (ecount, fcount, scount)."""
-    words = _windowed(records, ["words"]).where(F.col("value").isNotNull())
-    tokens = classify(timed_word_tokens(words))
-    counts = tokens.groupBy(F.window("timestamp", "5 seconds").alias("w"), "topic", "word").agg(F.count(F.lit(1)).alias("count"))
-
+def _emit_updates(counts: DataFrame, out: str, checkpoint: str, name: str, trigger: dict | None,
+                  messages: Callable[[DataFrame], dict[str, DataFrame]] | None = None, transport: str = "files",
+                  target: str | None = None) -> StreamingQuery:
+    """Write every trigger's changed counts to ``<out>/batch=<id>`` and their ``messages`` to output topics."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        for topic in [r["topic"] for r in batch.select("topic").distinct().collect()]:
-            part = batch.where(F.col("topic") == topic)
-            value = to_compact_json(F.col("word"), F.col("count"), F.col("w.start").alias("start"), F.col("w.end").alias("end"))
-            write_topic(part.select(F.lit(None).cast("binary").alias("key"), value.alias("value")), transport, topic, target, batch_id)
+        batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        for topic, rows in (messages(batch) if messages else {}).items():
+            write_topic(rows, transport, topic, target or f"{out}-topics", batch_id)
         batch.unpersist()
 
-    return _emit_updates(counts, checkpoint, "classified_word_counts", sink, trigger)
+    return _start(counts, checkpoint, name, trigger or {"processingTime": "1 second"}, sink, mode="update")
 
 
-def windowed_product_count(records: DataFrame, transport: str, target: str, checkpoint: str,
-                           trigger: dict | None = None, topic: str = "product-status") -> StreamingQuery:
-    """Counts of the tracked products in 5-second windows; updates keyed by the 4-byte id."""
-    counts = product_window_counts(_windowed(records, ["products"]), TRACKED_PRODUCTS)
+def final_counts(spark: SparkSession, out: str, keys: list[str], values: list[str]) -> DataFrame:
+    """The last count emitted for each key; earlier ones are superseded."""
+    return last_per_key(spark.read.parquet(out), keys, "batch", values)
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        write_topic(status_messages(batch).select("key", "value"), transport, topic, target, batch_id)
 
-    return _emit_updates(counts, checkpoint, "windowed_product_count", sink, trigger)
+def word_messages(counts: DataFrame) -> DataFrame:
+    """Word counts as messages: a NULL key and a JSON value."""
+    return counts.select(F.lit(None).cast("binary").alias("key"), to_compact_json(*(F.col(c) for c in (
+        "word", "count", "start", "end"))).alias("value"))
 
 
-def log_level_window_counts(records: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Log events per (app, level) and minute; each trigger's changed counts go to ``<out>/batch=<id>``."""
-    events = lg.decode_logs(_windowed(records, ["app_logs", "peg_logs"]), keep_record_time=True)
-    counts = level_window_counts(events)
+def windowed_word_count(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
+                        keep_for: str | None = None, transport: str = "files", target: str | None = None) -> StreamingQuery:
+    """Word counts in 5-second windows of record time, also sent to the topic ``word-counts``.
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/batch={batch_id}")
+    Records without a value cannot be decoded; they are skipped and counted in the
+    query's observed metric ``undecodable`` (see ``StreamingQuery.lastProgress``).
+    """
+    once = _once(records, ["words"], keep_for).observe("undecodable", F.count(F.when(F.col("value").isNull(), 1)).alias("records"))
+    return _emit_updates(word_window_counts(once.where(F.col("value").isNotNull())), out, checkpoint, "windowed_word_count",
+                         trigger, lambda batch: {"word-counts": word_messages(batch)}, transport, target)
 
-    return _emit_updates(counts, checkpoint, "log_level_window_counts", sink, trigger)
 
+def classified_word_counts(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
+                           keep_for: str | None = None, transport: str = "files", target: str | None = None) -> StreamingQuery:
+    """Counts of the routed words only, each also sent to its own topic (ecount, fcount, scount)."""
+    words = _once(records, ["words"], keep_for).where(F.col("value").isNotNull())
+    counts = windowed_count(classify(timed_word_tokens(words)), ["topic", "word"], "timestamp", "5 seconds")
+    return _emit_updates(counts, out, checkpoint, "classified_word_counts", trigger, lambda batch: {
+        topic: word_messages(batch.where(F.col("topic") == topic)) for _, topic in ROUTES}, transport, target)
 
-def wallclock_word_count(records: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Word counts in 5-second windows of processing time (every record is on time)."""
-    words = tp.decode(records.where(F.col("topic") == "words")).where(F.col("value").isNotNull())
-    stamped = words.withColumn("processed_at", F.current_timestamp())
-    counts = word_window_counts(stamped, time_col="processed_at")
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/batch={batch_id}")
+def windowed_product_count(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
+                           keep_for: str | None = None, transport: str = "files", target: str | None = None) -> StreamingQuery:
+    """Counts of the tracked products in 5-second windows, also sent to the topic ``product-status`` under the 4-byte id."""
+    counts = product_window_counts(_once(records, ["products"], keep_for), TRACKED_PRODUCTS)
+    return _emit_updates(counts, out, checkpoint, "windowed_product_count", trigger, lambda batch: {
+        "product-status": status_messages(batch).select("key", "value")}, transport, target)
+
+
+def log_level_window_counts(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
+                            keep_for: str | None = None) -> StreamingQuery:
+    """Log events per application and level in one-minute windows of record time."""
+    events = lg.decode_logs(_once(records, ["app_logs", "peg_logs"], keep_for), keep_record_time=True)
+    return _emit_updates(level_window_counts(events), out, checkpoint, "log_level_window_counts", trigger)
 
-    return _emit_updates(counts, checkpoint, "wallclock_word_count", sink, trigger)
+
+def wallclock_word_count(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
+                         transport: str = "files", target: str | None = None) -> StreamingQuery:
+    """Word counts in 5-second windows of processing time, also sent to the topic ``raw-word-counts``.
+
+    Takes records as they come from the topics: none is late, and redeliveries count once.
+    """
+    words = tp.decode(_once(records, ["words"], None)).where(F.col("value").isNotNull())
+    counts = word_window_counts(words.withColumn("processed_at", F.current_timestamp()), time_col="processed_at")
+    return _emit_updates(counts, out, checkpoint, "wallclock_word_count", trigger,
+                         lambda batch: {"raw-word-counts": word_messages(batch)}, transport, target)
 
 
 def peg_log_upsert(records: DataFrame, snapshot_root: str, checkpoint: str,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skein.functions import text as tx
 from skein.functions.rdf import TRIPLE_COLUMNS
-from skein.functions.time import ordinal, to_iso_offset, to_rfc3339_utc
+from skein.functions.time import ordinal, time_of_day, to_iso_offset, to_rfc3339_utc
 from skein.sources import csv_lines, facts, medals, ntriples
 
 
@@ -144,3 +144,21 @@ def test_escapes_of_impossible_characters_are_rejected(spark):
     lines = spark.createDataFrame([(f'<a:s> <a:p> "{c}" .',) for c in cases], "line string")
     got = [r.t.o if r.t else None for r in lines.select(parse_triple_line(F.col("line")).alias("t")).collect()]
     assert got == list(cases.values())
+
+
+def test_time_text_ignores_the_session_zone(spark):
+    # New York has no 02:30 on 2026-03-08 and has 01:30 twice on 2026-11-01.
+    instants = ["2026-03-08T02:30:00.120Z", "2026-11-01T01:30:00Z", "2026-11-01T06:30:00Z", "1969-12-31T23:59:59.5Z"]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        ts = F.col("s").cast("timestamp")
+        rows = spark.createDataFrame([(s,) for s in instants], "s string").select(
+            to_rfc3339_utc(ts), time_of_day(ts), to_iso_offset(ts, "America/New_York")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [tuple(r) for r in rows] == [
+        ("2026-03-08T02:30:00Z", "02:30:00", "2026-03-07T21:30:00.12-05:00"),
+        ("2026-11-01T01:30:00Z", "01:30:00", "2026-10-31T21:30:00-04:00"),
+        ("2026-11-01T06:30:00Z", "06:30:00", "2026-11-01T01:30:00-05:00"),
+        ("1969-12-31T23:59:59Z", "23:59:59", "1969-12-31T18:59:59.5-05:00")]

@@ -84,18 +84,46 @@ def test_decode_to_table_once_per_record(spark, small_dir, tmp_out):
     assert got.exceptAll(want).count() == 0
 
 
-def test_windowed_updates_end_at_batch_counts(spark, small_dir, tmp_out):
-    recs = load_table(spark, small_dir, "topic_records").select(*[f.name for f in ENVELOPE_SCHEMA.fields])
-    src = os.path.join(tmp_out, "src")
-    _stage(spark, recs, src, 1)
-    target = os.path.join(tmp_out, "topics")
-    jobs.windowed_word_count(_stream(spark, src, ["words"]), "files", target, os.path.join(tmp_out, "cp"), NOW).awaitTermination()
-    updates = spark.read.json(os.path.join(target, "word-counts")).select(F.from_json("value", "word string, count bigint, start string").alias("v"), "batch")
-    final = updates.groupBy("v.word", "v.start").agg(F.max_by("v.count", "batch").alias("count"))
-    decoded = topic_plans.decode_topic_records(spark, small_dir).where((F.col("topic") == "words") & F.col("value").isNotNull())
-    batch = words.word_window_counts(decoded)
-    assert final.count() == batch.count()
-    assert final.agg(F.sum("count")).first()[0] == batch.agg(F.sum("count")).first()[0]
+WINDOWED = [
+    (jobs.windowed_word_count, words.windowed_word_count, ["word", "start"]),
+    (jobs.classified_word_counts, words.classified_word_counts, ["word", "start"]),
+    (jobs.windowed_product_count, topic_plans.windowed_product_count, ["id", "start"]),
+    (jobs.log_level_window_counts, logs.log_level_window_counts, ["app", "level", "start"]),
+]
+
+
+def test_windowed_counts_survive_a_restart(spark, small_dir, tmp_out):
+    """Stopped with a third of the records unread, then restarted with those and with repeated ones."""
+    recs = load_table(spark, small_dir, "topic_records").select(*ENVELOPE_SCHEMA.fieldNames())
+    topics = ["words", "products", "app_logs", "peg_logs"]
+    src, later = os.path.join(tmp_out, "src"), os.path.join(tmp_out, "later")
+    _stage(spark, recs, src, 3)
+    _stage(spark, recs.where("offset % 5 = 0"), later, 1, 1_800_000_000)
+    os.makedirs(os.path.join(tmp_out, "unread"))
+    unread = os.path.join(tmp_out, "unread", "records-2.parquet")
+    os.replace(os.path.join(src, "records-2.parquet"), unread)
+    kept, cp = os.path.join(tmp_out, "kept"), os.path.join(tmp_out, "cp")
+
+    def run():
+        jobs.on_time_records(_stream(spark, src, topics), kept, f"{cp}/kept", NOW).awaitTermination()
+        for job, _, _ in WINDOWED:
+            job(jobs.read_on_time(spark, kept), f"{tmp_out}/{job.__name__}", f"{cp}/{job.__name__}", NOW).awaitTermination()
+        jobs.wallclock_word_count(_stream(spark, src, topics), f"{tmp_out}/wall", f"{cp}/wall", NOW).awaitTermination()
+
+    run()
+    os.replace(unread, os.path.join(src, "records-2.parquet"))
+    os.replace(os.path.join(later, "records-0.parquet"), os.path.join(src, "records-3.parquet"))
+    run()
+    for job, batch, keys in WINDOWED:
+        want = batch(spark, small_dir)
+        got = jobs.final_counts(spark, f"{tmp_out}/{job.__name__}", keys, [c for c in want.columns if c not in keys]).select(want.columns)
+        assert want.count() and got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0, job.__name__
+    wall = jobs.final_counts(spark, f"{tmp_out}/wall", ["word", "start"], ["count", "end"])
+    assert wall.where("end != start + interval 5 seconds or unix_seconds(start) % 5 != 0").count() == 0
+    totals, want = wall.groupBy("word").agg(F.sum("count").alias("count")), words.word_totals(spark, small_dir)
+    assert totals.exceptAll(want).count() == 0 and want.exceptAll(totals).count() == 0
+    sent = spark.read.json(f"{tmp_out}/classified_word_counts-topics/ecount").select(F.get_json_object("value", "$.word").alias("w"))
+    assert {r.w for r in sent.collect()} == {"english"}
 
 
 def test_peg_upsert_snapshot_matches_batch(spark, small_dir, tmp_out):
@@ -147,3 +175,10 @@ def test_table_of_part_files_in_any_offset_order(spark, small_dir, tmp_out):
     assert words_of(tmp_out).exceptAll(words_of(small_dir)).count() == 0
     sizes = streams.archive_topic_batches(spark, tmp_out).agg(F.sum("records")).first()[0]
     assert sizes == recs.select("topic", "partition", "offset").distinct().count()
+
+
+def test_windowed_streams_over_part_files(spark, small_dir, tmp_out):
+    load_table(spark, small_dir, "topic_records").repartition(3, F.xxhash64("offset")).write.parquet(
+        os.path.join(tmp_out, "topic_records.parquet"))
+    got, want = streams.windowed_word_count(spark, tmp_out), words.windowed_word_count(spark, small_dir)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
