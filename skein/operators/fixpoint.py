@@ -13,6 +13,7 @@ only ever receives one number per round.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import count
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -70,22 +71,16 @@ class RoundStore:
         return kept
 
 
-def materialise(df: DataFrame, round_no: int, every: int = 4) -> DataFrame:
-    """Persist ``df``; on every ``every``-th round write it as a round table instead (nothing is released)."""
-    if round_no % every == 0:
-        return write_round_table(df)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def semi_naive(base: DataFrame, step: Callable[[DataFrame, DataFrame], DataFrame], key: Sequence[str],
-               max_rounds: int = 1000, new: DataFrame | None = None) -> DataFrame:
+               new: DataFrame | None = None) -> DataFrame:
     """Least fixpoint of ``base`` under ``step``, evaluated semi-naively.
 
     If ``new`` is given, only steps that use those facts of ``base`` can still derive anything.
 
     ``step(known, delta)`` returns facts derivable with at least one premise from
     ``delta`` (the facts new in the previous round).  Each round keeps only facts
-    not yet known (an anti-join on ``key``) and stops when none is new.
+    not yet known (an anti-join on ``key``) and stops when none is new.  ``step``
+    must not make new terms without end.
     """
     # A round refers to the known facts several times, so every round writes a round table:
     # without that the plan would grow by a constant factor per round.
@@ -93,14 +88,13 @@ def semi_naive(base: DataFrame, step: Callable[[DataFrame, DataFrame], DataFrame
     known_store, fresh_store = RoundStore(spark, every=1), RoundStore(spark, every=1)
     known = known_store.keep(base.dropDuplicates(list(key)), 0)
     delta = known if new is None else new
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         derived = step(known, delta).dropDuplicates(list(key))
         fresh = fresh_store.keep(derived.join(known, list(key), "left_anti"), round_no)
         if fresh.isEmpty():
             return known
         known = known_store.keep(known.unionByName(fresh), round_no)
         delta = fresh
-    raise FixpointNotReached(f"no fixpoint after {max_rounds} rounds")
 
 
 # Largest table, in exactly counted rows, that a loop broadcasts to its joins every round.

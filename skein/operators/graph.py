@@ -127,22 +127,29 @@ def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15, tol: fl
     raise FixpointNotReached(f"PageRank did not converge in {max_rounds} steps")
 
 
-def transitive_closure(edges: DataFrame, group: list[str] | None = None, max_rounds: int = 1000) -> DataFrame:
+def transitive_closure(edges: DataFrame, group: list[str] | None = None) -> DataFrame:
     """All ``(src, dst)`` with ``dst`` reachable from ``src`` in one or more steps, per ``group``.
 
-    Semi-naive: each round extends only the paths found in the previous round by
-    one base edge.  Cycles give pairs of a vertex with itself; no other
-    reflexive pairs appear.
+    Round n knows all pairs up to 2^n steps apart.  Pairs exactly that far apart,
+    each followed by a known pair, give those up to twice as far, so a chain of a
+    thousand links takes ten rounds.  Cycles give pairs of a vertex with itself; no
+    other reflexive pairs appear.
     """
     keys = list(group or [])
-    base = edges.select(*keys, "src", "dst").dropDuplicates()
+    pair = [*keys, "src", "dst"]
+    known_store, far_store, fresh_store = (RoundStore(edges.sparkSession, every=1) for _ in range(3))
+    far = known = known_store.keep(edges.select(*pair).distinct(), 0)
 
-    def step(_known: DataFrame, delta: DataFrame) -> DataFrame:
-        nxt = base.select(*keys, F.col("src").alias("__mid"), F.col("dst").alias("__to"))
-        joined = delta.join(nxt, [*[delta[k] == nxt[k] for k in keys], delta["dst"] == nxt["__mid"]])
-        return joined.select(*[delta[k] for k in keys], delta["src"], F.col("__to").alias("dst"))
+    def followed_by(pairs: DataFrame) -> DataFrame:
+        onward = pairs.select(*keys, F.col("src").alias("dst"), F.col("dst").alias("__to"))
+        return far.join(onward, [*keys, "dst"]).select(*keys, "src", F.col("__to").alias("dst")).distinct()
 
-    return semi_naive(base, step, [*keys, "src", "dst"], max_rounds)
+    while True:
+        fresh = fresh_store.keep(followed_by(known).join(known, pair, "left_anti"), 1)
+        if fresh.isEmpty():
+            return known
+        far = far_store.keep(followed_by(far).join(fresh, pair, "left_semi"), 1)
+        known = known_store.keep(known.unionByName(fresh), 1)
 
 
 def link_distances(links: DataFrame, group: list[str]) -> DataFrame:

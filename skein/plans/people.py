@@ -43,6 +43,11 @@ def csv_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return csv_lines.csv_rejects(load_table(spark, folder, "person_lines"), load_table(spark, folder, "skill_lines"))
 
 
+def quarantined_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The malformed people and skills lines as a new quarantine folder holds them."""
+    return quarantine_csv_rejects(spark, folder, scratch_path(spark, "csv-rejects"))
+
+
 def quarantine_csv_rejects(spark: SparkSession, folder: str, rejects_path: str) -> DataFrame:
     """Append this run's rejects to ``rejects_path`` (never overwriting) and return what the folder holds."""
     append_rows(csv_rejects(spark, folder), rejects_path)
@@ -63,7 +68,8 @@ def write_people_skills_json(spark: SparkSession, folder: str, out_path: str) ->
 
 
 def people_skills_nested_json(spark: SparkSession, folder: str) -> DataFrame:
-    """Nested people written to a fresh folder under the checkpoint root, read back."""
+    """Nested people written to a fresh folder under the checkpoint root, read back; malformed lines go to a quarantine."""
+    append_rows(csv_rejects(spark, folder), scratch_path(spark, "csv-rejects"))
     return write_people_skills_json(spark, folder, scratch_path(spark, "people-json"))
 
 

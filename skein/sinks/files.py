@@ -1,4 +1,4 @@
-"""File sinks: JSON lines, plain text and append-only reject folders."""
+"""File sinks: JSON lines and append-only reject folders."""
 
 from __future__ import annotations
 
@@ -25,8 +25,3 @@ def write_json_lines(df: DataFrame, path: str, order_by: Sequence[str] | None =
 def append_rows(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Append ``df`` to the folder ``path``; existing files are never overwritten."""
     df.write.mode("append").format(fmt).save(path)
-
-
-def write_text_lines(df: DataFrame, column: str, path: str, mode: str = "overwrite") -> None:
-    """Write one text line per row from the string column ``column``."""
-    df.select(column).write.mode(mode).text(path)

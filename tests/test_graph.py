@@ -226,3 +226,13 @@ def test_triple_graph_pagerank_counts_parallel_edges(spark, small_dir):
     assert len(top) == 50
     for r in top:
         assert r.rank == pytest.approx(want[(r.kind, r.term)], rel=1e-3)
+
+
+def test_closure_of_a_long_chain_and_a_cycle(spark):
+    n = 1100
+    edges = spark.range(n).select(F.lit("chain").alias("p"), F.col("id").alias("src"), (F.col("id") + 1).alias("dst")).unionByName(
+        spark.range(5).select(F.lit("ring").alias("p"), F.col("id").alias("src"), ((F.col("id") + 1) % 5).alias("dst")))
+    closed = g.transitive_closure(edges, group=["p"])
+    rows = {r.p: (r.n, r.d) for r in closed.groupBy("p").agg(F.count("*").alias("n"), F.countDistinct("src", "dst").alias("d")).collect()}
+    assert rows == {"chain": (n * (n + 1) // 2, n * (n + 1) // 2), "ring": (25, 25)}
+    assert closed.where("p = 'chain' and src >= dst").isEmpty()

@@ -117,3 +117,20 @@ def test_rejects_are_appended_never_overwritten(spark, small_dir, tmp_out):
     first = people.quarantine_csv_rejects(spark, small_dir, path).count()
     second = people.quarantine_csv_rejects(spark, small_dir, path).count()
     assert first > 0 and second == 2 * first
+
+
+def test_manchester_literals_enumerations_and_comments():
+    text = """Prefix: x: <http://x.example/#>
+Ontology: <http://x.example/o>
+# a comment, with a comma: and a colon
+Class: x:A   # the first class
+    SubClassOf: x:p value -2.50, x:q value true, x:r some {x:a, x:b},
+        x:s value 1.5e3f
+"""
+    rows = [(kind, axiom) for _, kind, axiom in ontology.parse_manchester(text)]
+    x = "<http://x.example/#"
+    assert rows == [("Declaration", f"Declaration(Class({x}A>))")] + [("SubClassOf", f"SubClassOf({x}A> {rest})") for rest in (
+        f"{x}p> value -2.50", f"{x}q> value true", f"{x}r> some {{ {x}a> , {x}b> }}", f"{x}s> value 1.5e3f")]
+    for broken in (text.replace("{x:a, x:b}", "{x:a, x:b"), text.replace("true", "maybe")):
+        with pytest.raises(ontology.ParseError):
+            ontology.parse_manchester(broken)

@@ -7,9 +7,8 @@ import os
 from pyspark.sql import functions as F
 
 from skein.plans import logs, topics as topic_plans, words
-from skein.sinks.tables import create_bucketed_table, read_avro
+from skein.sinks.tables import read_avro
 from skein.plans import streams
-from skein.sources import medals as md
 from skein.sources.tables import load_table
 from skein.sources.topics import ENVELOPE_SCHEMA, read_topics
 from skein.streaming import ingest, jobs
@@ -155,13 +154,23 @@ def test_directory_ingest(spark, tmp_out):
             fh.write(text)
         os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
     table = "medals_stream_test"
-    create_bucketed_table(spark, table, md.MEDAL_SCHEMA, ["Edition"], 3, location=os.path.join(tmp_out, "tbl"))
+    ingest.create_medal_table(spark, table, os.path.join(tmp_out, "tbl"))
     avro, dead = os.path.join(tmp_out, "avro"), os.path.join(tmp_out, "dead")
-    ingest.ingest_directory(ingest.watch_directory(spark, src, max_files=10), table, avro, dead, os.path.join(tmp_out, "st"),
-                            os.path.join(tmp_out, "cp"), NOW).awaitTermination()
-    assert spark.table(table).count() == 13
-    assert read_avro(spark, avro).count() == 13
-    assert sorted(r.line_no for r in spark.read.parquet(dead).collect()) == [4, 11]
+
+    def run():
+        ingest.ingest_directory(ingest.watch_directory(spark, src, max_files=1), table, avro, dead, os.path.join(tmp_out, "st"),
+                                os.path.join(tmp_out, "cp"), NOW).awaitTermination()
+        spark.catalog.refreshTable(table)
+        assert spark.table(table).count() == 13
+        assert read_avro(spark, avro).count() == 13
+        assert sorted(r.line_no for r in spark.read.parquet(dead).collect()) == [4, 11]
+
+    run()
+    # Without the mark that the last batch was finished, a restart runs that batch again.
+    for name in ("1", ".1.crc"):
+        os.remove(os.path.join(tmp_out, "cp", "commits", name))
+    run()
+    assert os.path.exists(os.path.join(tmp_out, "cp", "commits", "1"))
     spark.sql(f"DROP TABLE {table}")
 
 
