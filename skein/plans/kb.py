@@ -121,7 +121,8 @@ def kb_pagerank_top50(spark: SparkSession, folder: str, k: int = 50) -> DataFram
 def write_partitioned(graph: DataFrame, path: str) -> None:
     """Store triples in one folder per (s_kind, p, o_kind, o_datatype, has_lang) combination."""
     flagged = graph.withColumn("has_lang", F.col("o_lang") != "")
-    flagged.repartition(*PARTITION_COLUMNS).write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(path)
+    # Adaptive execution splits what a frequent predicate would put into one task.
+    flagged.hint("rebalance", *(F.col(c) for c in PARTITION_COLUMNS)).write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(path)
 
 
 def read_partitioned(spark: SparkSession, path: str) -> DataFrame:

@@ -79,7 +79,8 @@ def decode(records: DataFrame) -> DataFrame:
 def decoded_records(records: DataFrame, topics: list[str] | None = None) -> DataFrame:
     """De-duplicated, decoded records, optionally of some topics only (filter pushed to the scan)."""
     src = records if topics is None else records.where(F.col("topic").isin(*topics))
-    return decode(distinct_records(src))
+    # Copies are identical rows, so distinct() finds them by hash aggregation, without sorting the values.
+    return decode(src).distinct()
 
 
 def on_time_records(records: DataFrame, topics: list[str] | None = None, lateness: str = DEFAULT_LATENESS,
