@@ -38,6 +38,7 @@ from skein.sinks import search
 from skein.sources import logs as lg
 from skein.sources import topics as tp
 
+
 def _start(df: DataFrame, checkpoint: str, name: str | None, trigger: dict, batch_fn=None, mode: str = "append") -> StreamingQuery:
     writer = df.writeStream.option("checkpointLocation", checkpoint).outputMode(mode).trigger(**trigger)
     if name:
