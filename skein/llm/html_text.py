@@ -1,10 +1,11 @@
 """Main text of web pages by consensus of the pages of a host.
 
-Pages of one host share a template.  Every page scores its containers (elements
-that hold blocks of text) by their share of the page's text outside menus, adverts
-and the like.  The scores are summed over the host for each generalised path of
-tags and classes, and the deepest path that holds most of the text on the host's
-pages wins.  Text is then extracted again from the elements on that path.
+Pages of one host share a template.  Every page votes for the containers (elements
+that hold blocks of text) with most of its text outside menus, adverts and the like.
+Text left around a container is template text if it stands around different texts on
+other pages, and if the same holds for most pages of the host with that container.
+The deepest container with nothing but template text around it holds the article,
+and all of its text is taken.
 """
 
 from __future__ import annotations
@@ -14,14 +15,12 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skein.llm.tables import sized, written
 
-#: A container's mean share of the text, over the pages of a host, from which it can win.
-MOST = 0.7
-
 #: Elements that never hold main text.
 OUTSIDE = set("""aside audio button canvas dialog footer form head header iframe menu nav noscript object select svg
 template video""".split())
@@ -43,6 +42,8 @@ TEXT_BLOCKS = set("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 hr li p
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""", re.S)
 _NAMED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORD = re.compile(r"[a-z]+")
+#: Digests of texts are sums of block digests in as many bits as fit a signed long.
+_DIGEST_MASK = 2**63 - 1
 
 
 def _step(tag: str, attributes: str) -> tuple[str, bool]:
@@ -109,46 +110,54 @@ def blocks(page: str) -> list[tuple[str, str]]:
     return found
 
 
-def container_shares(found: list[tuple[str, str]]) -> dict[str, float]:
-    """Share of the text that each container path of a page holds, with all that lies inside it."""
-    total = sum(len(t) for _, t in found)
-    shares: dict[str, float] = {}
-    for path, text in found:
-        while path:
-            shares[path] = shares.get(path, 0.0) + len(text) / total
-            path = path.rpartition("/")[0]
-    return shares
+def _within(found: list[tuple[str, str]], path: str | None) -> list[str]:
+    return [t for p, t in found if not path or p == path or p.startswith(path + "/")]
 
 
-def _within(found: list[tuple[str, str]], path: str | None) -> list[str]:
-    return [t for p, t in found if path and (p == path or p.startswith(path + "/"))]
+def surroundings(found: list[tuple[str, str]]) -> list[tuple[str, int, int]]:
+    """``(path, inside, around)`` of the containers with most of a page's text that leave some of it outside.
+
+    ``inside`` and ``around`` are digests of the text in the container and of the rest.  Of
+    containers with the same text the deepest counts.
+    """
+    held: dict[str, tuple[int, int]] = {"": (0, 0)}
+    for path, text in found:
+        code = xxhash.xxh3_64_intdigest(f"{path}\n{text}")
+        while True:
+            length, inside = held.get(path, (0, 0))
+            held[path] = length + len(text), inside + code & _DIGEST_MASK
+            if not path:
+                break
+            path = path.rpartition("/")[0]
+    length, whole = held[""]
+    deepest = {n: (path, inside) for path, (n, inside) in sorted(held.items(), key=lambda h: h[0].count("/")) if 2 * n > length}
+    return [(path, inside, whole - inside & _DIGEST_MASK) for n, (path, inside) in deepest.items() if n < length]
 
 
-def main_text(page: str | None, host_path: str | None) -> str:
-    """Blocks on the host's path, joined by empty lines; a page without that path uses its own best container."""
-    found = blocks(page or "")
-    chosen = _within(found, host_path)
-    if not chosen and found:
-        own = [p for p, share in container_shares(found).items() if share >= MOST]
-        chosen = _within(found, max(own, key=lambda p: (p.count("/"), p))) if own else [t for _, t in found]
-    return "\n\n".join(chosen)
+def main_text(page: str | None, root: str | None) -> str:
+    """Blocks inside the container ``root``, or all blocks of the page without one, joined by empty lines."""
+    return "\n\n".join(_within(blocks(page or ""), root))
 
 
-def host_paths(pages: DataFrame) -> DataFrame:
-    """``(host, path)``: the winning container path of every host of ``pages`` (host, html)."""
+def article_roots(pages: DataFrame) -> DataFrame:
+    """``(page, root)``: the container that holds the whole article, for pages (page, host, html) with template text around it."""
     def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(host, path, share) for host, page in zip(*(batch.column(c).to_pylist() for c in ("host", "html")), strict=True)
-                    for path, share in container_shares(blocks(page or "")).items()]
+            rows = [(page, host, *vote) for page, host, text in zip(*(batch.column(c).to_pylist() for c in ("page", "host", "html")), strict=True)
+                    for vote in surroundings(blocks(text or ""))]
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(
-                (pa.string(), pa.string(), pa.float64()))], ["host", "path", "share"])
+                (pa.binary(), pa.string(), pa.string(), pa.int64(), pa.int64()))], ["page", "host", "path", "inside", "around"])
 
-    summed = pages.select("host", "html").mapInArrow(votes, "host string, path string, share double").groupBy(
-        "host", "path").agg(F.sum("share").alias("votes"))
-    most = F.max("votes").over(Window.partitionBy("host"))
-    depth = F.size(F.split("path", "/"))
-    return summed.withColumn("most", most).where(F.col("votes") >= MOST * F.col("most")).groupBy("host").agg(
-        F.max_by("path", F.struct(depth, "votes", "path")).alias("path"))
+    cast = written(pages.select("page", "host", "html").mapInArrow(
+        votes, "page binary, host string, path string, inside long, around long"), "container-votes")
+    texts = cast.groupBy("host", "path", "around").agg(
+        F.count("*").alias("n"), (F.min("inside") < F.max("inside")).alias("repeats"))
+    agreed = texts.groupBy("host", "path").agg(
+        F.sum("n").alias("n"), F.sum(F.when(F.col("repeats"), F.col("n"))).alias("repeated")).where("2 * repeated > n")
+    template = sized(written(texts.where("repeats").join(agreed.select("host", "path"), ["host", "path"]).select(
+        "host", "path", "around"), "template-texts"))
+    return cast.join(template, ["host", "path", "around"]).groupBy("page").agg(
+        F.max_by("path", F.struct(F.size(F.split("path", "/")), "path")).alias("root"))
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
@@ -161,15 +170,16 @@ def page_texts(pages: DataFrame) -> DataFrame:
     """
     hosted = pages.select("page_id", "url", "html", F.coalesce(F.lower(F.regexp_extract(
         "url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit("")).alias("host"))
-    paths = sized(written(host_paths(hosted), "host-paths"))
+    hosted = hosted.withColumn("page", F.unhex(F.md5(F.concat_ws("\n", "host", "html"))))
+    roots = sized(written(article_roots(hosted), "article-roots"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(page, path) for page, path in zip(
-                batch.column("html").to_pylist(), batch.column("path").to_pylist(), strict=True)]
+            texts = [main_text(page, root) for page, root in zip(
+                batch.column("html").to_pylist(), batch.column("root").to_pylist(), strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     kind = pages.schema["page_id"].dataType.simpleString()
-    return hosted.join(paths, "host", "left").select("page_id", "url", "html", "path").mapInArrow(
+    return hosted.join(roots, "page", "left").select("page_id", "url", "html", "root").mapInArrow(
         extract, f"page_id {kind}, url string, text string")

@@ -112,6 +112,20 @@ def test_page_texts(spark):
     assert (got[10], got[11], got[12], got[14]) == ("", "", "plain", "deep") and "other layout" in got[13]
 
 
+def test_page_texts_keep_lead_and_text_elsewhere(spark):
+    page = ('<body><div class="top">My site</div><div class="page"><article><h1>Title {0}</h1><p>Lead {0}</p><div class="body"><p>{1}</p></div>'
+            '</article></div><div class="end">Made by me</div>')
+    rows = [(i, f"https://h.example/{i}", page.format(i, f"long text {i} " * 20)) for i in range(6)]
+    rows += [(6, "https://h.example/6", '<div class="page"><article><p>short</p></article></div><section>' + "elsewhere " * 30 + "</section>"),
+             (7, "https://one.example/", page.format(7, "alone " * 20))]
+    rows += [(8 + i, f"https://copies.example/{i}", page.format("same", "copied " * 20)) for i in range(3)]
+    got = {r.page_id: r.text for r in html_text.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for i in range(6):
+        assert got[i] == f"Title {i}\n\nLead {i}\n\n" + (f"long text {i} " * 20).strip()
+    assert got[6] == "short\n\n" + ("elsewhere " * 30).strip()
+    assert "Title 7\n\nLead 7\n\nalone" in got[7] and all("Title same\n\nLead same\n\ncopied" in got[i] for i in (8, 9, 10))
+
+
 def arc(version, pages):
     """An ARC file with pages made for the test."""
     head = f"{version} 0 Test\nURL IP-address Archive-date ...\n".encode()
