@@ -13,6 +13,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 import xxhash
@@ -21,16 +22,20 @@ from pyspark.sql import functions as F
 
 from skein.llm.tables import sized, written
 
-#: Elements that never hold main text.
-OUTSIDE = set("""aside audio button canvas dialog footer form head header iframe menu nav noscript object select svg
+#: Elements outside the main text, unless the page's articles are in them.
+OUTSIDE = set("""aside audio button canvas dialog footer head header iframe menu nav noscript object select svg
 template video""".split())
 #: Elements whose content is not markup.
 RAW = set("script style textarea title".split())
-#: Words in a class, id or role that mark text outside the article.
+#: Words in a class, id or role that mark text outside the article, unless most of the page's text is there.
 OUTSIDE_WORDS = set("""ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent
 contentinfo cookie cookies discussion disqus footer header masthead menu modal nav navbar navigation newsletter notice
 notices notification pagination popup promo promotion related replies search share sharing sidebar social sponsor sponsored
 subscribe toolbar widget""".split())
+#: Those of the words that name text which can be longer than the article.
+OWN_TEXT = set("comment comments consent contentinfo cookie cookies discussion disqus footer modal newsletter popup replies".split())
+#: First and last words of names that tell what a page or post has, not what the element is.
+HAS, STATE = set("category has no tag with without".split()), set("closed disabled enabled open".split())
 #: Elements without content.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that stand inside a line of text.
@@ -46,31 +51,74 @@ _WORD = re.compile(r"[a-z]+")
 _DIGEST_MASK = 2**63 - 1
 
 
-def _step(tag: str, attributes: str) -> tuple[str, bool]:
-    """An element's generalised name (tag and classes without digits), and whether it lies outside the main text."""
+def _step(tag: str, attributes: str) -> tuple[str, bool, bool]:
+    """An element's generalised name (tag and classes without digits), whether it is marked as outside the main text, and
+    whether that holds however much text it has."""
     words, classes = set(), ""
     if attributes:
         for name, *values in _NAMED.findall(attributes):
             value = "".join(values)
-            words.update(_WORD.findall(re.sub(r"(?<=[a-z])(?=[A-Z])", " ", value).lower()))
+            for part in value.split():
+                own = _WORD.findall(re.sub(r"(?<=[a-z])(?=[A-Z])", " ", part).lower())
+                if own and own[0] not in HAS and own[-1] not in STATE and (tag != "article" or len(own) == 1):
+                    words.update(own)
             if name.lower() == "class":
                 classes = "".join(f".{re.sub(r'[0-9]+', '', c)}" for c in sorted(value.lower().split()))
-    marked = tag not in ("html", "body", "main") and not words.isdisjoint(OUTSIDE_WORDS)
-    return tag + classes, tag in OUTSIDE or marked
+    if tag in ("html", "body", "main"):
+        words.clear()
+    surely = tag in OUTSIDE or not words.isdisjoint(OWN_TEXT)
+    return tag + classes, surely or tag == "form" or not words.isdisjoint(OUTSIDE_WORDS), surely
+
+
+@dataclass
+class _Area:
+    """The page (without a parent) or a marked element, with what stands in it but in no marked element inside it."""
+
+    parent: int
+    surely: bool = False
+    main: bool = False
+    articles: int = 0
+    letters: int = 0  # outside links
+
+
+def _outside(areas: list[_Area]) -> list[bool]:
+    """Which areas lie outside the main text.  Parents stand before their children.
+
+    An area with the page's ``main`` element or most of its text is a wrapper, not a part beside the text, unless the
+    articles are elsewhere.  Comments and the like hold articles too; these count if the page has no other text.
+    """
+    inner = range(len(areas) - 1, 0, -1)
+    for i in inner:
+        areas[areas[i].parent].main |= areas[i].main
+    for any_article in (False, True):
+        letters, articles, surely = [a.letters for a in areas], [a.articles for a in areas], [False] * len(areas)
+        for i in inner:
+            surely[i] = areas[i].surely and not areas[i].main and not (any_article and articles[i])
+            if not surely[i]:
+                letters[areas[i].parent] += letters[i]
+                articles[areas[i].parent] += articles[i]
+        if letters[0]:
+            break
+    outside = [False]
+    for i, area in enumerate(areas[1:], 1):
+        wraps = area.main or 2 * letters[i] > letters[0] and (articles[i] or not articles[0])
+        outside.append(outside[area.parent] or surely[i] or not wraps)
+    return outside
 
 
 def blocks(page: str) -> list[tuple[str, str]]:
     """``(path of the container, text)`` of the blocks of a page outside menus, adverts and the like, in page order."""
-    found: list[tuple[str, str]] = []
-    open_: list[tuple[str, str, bool]] = [("", "", False)]  # tag, path of its container, outside
-    text: list[str] = []
+    found: list[tuple[str, list[tuple[int, str]]]] = []
+    areas = [_Area(-1)]
+    open_: list[tuple[str, str, int, bool]] = [("", "", 0, False)]  # tag, path of its container, area, in a link
+    text: list[tuple[int, str]] = []
     at = 0
 
     def end_block() -> None:
-        words = html.unescape("".join(text)).split()
-        if words:
-            found.append((open_[-1][1], " ".join(words)))
-        text.clear()
+        nonlocal text
+        if text:
+            found.append((open_[-1][1], text))
+            text = []
 
     def close(tag: str) -> None:
         for i in range(len(open_) - 1, 0, -1):
@@ -80,8 +128,12 @@ def blocks(page: str) -> list[tuple[str, str]]:
 
     while at < len(page):
         token = _TOKEN.search(page, at)
-        if not open_[-1][2]:
-            text.append(page[at:token.start() if token else len(page)])
+        piece = page[at:token.start() if token else len(page)]
+        if piece:
+            _, _, area, linked = open_[-1]
+            text.append((area, piece))
+            if not linked:
+                areas[area].letters += len(piece.strip())
         if not token:
             break
         at = token.end()
@@ -91,7 +143,7 @@ def blocks(page: str) -> list[tuple[str, str]]:
         if tag not in INLINE:
             end_block()
         elif tag == "br":
-            text.append(" ")
+            text.append((open_[-1][2], " "))
         if closing:
             close(tag)
         elif tag in RAW:
@@ -102,12 +154,20 @@ def blocks(page: str) -> list[tuple[str, str]]:
                 close("p")
             if tag == "li" and open_[-1][0] == "li":
                 close("li")
-            name, outside = _step(tag, token[3])
-            _, path, inherited = open_[-1]
+            name, marked, surely = _step(tag, token[3])
+            _, path, area, linked = open_[-1]
+            if marked:
+                areas.append(_Area(area, surely))
+                area = len(areas) - 1
+            elif tag in ("article", "main"):
+                areas[area].articles += 1
+                areas[area].main |= tag == "main"
             holds_text = tag in INLINE or tag in TEXT_BLOCKS
-            open_.append((tag, path if holds_text else f"{path}/{name}", inherited or outside))
+            open_.append((tag, path if holds_text else f"{path}/{name}", area, linked or tag == "a"))
     end_block()
-    return found
+    outside = _outside(areas)
+    shown = ((path, html.unescape("".join(piece for area, piece in pieces if not outside[area])).split()) for path, pieces in found)
+    return [(path, " ".join(words)) for path, words in shown if words]
 
 
 def _within(found: list[tuple[str, str]], path: str | None) -> list[str]:

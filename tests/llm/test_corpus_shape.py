@@ -126,6 +126,23 @@ def test_page_texts_keep_lead_and_text_elsewhere(spark):
     assert "Title 7\n\nLead 7\n\nalone" in got[7] and all("Title same\n\nLead same\n\ncopied" in got[i] for i in (8, 9, 10))
 
 
+@pytest.mark.parametrize("wrapper", [
+    '<div class="layout has-sidebar">{}</div>', '<div class="sidebar-layout">{}</div>', '<article class="post category-social">{}</article>',
+    "<form>{}</form>", '<div class="sidebar"><main>{}</main></div>', '<form><div class="social-page">{}</div></form>'])
+def test_marked_wrappers_keep_the_article(wrapper):
+    around = '<nav><a href="/">{0}</a></nav>{1}<div class="user-comments"><article>{0}</article></div><div class="site-footer">Made by me</div>'
+    page = around.format("other words " * 30, wrapper.format('<h1>Title</h1><p>Some text of the page<div class="share-box">Tell others</div>'))
+    assert [text for _, text in html_text.blocks(page)] == ["Title", "Some text of the page"]
+
+
+def test_small_marked_parts_stay_outside():
+    page = ('<article><p>A short post</p></article><section class="comments">{0}<article>{0}</article></section><aside>{0}</aside>'
+            '<div class="related-posts">{0}</div>').format("other words " * 30)
+    assert [text for _, text in html_text.blocks(page)] == ["A short post"]
+    assert html_text.blocks('<nav><a href="/">Home</a></nav><footer>Made by me</footer>') == []
+    assert html_text.blocks('<div class="comments-page"><article>Alone</article></div>') == [("/div.comments-page/article", "Alone")]
+
+
 def arc(version, pages):
     """An ARC file with pages made for the test."""
     head = f"{version} 0 Test\nURL IP-address Archive-date ...\n".encode()
