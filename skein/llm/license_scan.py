@@ -5,7 +5,8 @@ stands in a licence template.  A match votes for a diagonal, the document
 position minus the template position: a copy of a template puts all its votes on
 one diagonal.  Words added or left out move the rest of a copy to a diagonal
 nearby, so neighbouring diagonals are merged before a span is verified by the
-share of the template that it covers.
+share of the template that it covers.  Notices that differ in a word or two match
+the same place; the one covered best gives the label.
 """
 
 from __future__ import annotations
@@ -79,7 +80,9 @@ def license_spans(docs: DataFrame) -> DataFrame:
     dense = F.col("found") / (F.col("last") - F.col("first") + 1)
     right = F.when(F.col("exact"), F.col("found") == F.col("size")).otherwise((covered >= COVERED) & (dense >= COVERED))
     span = F.when(right, F.struct("start", "label", "exact", covered.alias("covered")))
-    return merged.groupBy(*row).agg(F.collect_list(span).alias("spans"))
+    place = F.when(right, F.struct("start", "exact"))
+    best = merged.groupBy(*row, place.alias("place")).agg(F.max_by(span, F.struct(covered, "size", "label")).alias("span"))
+    return best.groupBy(*row).agg(F.collect_list("span").alias("spans"))
 
 
 def license_labels(docs: DataFrame) -> DataFrame:

@@ -109,6 +109,16 @@ def test_license_names_and_notices(spark):
     assert got[4].labels == "" and got[4].score == 0
 
 
+def test_license_variants_get_their_own_label(spark):
+    names = ["BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"]
+    forms = ["Licensed under CC {} 4.0", "some words. Licensed under CC {} 3.0, more words", "see CC {} 4.0"]
+    rows = [(f"cc-{name.lower()}", form.format(name)) for name in names for form in forms]
+    rows += [(f"cc-{name.lower()}", f"Licensed under a CC {name} 4.0 license") for name in names[1:]]
+    rows.append(("cc-by-nc,cc-by-sa", "Licensed under CC BY-NC 4.0. Licensed under CC BY-SA 4.0."))
+    got = {r.doc_id: r.labels for r in license_scan.license_labels(table(spark, [(i, text) for i, (_, text) in enumerate(rows)])).collect()}
+    assert [(got[i], text) for i, (_, text) in enumerate(rows)] == rows
+
+
 def hits_by_hand(text, items, window=10):
     words, hit, found = re.findall(ALPHANUMERIC, lowered(text)), set(), set()
     for item, passage in items:
