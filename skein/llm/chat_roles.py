@@ -25,6 +25,8 @@ SPEAKERS = {"system": "system", "instructions": "system",
             "user": "user", "human": "user", "customer": "user", "prompter": "user", "q": "user", "question": "user",
             "assistant": "assistant", "ai": "assistant", "bot": "assistant", "agent": "assistant", "a": "assistant", "answer": "assistant"}
 _MARKER = re.compile(r"^\s*(?:#{1,4}\s*|\*\*|<\|?|\[)?([^\W\d_][\w .-]{0,29}?)(?:\*\*|\|?>|\])?\s*:\s*(?:\*\*\s*)?")
+#: Kind of a marker with a name that tells no role.
+OTHER_NAME = 1 + len(ROLES)
 SYMBOLS = 5 * 2 * 2 * 2
 
 
@@ -36,7 +38,7 @@ def speaker(line: str) -> tuple[int, str]:
     role = SPEAKERS.get(m[1].strip().lower())
     if role is None and (len(m[1].split()) > 2 or not m[1][0].isupper()):
         return 0, line
-    return 1 + ROLES.index(role) if role else 4, line[m.end():]
+    return 1 + ROLES.index(role) if role else OTHER_NAME, line[m.end():]
 
 
 def symbols(lines: list[str]) -> list[int]:
@@ -95,7 +97,12 @@ def decode(model: np.ndarray, seen: list[int]) -> list[str]:
 
 
 def turns(model: np.ndarray, transcript: str | None) -> list[tuple[str, str]]:
-    """``(role, text)`` of the turns of a transcript, without speaker markers; empty lines inside a turn are dropped."""
+    """``(role, text)`` of the turns of a transcript, without speaker markers; empty lines inside a turn are dropped.
+
+    A name that tells no role, as in ``Maria:`` or ``Summary:``, is a speaker only if most turns without a role's marker
+    begin with such a name, and if user and assistant are not both marked by role.  Elsewhere, and in a transcript of
+    one turn, it belongs to the text.
+    """
     lines = [line for line in (transcript or "").split("\n") if line.strip()]
     if not lines:
         return []
@@ -104,7 +111,15 @@ def turns(model: np.ndarray, transcript: str | None) -> list[tuple[str, str]]:
         if state.endswith("+") and found:
             found[-1][1].append(line)
         else:
-            found.append((state.removesuffix("+"), [speaker(line)[1]]))
+            found.append((state.removesuffix("+"), [line]))
+    first = [speaker(text[0]) for _, text in found]
+    kinds = [kind for kind, _ in first]
+    unmarked, names = kinds.count(0), kinds.count(OTHER_NAME)
+    by_role = {1 + ROLES.index("user"), 1 + ROLES.index("assistant")} <= set(kinds)
+    named = len(found) > 1 and names > unmarked and not by_role
+    for (_, text), (kind, rest) in zip(found, first, strict=True):
+        if kind != OTHER_NAME or named:
+            text[0] = rest
     return [(role, "\n".join(text).strip()) for role, text in found]
 
 

@@ -192,3 +192,15 @@ def test_chat_turns(spark):
         assert r.rendered == f"<|{r.role}|>\n{r.text}\n"
     assert sum(got[i] == truth[i] for i in range(60, 120)) >= 57
     assert set(got) - set(truth) == {503}
+
+
+def test_first_words_before_a_colon_stay_in_unmarked_turns(spark):
+    # Made-up dialogue for the test.
+    asked, answered = ["Where is it?", "What now?"], ["Summary: it is over there.", "Then you wait."]
+    unmarked = [(asked[i % 2], answered[i // 2 % 2], asked[i // 4 % 2], "It is behind the house.") for i in range(8)]
+    texts = ["\n\n".join(t) for t in unmarked] + ["\n".join(f"{n}: {x}" for n, x in zip(["Maria", "Tom"] * 2, t, strict=True)) for t in unmarked]
+    model = chat_roles.fit(spark.createDataFrame([(t, ["user", "assistant"] * 2) for t in texts * 5], "transcript string, states array<string>"))
+    for i, text in enumerate(texts):
+        assert chat_roles.turns(model, text) == list(zip(["user", "assistant"] * 2, unmarked[i % 8], strict=True))
+    assert chat_roles.turns(model, "Summary: the plan")[0][1] == "Summary: the plan"
+    assert [t for _, t in chat_roles.turns(model, "System: Be brief.\n\nWhat now?\n\nNote: wait.")] == ["Be brief.", "What now?", "Note: wait."]
