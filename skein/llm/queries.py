@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skein.llm import decontaminate, html_text, jaccard_join, language_id, license_scan, mixing, quality, sharding
+from skein.llm import decontaminate, html_text, jaccard_join, language_id, license_scan, mixing, quality, ranked_search, sharding
 from skein.sources.tables import load_table
 
 
@@ -61,3 +61,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article text of every web page."""
     return html_text.page_texts(load_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return ranked_search.best_documents(load_table(spark, folder, "documents"), load_table(spark, folder, "benchmark"))
