@@ -1,11 +1,11 @@
 """Main text of web pages by consensus of the pages of a host.
 
-Pages of one host share a template.  Every page votes for the containers (elements
-that hold blocks of text) with most of its text outside menus, adverts and the like.
-Text left around a container is template text if it stands around different texts on
-other pages, and if the same holds for most pages of the host with that container.
-The deepest container with nothing but template text around it holds the article,
-and all of its text is taken.
+Pages of one host share a template.  Each page scores its containers (elements that hold
+blocks of text) by their text: letters count for a container, or against it where it
+looks like a menu, an advert or another part beside the article.  The scores of all
+pages of a host are added up for every path of tags and classes, text that repeats from
+page to page counts as template text, and each page's text is taken from the paths that
+won.  A path that few pages of the host have is judged by the pages of all hosts.
 """
 
 from __future__ import annotations
@@ -27,15 +27,15 @@ OUTSIDE = set("""aside audio button canvas dialog footer head header iframe menu
 template video""".split())
 #: Elements whose content is not markup.
 RAW = set("script style textarea title".split())
-#: Words in a class, id or role that mark text outside the article, unless most of the page's text is there.
-OUTSIDE_WORDS = set("""ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent
+#: Names (in a class, id or role) of text beside the article, alone or together with a word for a part of a page.
+OUTSIDE_NAMES = set("""ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent
 contentinfo cookie cookies discussion disqus footer header masthead menu modal nav navbar navigation newsletter notice
 notices notification pagination popup promo promotion related replies search share sharing sidebar social sponsor sponsored
-subscribe toolbar widget""".split())
-#: Those of the words that name text which can be longer than the article.
+subscribe toolbar""".split())
+PAGE_PARTS = set("""area bar block bottom box button buttons column container form global group icons inner item items left link
+links list main outer page panel post posts primary right row secondary section site slot thread top user widget wrap wrapper""".split())
+#: Those of the names that stand for text which can be longer than the article.
 OWN_TEXT = set("comment comments consent contentinfo cookie cookies discussion disqus footer modal newsletter popup replies".split())
-#: First and last words of names that tell what a page or post has, not what the element is.
-HAS, STATE = set("category has no tag with without".split()), set("closed disabled enabled open".split())
 #: Elements without content.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that stand inside a line of text.
@@ -47,27 +47,27 @@ TEXT_BLOCKS = set("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 hr li p
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""", re.S)
 _NAMED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORD = re.compile(r"[a-z]+")
-#: Digests of texts are sums of block digests in as many bits as fit a signed long.
-_DIGEST_MASK = 2**63 - 1
+#: Pages of a host that settle a path without the pages of other hosts.
+ENOUGH_PAGES = 3
 
 
 def _step(tag: str, attributes: str) -> tuple[str, bool, bool]:
     """An element's generalised name (tag and classes without digits), whether it is marked as outside the main text, and
     whether that holds however much text it has."""
-    words, classes = set(), ""
+    names, classes = set(), ""
     if attributes:
         for name, *values in _NAMED.findall(attributes):
             value = "".join(values)
             for part in value.split():
-                own = _WORD.findall(re.sub(r"(?<=[a-z])(?=[A-Z])", " ", part).lower())
-                if own and own[0] not in HAS and own[-1] not in STATE and (tag != "article" or len(own) == 1):
-                    words.update(own)
+                own = set(_WORD.findall(re.sub(r"(?<=[a-z])(?=[A-Z])", " ", part).lower()))
+                if own - OUTSIDE_NAMES <= PAGE_PARTS:
+                    names |= own & OUTSIDE_NAMES
             if name.lower() == "class":
                 classes = "".join(f".{re.sub(r'[0-9]+', '', c)}" for c in sorted(value.lower().split()))
     if tag in ("html", "body", "main"):
-        words.clear()
-    surely = tag in OUTSIDE or not words.isdisjoint(OWN_TEXT)
-    return tag + classes, surely or tag == "form" or not words.isdisjoint(OUTSIDE_WORDS), surely
+        names.clear()
+    surely = tag in OUTSIDE or not names.isdisjoint(OWN_TEXT)
+    return tag + classes, surely or tag == "form" or bool(names), surely
 
 
 @dataclass
@@ -106,19 +106,40 @@ def _outside(areas: list[_Area]) -> list[bool]:
     return outside
 
 
-def blocks(page: str) -> list[tuple[str, str]]:
-    """``(path of the container, text)`` of the blocks of a page outside menus, adverts and the like, in page order."""
-    found: list[tuple[str, list[tuple[int, str]]]] = []
+@dataclass
+class _Block:
+    """Text of a page with the path of its container."""
+
+    path: str
+    area: int
+    in_article: bool
+    pieces: list[str]
+    letters: int = 0
+    linked: int = 0
+
+
+def blocks(page: str) -> list[tuple[str, str, int]]:
+    """``(path, text, score)`` of the blocks of a page, in page order; path is that of the container.
+
+    The score is the number of letters, negative for a block in a menu, an advert or the
+    like, and outside an article for one that is mostly links.
+    """
+    found: list[_Block] = []
     areas = [_Area(-1)]
-    open_: list[tuple[str, str, int, bool]] = [("", "", 0, False)]  # tag, path of its container, area, in a link
-    text: list[tuple[int, str]] = []
+    open_: list[tuple[str, str, int, bool, bool]] = [("", "", 0, False, False)]  # tag, path, area, in a link, in an article
+    block: _Block | None = None
     at = 0
 
-    def end_block() -> None:
-        nonlocal text
-        if text:
-            found.append((open_[-1][1], text))
-            text = []
+    def add(piece: str) -> None:
+        nonlocal block
+        _, path, area, linked, in_article = open_[-1]
+        if block is None:
+            found.append(block := _Block(path, area, in_article, []))
+        block.pieces.append(piece)
+        letters = len(piece.strip())
+        block.letters += letters
+        block.linked += letters * linked
+        areas[area].letters += letters * (not linked)
 
     def close(tag: str) -> None:
         for i in range(len(open_) - 1, 0, -1):
@@ -128,22 +149,18 @@ def blocks(page: str) -> list[tuple[str, str]]:
 
     while at < len(page):
         token = _TOKEN.search(page, at)
-        piece = page[at:token.start() if token else len(page)]
-        if piece:
-            _, _, area, linked = open_[-1]
-            text.append((area, piece))
-            if not linked:
-                areas[area].letters += len(piece.strip())
+        if piece := page[at:token.start() if token else len(page)]:
+            add(piece)
         if not token:
             break
         at = token.end()
         closing, tag = token[1], (token[2] or "").lower()
         if not tag:
             continue
-        if tag not in INLINE:
-            end_block()
-        elif tag == "br":
-            text.append((open_[-1][2], " "))
+        if tag == "br":
+            add(" ")
+        elif tag not in INLINE:
+            block = None
         if closing:
             close(tag)
         elif tag in RAW:
@@ -154,70 +171,81 @@ def blocks(page: str) -> list[tuple[str, str]]:
                 close("p")
             if tag == "li" and open_[-1][0] == "li":
                 close("li")
-            name, marked, surely = _step(tag, token[3])
-            _, path, area, linked = open_[-1]
-            if marked:
-                areas.append(_Area(area, surely))
-                area = len(areas) - 1
-            elif tag in ("article", "main"):
-                areas[area].articles += 1
-                areas[area].main |= tag == "main"
-            holds_text = tag in INLINE or tag in TEXT_BLOCKS
-            open_.append((tag, path if holds_text else f"{path}/{name}", area, linked or tag == "a"))
-    end_block()
+            _, path, area, linked, in_article = open_[-1]
+            marked = False
+            if tag not in INLINE:
+                name, marked, surely = _step(tag, token[3])
+                marked &= not (tag == "header" and in_article)
+                if marked:
+                    areas.append(_Area(area, surely))
+                    area = len(areas) - 1
+                elif tag in ("article", "main"):
+                    areas[area].articles += 1
+                    areas[area].main |= tag == "main"
+                if marked or tag not in TEXT_BLOCKS:
+                    path = f"{path}/{name}"
+            open_.append((tag, path, area, linked or tag == "a", in_article or tag in ("article", "main")))
     outside = _outside(areas)
-    shown = ((path, html.unescape("".join(piece for area, piece in pieces if not outside[area])).split()) for path, pieces in found)
-    return [(path, " ".join(words)) for path, words in shown if words]
+    shown = ((b, " ".join(html.unescape("".join(b.pieces)).split())) for b in found)
+    return [(b.path, text, -len(text) if outside[b.area] or not b.in_article and 2 * b.linked > b.letters else len(text))
+            for b, text in shown if text]
+
+
+def path_code(path: str) -> int:
+    """A path as a signed 64-bit number."""
+    return xxhash.xxh3_64_intdigest(path) - 2**63
+
+
+def ballots(page: str) -> list[tuple[int, bool, int, int]]:
+    """``(path, in an article, score, digest of its text)`` of every container of a page."""
+    held: dict[str, tuple[int, xxhash.xxh3_64]] = {}
+    for path, text, score in blocks(page):
+        total, digest = held.get(path, (0, None))
+        digest = digest or xxhash.xxh3_64()
+        digest.update(f"{text}\n")
+        held[path] = total + score, digest
+    return [(path_code(path), "/article" in path or "/main" in path, score, digest.intdigest() - 2**63) for path, (score, digest) in held.items()]
 
 
-def _within(found: list[tuple[str, str]], path: str | None) -> list[str]:
-    return [t for p, t in found if not path or p == path or p.startswith(path + "/")]
+def main_text(page: str, paths: set[int]) -> str:
+    """The blocks of a page whose containers are among ``paths``, joined by empty lines."""
+    return "\n\n".join(text for path, text, _ in blocks(page) if path_code(path) in paths)
 
 
-def surroundings(found: list[tuple[str, str]]) -> list[tuple[str, int, int]]:
-    """``(path, inside, around)`` of the containers with most of a page's text that leave some of it outside.
+def winning_paths(votes: DataFrame) -> DataFrame:
+    """``(host, path)`` of the containers that hold article text, from ``votes`` (host, path, in_article, score, text).
 
-    ``inside`` and ``around`` are digests of the text in the container and of the rest.  Of
-    containers with the same text the deepest counts.
+    A path wins if the scores of its pages add up to more than nothing.  Outside articles,
+    it loses if most of its pages share their text with others and it does not hold
+    most of the host's text.  Pages of all hosts decide about paths that a host has on
+    fewer than ``ENOUGH_PAGES`` pages.
     """
-    held: dict[str, tuple[int, int]] = {"": (0, 0)}
-    for path, text in found:
-        code = xxhash.xxh3_64_intdigest(f"{path}\n{text}")
-        while True:
-            length, inside = held.get(path, (0, 0))
-            held[path] = length + len(text), inside + code & _DIGEST_MASK
-            if not path:
-                break
-            path = path.rpartition("/")[0]
-    length, whole = held[""]
-    deepest = {n: (path, inside) for path, (n, inside) in sorted(held.items(), key=lambda h: h[0].count("/")) if 2 * n > length}
-    return [(path, inside, whole - inside & _DIGEST_MASK) for n, (path, inside) in deepest.items() if n < length]
-
-
-def main_text(page: str | None, root: str | None) -> str:
-    """Blocks inside the container ``root``, or all blocks of the page without one, joined by empty lines."""
-    return "\n\n".join(_within(blocks(page or ""), root))
-
-
-def article_roots(pages: DataFrame) -> DataFrame:
-    """``(page, root)``: the container that holds the whole article, for pages (page, host, html) with template text around it."""
-    def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    texts = votes.groupBy("host", "path", "in_article", "text").agg(F.count("*").alias("pages"), F.sum("score").alias("score"))
+    repeated = F.sum(F.when(F.col("pages") >= ENOUGH_PAGES, F.col("pages")).otherwise(0))
+    paths = written(texts.groupBy("host", "path", "in_article").agg(
+        F.sum("pages").alias("pages"), F.sum("score").alias("score"), repeated.alias("repeated")), "host-paths")
+    hosts = sized(written(paths.groupBy("host").agg(F.sum(F.greatest("score", F.lit(0))).alias("host_score")), "host-scores"))
+    everywhere = sized(written(paths.groupBy("path").agg(F.sum("score").alias("all_score")), "paths-of-all-hosts"))
+    template = ~F.col("in_article") & (2 * F.col("repeated") > F.col("pages")) & (2 * F.col("score") <= F.col("host_score"))
+    score = F.when(F.col("pages") >= ENOUGH_PAGES, F.col("score")).otherwise(F.col("all_score"))
+    return paths.join(hosts, "host").join(everywhere, "path").where((score > 0) & ~template).select("host", "path")
+
+
+def page_paths(pages: DataFrame) -> DataFrame:
+    """``(page, paths)``: the containers of each of ``pages`` (page, host, html) that hold its article; equal pages vote once."""
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(page, host, *vote) for page, host, text in zip(*(batch.column(c).to_pylist() for c in ("page", "host", "html")), strict=True)
-                    for vote in surroundings(blocks(text or ""))]
+            rows = [(page, host, *ballot) for page, host, text in zip(*(batch.column(c).to_pylist() for c in ("page", "host", "html")), strict=True)
+                    for ballot in ballots(text or "")]
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(
-                (pa.binary(), pa.string(), pa.string(), pa.int64(), pa.int64()))], ["page", "host", "path", "inside", "around"])
+                (pa.binary(), pa.string(), pa.int64(), pa.bool_(), pa.int64(), pa.int64()))],
+                ["page", "host", "path", "in_article", "score", "text"])
 
-    cast = written(pages.select("page", "host", "html").mapInArrow(
-        votes, "page binary, host string, path string, inside long, around long"), "container-votes")
-    texts = cast.groupBy("host", "path", "around").agg(
-        F.count("*").alias("n"), (F.min("inside") < F.max("inside")).alias("repeats"))
-    agreed = texts.groupBy("host", "path").agg(
-        F.sum("n").alias("n"), F.sum(F.when(F.col("repeats"), F.col("n"))).alias("repeated")).where("2 * repeated > n")
-    template = sized(written(texts.where("repeats").join(agreed.select("host", "path"), ["host", "path"]).select(
-        "host", "path", "around"), "template-texts"))
-    return cast.join(template, ["host", "path", "around"]).groupBy("page").agg(
-        F.max_by("path", F.struct(F.size(F.split("path", "/")), "path")).alias("root"))
+    cast = pages.select("page", "host", "html").mapInArrow(
+        vote, "page binary, host string, path long, in_article boolean, score long, text long")
+    cast = written(cast.dropDuplicates(["page", "path"]), "container-votes")
+    won = sized(written(winning_paths(cast), "winning-paths"))
+    return cast.join(won, ["host", "path"]).groupBy("page").agg(F.collect_list("path").alias("paths"))
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
@@ -231,15 +259,15 @@ def page_texts(pages: DataFrame) -> DataFrame:
     hosted = pages.select("page_id", "url", "html", F.coalesce(F.lower(F.regexp_extract(
         "url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit("")).alias("host"))
     hosted = hosted.withColumn("page", F.unhex(F.md5(F.concat_ws("\n", "host", "html"))))
-    roots = sized(written(article_roots(hosted), "article-roots"))
+    paths = sized(written(page_paths(hosted), "page-paths"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(page, root) for page, root in zip(
-                batch.column("html").to_pylist(), batch.column("root").to_pylist(), strict=True)]
+            texts = [main_text(page or "", set(paths or ())) for page, paths in zip(
+                batch.column("html").to_pylist(), batch.column("paths").to_pylist(), strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     kind = pages.schema["page_id"].dataType.simpleString()
-    return hosted.join(roots, "page", "left").select("page_id", "url", "html", "root").mapInArrow(
+    return hosted.join(paths, "page", "left").select("page_id", "url", "html", "paths").mapInArrow(
         extract, f"page_id {kind}, url string, text string")

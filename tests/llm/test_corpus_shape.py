@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -132,15 +133,60 @@ def test_page_texts_keep_lead_and_text_elsewhere(spark):
 def test_marked_wrappers_keep_the_article(wrapper):
     around = '<nav><a href="/">{0}</a></nav>{1}<div class="user-comments"><article>{0}</article></div><div class="site-footer">Made by me</div>'
     page = around.format("other words " * 30, wrapper.format('<h1>Title</h1><p>Some text of the page<div class="share-box">Tell others</div>'))
-    assert [text for _, text in html_text.blocks(page)] == ["Title", "Some text of the page"]
+    assert [text for _, text, score in html_text.blocks(page) if score > 0] == ["Title", "Some text of the page"]
 
 
 def test_small_marked_parts_stay_outside():
     page = ('<article><p>A short post</p></article><section class="comments">{0}<article>{0}</article></section><aside>{0}</aside>'
             '<div class="related-posts">{0}</div>').format("other words " * 30)
-    assert [text for _, text in html_text.blocks(page)] == ["A short post"]
-    assert html_text.blocks('<nav><a href="/">Home</a></nav><footer>Made by me</footer>') == []
-    assert html_text.blocks('<div class="comments-page"><article>Alone</article></div>') == [("/div.comments-page/article", "Alone")]
+    assert [text for _, text, score in html_text.blocks(page) if score > 0] == ["A short post"]
+    assert all(score < 0 for *_, score in html_text.blocks('<nav><a href="/">Home</a></nav><footer>Made by me</footer>'))
+    assert html_text.blocks('<div class="comments-page"><article>Alone</article></div>') == [("/div.comments-page/article", "Alone", 5)]
+
+
+def test_sections_keep_their_text_whatever_their_names(spark):
+    names = ["social-history", "search-algorithms", "share-prices", "notice-period", "related-work", "menu-design", "footer-notes"]
+    sections = "".join(f'<section class="{n}"><h2>{n}</h2><p>{{0}} text about {n}</p></section>' for n in names)
+    page = (f'<nav><a href="/">Home</a></nav><article><header><h1>Headline {{0}}</h1></header><p>Lead {{0}}</p>{sections}'
+            '<div class="share-box"><p>Tell {0}</p></div></article><div class="comments"><p>I disagree {0}</p></div>')
+    rows = [(i, f"https://h{i % 3}.example/", page.format(i)) for i in range(8)]
+    got = html_text.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    for r in got:
+        parts = [p for n in names for p in (n, f"{r.page_id} text about {n}")]
+        assert r.text == "\n\n".join([f"Headline {r.page_id}", f"Lead {r.page_id}", *parts])
+
+
+def test_votes_of_the_host_decide(spark, monkeypatch):
+    """A short page whose comments look like its article is read like the other pages of its host."""
+    page = '<div class="text"><p>{0}</p></div><div class="talk widget"><a href="/u">{1}</a></div>'
+    rows = [(i, "https://h.example/", page.format(f"article {i} " * 30, f"reader {i}")) for i in range(5)]
+    rows.append((9, "https://h.example/", '<div class="text"><p>short</p></div><div class="talk widget">no link here, but many words</div>'))
+    rows += [rows[0]] * 3
+    table = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("path", F.lit("clash"))
+    got = [(r.page_id, r.text) for r in html_text.page_texts(table).collect()]
+    assert sorted(got) == sorted([(i, ("article %d " % i * 30).strip()) for i in [0, 0, 0, *range(5)]] + [(9, "short")])
+    monkeypatch.setattr(html_text, "winning_paths", lambda votes: votes.select("host", "path").limit(0))
+    assert all(r.text == "" for r in html_text.page_texts(table).collect())
+    assert html_text.page_texts(table.limit(0)).count() == 0
+
+
+def test_winning_paths_by_hand(spark):
+    rnd = random.Random(12)
+    votes = [(rnd.choice("abcd"), rnd.randrange(6), rnd.randrange(-9, 12), rnd.choice([1, 1, 2, 3, 4, 5])) for _ in range(70)]
+    votes = [(h, p, p < 2, s, t) for h, p, s, t in votes]
+    want = set()
+    sums = lambda rows: sum(v[3] for v in rows)
+    for host, path in {v[:2] for v in votes}:
+        own = [v for v in votes if v[:2] == (host, path)]
+        same = Counter(v[4] for v in own)
+        repeated = sum(n for n in same.values() if n >= 3)
+        whole = sum(max(0, sums([v for v in votes if v[:2] == (host, p)])) for p in range(6))
+        template = path >= 2 and 2 * repeated > len(own) and 2 * sums(own) <= whole
+        if sums(own if len(own) >= 3 else [v for v in votes if v[1] == path]) > 0 and not template:
+            want.add((host, path))
+    table = spark.createDataFrame(votes, "host string, path long, in_article boolean, score long, text long")
+    got = [tuple(r) for r in html_text.winning_paths(table).collect()]
+    assert len(got) == len(set(got)) and set(got) == want and len(want) > 5
 
 
 def arc(version, pages):
