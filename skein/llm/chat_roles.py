@@ -2,9 +2,12 @@
 
 Each line of a transcript starts or continues a turn of the system, the user or the
 assistant: six hidden states.  What a line shows is a symbol made of its speaker
-marker, its length, a final question mark and whether an empty line stands before it.
-Probabilities are counted over labelled transcripts; Viterbi finds the most likely
-states of a new one, so turns are recovered also where markers are names, or missing.
+marker, its length, a final question mark, whether it is indented or a list item, and
+whether an empty line stands before it.  Which markers count is decided once for a
+transcript; then a line with a role's marker can only start a turn of that role, a line
+with a name does not start a system turn, and lines without a marker continue the turn.  Probabilities are counted over labelled
+transcripts; Viterbi finds the most likely of the states that are left, so turns are
+recovered also where markers are names, or missing.
 """
 
 from __future__ import annotations
@@ -22,38 +25,78 @@ STATES = [f"{role}{part}" for role in ROLES for part in ("", "+")]  # a plus mar
 
 #: Speaker names that tell a role.
 SPEAKERS = {"system": "system", "instructions": "system",
-            "user": "user", "human": "user", "customer": "user", "prompter": "user", "q": "user", "question": "user",
-            "assistant": "assistant", "ai": "assistant", "bot": "assistant", "agent": "assistant", "a": "assistant", "answer": "assistant"}
+            "user": "user", "human": "user", "customer": "user", "prompter": "user",
+            "assistant": "assistant", "ai": "assistant", "bot": "assistant", "agent": "assistant"}
+#: Names that tell a role only where both of a pair occur, since texts begin lines with them too.
+PAIRS = {"q": "a", "question": "answer"}
 _MARKER = re.compile(r"^\s*(?:#{1,4}\s*|\*\*|<\|?|\[)?([^\W\d_][\w .-]{0,29}?)(?:\*\*|\|?>|\])?\s*:\s*(?:\*\*\s*)?")
+_LISTED = re.compile(r"\s|[-*+\u2022]\s|\d+[.)]\s")
 #: Kind of a marker with a name that tells no role.
 OTHER_NAME = 1 + len(ROLES)
-SYMBOLS = 5 * 2 * 2 * 2
+SYMBOLS = 5 * 2 * 2 * 2 * 2
 
 
-def speaker(line: str) -> tuple[int, str]:
-    """Kind of a line's speaker marker (0 none, 1 to 3 a role, 4 another name) and the line without it."""
+def _name(line: str) -> str:
+    """The name before the colon that a line begins with, if any."""
     m = _MARKER.match(line)
-    if not m:
-        return 0, line
-    role = SPEAKERS.get(m[1].strip().lower())
-    if role is None and (len(m[1].split()) > 2 or not m[1][0].isupper()):
-        return 0, line
-    return 1 + ROLES.index(role) if role else OTHER_NAME, line[m.end():]
+    return m[1].strip() if m else ""
 
 
-def symbols(lines: list[str]) -> list[int]:
-    """What each non-empty line shows, as a number."""
-    out, gap = [], 1
+def speakers(lines: list[str]) -> dict[str, int]:
+    """The names that mark speakers in a transcript of these non-empty lines, with the kind of each.
+
+    Kinds are 1 to 3 for a role and ``OTHER_NAME``.  Names that tell a role count wherever
+    they stand.  If none tells the user or the assistant, a question and an answer
+    mark count together or beside a system marker, and then names of up to two capitalised words, if one begins the
+    first line without a role's marker and another name or a system marker occurs.
+    """
+    names = [_name(line) for line in lines]
+    roles = {n: 1 + ROLES.index(SPEAKERS[n.lower()]) for n in names if n.lower() in SPEAKERS}
+    if set(roles.values()) - {1}:
+        return roles
+    first = next((n for n in names if n not in roles), "")  # empty if that line has no name
+    for asks, answers in PAIRS.items():
+        found = {n: 2 + (n.lower() == answers) for n in names if n.lower() in (asks, answers)}
+        if first in found and (roles or len(set(found.values())) == 2):
+            return roles | found
+    others = {n: OTHER_NAME for n in names if n and n not in roles and len(n.split()) <= 2 and n[0].isupper()}
+    return roles | others if first in others and len(others | roles) > 1 else roles
+
+
+def symbols(text: str) -> list[tuple[int, int]]:
+    """``(kind of marker, symbol)`` of each non-empty line."""
+    lines, out, gap = text.split("\n"), [], 1
+    known = speakers([line for line in lines if line.strip()])
     for line in lines:
         if line.strip():
-            kind, rest = speaker(line)
-            out.append(((kind * 2 + (len(rest) > 80)) * 2 + rest.rstrip().endswith("?")) * 2 + gap)
+            kind = known.get(_name(line), 0)
+            rest = line[_MARKER.match(line).end():] if kind else line
+            shape = (len(rest) > 80, rest.rstrip().endswith("?"), bool(not kind and _LISTED.match(line)), gap)
+            symbol = kind
+            for bit in shape:
+                symbol = 2 * symbol + bit
+            out.append((kind, symbol))
             gap = 0
         else:
             gap = 1
     return out
 
 
+def possible(kinds: list[int]) -> np.ndarray:
+    """Which states each line can have, by the kinds of markers of all lines."""
+    allowed = np.ones((len(kinds), len(STATES)), bool)
+    for i, kind in enumerate(kinds):
+        if kind == OTHER_NAME:
+            allowed[i, 0] = False
+        elif kind:
+            allowed[i] = [s == ROLES[kind - 1] for s in STATES]
+        elif i and set(kinds) - {0, 1}:
+            allowed[i] = [s.endswith("+") for s in STATES]
+    if len(kinds):
+        allowed[0] &= [not s.endswith("+") for s in STATES]
+    return allowed
+
+
 def fit(labelled: DataFrame) -> np.ndarray:
     """Log probabilities (one row per state: start, next states, symbols) from labelled transcripts.
 
@@ -64,7 +107,7 @@ def fit(labelled: DataFrame) -> np.ndarray:
         n = np.zeros((len(STATES), 1 + len(STATES) + SYMBOLS), np.int64)
         for batch in batches:
             for text, states in zip(batch.column("transcript").to_pylist(), batch.column("states").to_pylist(), strict=True):
-                seen = symbols((text or "").split("\n"))
+                seen = [symbol for _, symbol in symbols(text or "")]
                 if not seen or len(seen) != len(states or []):
                     continue
                 at = [STATES.index(s) for s in states]
@@ -82,14 +125,18 @@ def fit(labelled: DataFrame) -> np.ndarray:
     return np.log(np.hstack([start / start.sum(), moves / moves.sum(1, keepdims=True), shown / shown.sum(1, keepdims=True)]))
 
 
-def decode(model: np.ndarray, seen: list[int]) -> list[str]:
-    """The most likely states of a row of symbols (Viterbi)."""
-    start, moves, shown = model[:, 0], model[:, 1:1 + len(STATES)], model[:, 1 + len(STATES):]
-    best, back = start + shown[:, seen[0]], []
-    for s in seen[1:]:
+#: A line can continue only a turn of its own role.
+FOLLOWS = np.array([[not to.endswith("+") or state.removesuffix("+") == to[:-1] for to in STATES] for state in STATES])
+
+
+def decode(model: np.ndarray, seen: list[int], allowed: np.ndarray) -> list[str]:
+    """The most likely states of a row of symbols (Viterbi) among those ``allowed`` for each."""
+    start, moves, shown = model[:, 0], np.where(FOLLOWS, model[:, 1:1 + len(STATES)], -np.inf), model[:, 1 + len(STATES):]
+    best, back = np.where(allowed[0], start + shown[:, seen[0]], -np.inf), []
+    for s, states in zip(seen[1:], allowed[1:], strict=True):
         reach = best[:, None] + moves
         back.append(reach.argmax(0))
-        best = reach.max(0) + shown[:, s]
+        best = np.where(states, reach.max(0) + shown[:, s], -np.inf)
     path = [int(best.argmax())]
     for step in reversed(back):
         path.append(int(step[path[-1]]))
@@ -97,30 +144,23 @@ def decode(model: np.ndarray, seen: list[int]) -> list[str]:
 
 
 def turns(model: np.ndarray, transcript: str | None) -> list[tuple[str, str]]:
-    """``(role, text)`` of the turns of a transcript, without speaker markers; empty lines inside a turn are dropped.
+    """``(role, text)`` of the turns of a transcript, without the markers that count.
 
-    A name that tells no role, as in ``Maria:`` or ``Summary:``, is a speaker only if most turns without a role's marker
-    begin with such a name, and if user and assistant are not both marked by role.  Elsewhere, and in a transcript of
-    one turn, it belongs to the text.
+    Empty lines and indentation inside a turn stay; empty lines around it go.
     """
-    lines = [line for line in (transcript or "").split("\n") if line.strip()]
-    if not lines:
+    text = transcript or ""
+    seen = symbols(text)
+    if not seen:
         return []
+    states = iter(zip(decode(model, [s for _, s in seen], possible([k for k, _ in seen])), (k for k, _ in seen), strict=True))
     found: list[tuple[str, list[str]]] = []
-    for line, state in zip(lines, decode(model, symbols((transcript or "").split("\n"))), strict=True):
-        if state.endswith("+") and found:
+    for line in text.split("\n"):
+        state, kind = next(states) if line.strip() else ("+", 0)
+        if not state.endswith("+"):
+            found.append((state, [line[_MARKER.match(line).end():] if kind else line]))
+        elif found:
             found[-1][1].append(line)
-        else:
-            found.append((state.removesuffix("+"), [line]))
-    first = [speaker(text[0]) for _, text in found]
-    kinds = [kind for kind, _ in first]
-    unmarked, names = kinds.count(0), kinds.count(OTHER_NAME)
-    by_role = {1 + ROLES.index("user"), 1 + ROLES.index("assistant")} <= set(kinds)
-    named = len(found) > 1 and names > unmarked and not by_role
-    for (_, text), (kind, rest) in zip(found, first, strict=True):
-        if kind != OTHER_NAME or named:
-            text[0] = rest
-    return [(role, "\n".join(text).strip()) for role, text in found]
+    return [(role, re.sub(r"\A(?:[^\S\n]*\n)+|\s+\Z", "", "\n".join(lines))) for role, lines in found]
 
 
 def chat_turns(transcripts: DataFrame, model: np.ndarray) -> DataFrame:
