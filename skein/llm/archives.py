@@ -1,8 +1,8 @@
 """Conversion of legacy ARC web archives to WARC, and reading of WARC archives.
 
 An ARC file starts with a version block that names the fields of each record's
-header line: five in version 1, ten in version 2.  Only the declared length says
-where a record ends.  The converter derives what WARC asks for and ARC lacks: stable
+header line: five in version 1, ten in version 2.  The declared length says where a
+record ends; behind a damaged header the next good one is looked for.  The converter derives what WARC asks for and ARC lacks: stable
 record identifiers, ISO timestamps, record types and digests.  Records whose payload
 occurred before become revisit records without the payload.
 """
@@ -37,34 +37,41 @@ def digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def arc_records(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
-    """``(offset, header, block)`` of every record of an ARC file, without the version block.
+def _header(line: bytes, names: tuple[str, ...]) -> dict[str, str] | None:
+    """The fields of a record's header line; nothing if they do not fit the version."""
+    values = line.decode("utf-8", "replace").strip().rsplit(" ", len(names))
+    if len(values) != len(names) + 1 or not values[-1].isdecimal() or not values[2].isdecimal():
+        return None
+    return dict(zip(("url", *names), values, strict=True))
 
-    A record with a header that does not fit the version, or one that is cut off,
-    ends the file: without a valid length nothing behind it can be found.
+
+def arc_records(content: bytes) -> Iterator[tuple[int, dict[str, str] | None, bytes | str]]:
+    """``(offset, header, block)`` of every record of an ARC file, gzipped or not, without the version block.
+
+    Where a header does not fit the version, or declares more bytes than there are, the
+    next line that is a header is looked for.  What lies between comes as ``(offset, None,
+    reason)``.
     """
-    fields, at = None, 0
+    if content.startswith(b"\x1f\x8b"):
+        content = unpacked(content)
+    first = content[:content.find(b"\n")]
+    names, at, lost = ARC_FIELDS[2 if first.count(b" ") >= 9 else 1], 0, False
     while at < len(content):
-        if content[at:at + 1] == b"\n":
-            at += 1
-            continue
         end = content.find(b"\n", at)
-        if end < 0:
-            return
-        names = fields or (ARC_FIELDS[2] if content[at:end].count(b" ") >= 9 else ARC_FIELDS[1])
-        values = content[at:end].decode("utf-8", "replace").rsplit(" ", len(names))
-        if len(values) != len(names) + 1 or not values[-1].strip().isdigit():
-            return
-        length = int(values[-1])
-        block = content[end + 1:end + 1 + length]
-        if len(block) < length:
-            return
-        if fields is None:
-            version = block[:1].decode("ascii", "replace")
-            fields = ARC_FIELDS[int(version) if version in ("1", "2") else 1]
+        end = len(content) if end < 0 else end
+        head = _header(content[at:end], names)
+        if head and end + int(head["length"]) < len(content) + (not int(head["length"])):
+            block = content[end + 1:end + 1 + int(head["length"])]
+            if at == 0 and head["url"].startswith("filedesc:"):
+                names = ARC_FIELDS.get(int(block[:1]) if block[:1].isdigit() else 1, names)
+            else:
+                yield at, head, block
+            at, lost = end + 1 + len(block), False
         else:
-            yield at, dict(zip(("url", *names), values, strict=True)), block
-        at = end + 1 + length
+            if content[at:end].strip() and not lost:
+                yield at, None, "cut off" if head else "no header"
+                lost = True
+            at = end + 1
 
 
 def http_parts(block: bytes) -> tuple[bytes, bytes]:
@@ -85,6 +92,18 @@ def http_field(headers: bytes, name: str) -> str | None:
     return None
 
 
+def unread_parts(archives: DataFrame) -> DataFrame:
+    """``(name, offset, reason)`` of the parts of ARC files (``name``, binary ``content``) that ``convert`` leaves out."""
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, content in zip(batch.column("name").to_pylist(), batch.column("content"), strict=True):
+                rows = [(at, why) for at, head, why in arc_records(content.as_py() or b"") if head is None]
+                yield pa.RecordBatch.from_arrays([pa.array([name] * len(rows), pa.string()), pa.array([r[0] for r in rows], pa.int64()),
+                                                  pa.array([r[1] for r in rows], pa.string())], ["name", "offset", "reason"])
+
+    return archives.select("name", "content").mapInArrow(of, "name string, offset long, reason string")
+
+
 def convert(archives: DataFrame, order_field: str | None = None) -> DataFrame:
     """The records of ARC files (``name``, binary ``content``) as ``record_id``, ``rank``, ``digest``, ``fields`` (WARC header
     lines), ``http`` and ``payload``.
@@ -97,6 +116,8 @@ def convert(archives: DataFrame, order_field: str | None = None) -> DataFrame:
             for name, content in zip(batch.column("name").to_pylist(), batch.column("content"), strict=True):
                 rows = []
                 for offset, head, block in arc_records(content.as_py() or b""):
+                    if head is None:
+                        continue
                     http, payload = http_parts(block)
                     made = digest(payload)
                     record = f"urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{name}#{offset}')}"
@@ -148,11 +169,14 @@ def warc_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def unpacked(content: bytes) -> bytes:
-    """A gzip file's content; it may have several members."""
+    """A gzip file's content; it may have several members.  It ends where the file is damaged."""
     out = []
     while content:
         member = zlib.decompressobj(31)
-        out.append(member.decompress(content))
+        try:
+            out.append(member.decompress(content))
+        except zlib.error:
+            break
         content = member.unused_data
     return b"".join(out)
 
