@@ -1,12 +1,38 @@
-"""Licence phrases and notices that the licence scan looks for, as ``(label, text)``."""
+"""Licence names, tags and notices that the licence scan looks for, as ``(label, text)``."""
 
-#: Names of licences.  Each place where all words stand in a row counts.
+#: Names of the licences whose places are counted.
 PHRASES = [
     ("mit", "MIT License"),
     ("apache", "Apache License"),
     ("gpl", "General Public License"),
 ]
 
+#: Other names of licences.
+NAMES = [
+    ("agpl", "Affero General Public License"),
+    ("artistic", "Artistic License"),
+    ("boost", "Boost Software License"),
+    ("bsd", "BSD License"),
+    ("bsd", "BSD 2-Clause License"),
+    ("bsd", "BSD 3-Clause License"),
+    ("bsd", "New BSD License"),
+    ("cc0", "CC0 1.0"),
+    ("cc0", "Creative Commons Zero"),
+    ("epl", "Eclipse Public License"),
+    ("isc", "ISC License"),
+    ("lgpl", "Lesser General Public License"),
+    ("mpl", "Mozilla Public License"),
+    ("zlib", "zlib License"),
+]
+
+#: Identifiers that follow ``SPDX-License-Identifier:``.
+IDENTIFIERS = [
+    ("agpl", "AGPL-3.0"), ("apache", "Apache-2.0"), ("artistic", "Artistic-2.0"), ("boost", "BSL-1.0"), ("bsd", "BSD-2-Clause"),
+    ("bsd", "BSD-3-Clause"), ("cc-by", "CC-BY-4.0"), ("cc-by-sa", "CC-BY-SA-4.0"), ("cc0", "CC0-1.0"), ("epl", "EPL-2.0"), ("gpl", "GPL-2.0"),
+    ("gpl", "GPL-3.0"), ("isc", "ISC"), ("lgpl", "LGPL-2.1"), ("lgpl", "LGPL-3.0"), ("mit", "MIT"), ("mpl", "MPL-2.0"), ("unlicense", "Unlicense"),
+    ("zlib", "Zlib"),
+]
+
 #: Notices and licence texts, found also with words changed, added or left out.
 NOTICES = [
     ("mit", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -30,4 +56,12 @@ of conditions and the following disclaimer. Redistributions in binary form must
     ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
     ("cc-by-nc-sa", "Licensed under CC BY-NC-SA 4.0"),
     ("cc-by-nc-nd", "Licensed under CC BY-NC-ND 4.0"),
+    ("isc", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+granted, provided that the above copyright notice and this permission notice appear in all copies."""),
+    ("mpl", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
+    ("cc0", """To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to
+this software to the public domain worldwide. This software is distributed without any warranty."""),
+    ("unlicense", """This is free and unencumbered software released into the public domain. Anyone is free to copy, modify,
+publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary."""),
 ]

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import gzip
 import random
 import zlib
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -211,6 +213,31 @@ def test_archives_round_trip(spark):
     assert {i: r.refers_to for i, r in got.items() if r.record_type == "revisit"} == {7: 3, 12: 3, 9: 2}
 
 
+@pytest.mark.parametrize("version", [1, 2])
+def test_damaged_and_gzipped_archives(spark, version):
+    pages = [(i, f"http://a/{i}", f"page {i}\nline".encode() * (i + 1)) for i in range(6)]
+    whole = arc(version, pages)
+    members = b"".join(gzip.compress(whole[i:i + 300]) for i in range(0, len(whole), 300))
+    no_length = whole.replace(b"http://a/2 192.0.2.1 20010203040506", b"http://a/2 192.0.2.1 when?")
+    at = whole.index(b"http://a/4 ")
+    line = whole[at:whole.index(b"\n", at)]
+    too_long = whole.replace(line, line + b"999")
+    files = [("whole", whole), ("members", members), ("no date", no_length), ("too long", too_long), ("damaged", members[:-40]),
+             ("text", b"no archive at all"), ("empty", b""), ("null", None)]
+    table = spark.createDataFrame([(*f, "x") for f in files], "name string, content binary, digest string")
+    got = {}
+    for name, content in files:
+        records = [(int(archives.http_field(b, "X-Id")), archives.http_parts(b)[1]) for _, h, b in archives.arc_records(content or b"") if h]
+        got[name] = [i for i, _ in records]
+        assert all(body == pages[i][2] for i, body in records)
+    assert got["whole"] == got["members"] == [*range(6)] and got["damaged"][:4] == [0, 1, 2, 3]
+    assert got["no date"] == [0, 1, 3, 4, 5] and got["too long"] == [0, 1, 2, 3, 5] and got["text"] == got["empty"] == got["null"] == []
+    assert archives.convert(table).count() == sum(map(len, got.values()))
+    lost = {(r.name, r.reason) for r in archives.unread_parts(table).collect()}
+    assert {("no date", "no header"), ("too long", "cut off"), ("text", "no header")} <= lost and not {n for n, _ in lost} & {"whole", "members", "empty"}
+    assert archives.convert(table.limit(0)).count() == 0
+
+
 def test_warc_headers(spark, tmp_out):
     files = spark.createDataFrame([("a.arc", arc(1, [(7, "http://a/", b"x")]))], "name string, content binary")
     archives.write_warc(archives.convert(files), f"{tmp_out}/warc")
@@ -250,3 +277,58 @@ def test_first_words_before_a_colon_stay_in_unmarked_turns(spark):
         assert chat_roles.turns(model, text) == list(zip(["user", "assistant"] * 2, unmarked[i % 8], strict=True))
     assert chat_roles.turns(model, "Summary: the plan")[0][1] == "Summary: the plan"
     assert [t for _, t in chat_roles.turns(model, "System: Be brief.\n\nWhat now?\n\nNote: wait.")] == ["Be brief.", "What now?", "Note: wait."]
+
+
+@pytest.fixture(scope="module")
+def chat_model(spark):
+    # Made-up dialogue for the test.
+    code = "Try this:\n\n    x = 1\n    y = 2\n\nIt works."
+    said = [("user", "Where is it?"), ("assistant", code), ("user", "And then?"), ("assistant", "You wait.\n- first\n- last")]
+    rows = []
+    for names in ({"user": "User: ", "assistant": "Assistant: "}, {"user": "Q: ", "assistant": "A: "}, {"user": "Tom: ", "assistant": "Eva: "}, {}):
+        for first in range(2):
+            part = said[first * 2:] + said[:first * 2]
+            states = [s for r, t in part for s in [r, *[f"{r}+"] * (len([x for x in t.split("\n") if x]) - 1)]]
+            rows.append(("\n\n".join(names.get(r, "") + t for r, t in part), states))
+    rows += [("Where is it?\n\nIt is there.\n\nAnd then?\n\nYou wait.", ["user", "assistant"] * 2)] * 3
+    return chat_roles.fit(spark.createDataFrame(rows * 5, "transcript string, states array<string>"))
+
+
+@pytest.mark.parametrize("transcript, want", [
+    ("Assistant: How can I help?\nUser: Hm.", [("assistant", "How can I help?"), ("user", "Hm.")]),
+    ("User: Show me.\nAssistant: Here:\n\n    a = 1\n      b = 2\n\nDone.", [("user", "Show me."), ("assistant", "Here:\n\n    a = 1\n      b = 2\n\nDone.")]),
+    ("User: Which option is best?\nA: apples\nB: pears\nAssistant: B: pears", [
+        ("user", "Which option is best?\nA: apples\nB: pears"), ("assistant", "B: pears")]),
+    ("What is it?\n\nAnswer: a house.\n\nWhose is it?\n\nQuestion: do you know Tom.", [
+        ("user", "What is it?"), ("assistant", "Answer: a house."), ("user", "Whose is it?"), ("assistant", "Question: do you know Tom.")]),
+    ("Q: Why?\n\nA: Because.\nNote: not always.", [("user", "Why?"), ("assistant", "Because.\nNote: not always.")]),
+    ("System: Be brief.\nUser: Hi\n\n\n", [("system", "Be brief."), ("user", "Hi")]), (" \n", []), (None, [])])
+def test_markers_and_text_of_turns(chat_model, transcript, want):
+    # Made-up dialogue for the test.
+    assert chat_roles.turns(chat_model, transcript) == want
+
+
+def test_most_likely_states_by_trying_all():
+    rnd = np.random.default_rng(5)
+    for n in (1, 2, 4, 5):
+        model = np.log(rnd.random((6, 1 + 6 + chat_roles.SYMBOLS)))
+        seen, kinds = rnd.integers(0, chat_roles.SYMBOLS, n).tolist(), rnd.choice([0, 0, 0, 2, 4], n).tolist()
+        allowed = chat_roles.possible(kinds)
+
+        def likelihood(path):
+            steps = list(zip(path, path[1:], strict=False))
+            if not all(allowed[i][s] for i, s in enumerate(path)) or any(b % 2 and a // 2 != b // 2 for a, b in steps):
+                return -np.inf
+            return model[path[0], 0] + sum(model[a, 1 + b] for a, b in steps) + sum(model[s, 7 + x] for s, x in zip(path, seen, strict=True))
+
+        best = max(product(range(6), repeat=n), key=likelihood)
+        assert chat_roles.decode(model, seen, allowed) == [chat_roles.STATES[s] for s in best]
+
+
+def test_chat_turns_of_odd_tables(spark, chat_model):
+    # Made-up dialogue for the test.
+    long = "User: Go on.\nAssistant: " + "And on.\n" * 30_000
+    rows = spark.createDataFrame([(1, long, "x", 1), (2, "User: a", "y", 2), (2, "User: a", "y", 2)], "conv_id long, transcript string, role string, turn int")
+    got = sorted((r.conv_id, r.turn, r.role, len(r.text)) for r in chat_roles.chat_turns(rows, chat_model).collect())
+    assert got == [(1, 0, "user", 6), (1, 1, "assistant", 30_000 * 8 - 1), (2, 0, "user", 1), (2, 0, "user", 1)]
+    assert chat_roles.chat_turns(rows.limit(0), chat_model).count() == 0

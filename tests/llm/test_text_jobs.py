@@ -119,6 +119,24 @@ def test_license_variants_get_their_own_label(spark):
     assert [(got[i], text) for i, (_, text) in enumerate(rows)] == rows
 
 
+@pytest.mark.parametrize("text, labels", [
+    ("Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the "
+     "above copyright notice and this permission notice appear in all copies.", "isc"),
+    ("// SPDX-License-Identifier: MIT", "mit"), ("SPDX-License-Identifier: MPL-2.0", "mpl"), ("BSD 3-Clause License", "bsd"), ("CC0 1.0 Universal", "cc0"),
+    ("GNU Lesser General Public License", "gpl,lgpl"), ("SPDX-License-Identifier: none of MIT", ""), ("BSD 3-Clause", "")])
+def test_license_names_and_tags(spark, text, labels):
+    r = license_scan.license_labels(table(spark, [(1, f"some words {text} more words")])).first()
+    assert r.labels == labels and r.n_base == labels.count("gpl,")
+
+
+def test_long_license_texts(spark, monkeypatch):
+    text = invented(400, random.Random(8))
+    monkeypatch.setattr(license_scan, "NOTICES", [("long", text)])
+    docs = [(1, text), (2, text[:len(text) // 2]), (3, text[len(text) // 3:])]
+    got = {r.doc_id: (r.labels, round(r.score, 1)) for r in license_scan.license_labels(table(spark, docs)).collect()}
+    assert got == {1: ("long", 1.0), 2: ("", 0.0), 3: ("long", 0.7)}
+
+
 def hits_by_hand(text, items, window=10):
     words, hit, found = re.findall(ALPHANUMERIC, lowered(text)), set(), set()
     for item, passage in items:
