@@ -38,8 +38,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Assign every document to a shard and a slot."""
-    return sharding.sharded(docs)
+    """Assign every document to a shard and a slot; shards keep the order of the mix."""
+    return sharding.sharded(docs, keep=[c for c in docs.columns if c != "doc_id"])
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
