@@ -87,8 +87,9 @@ def on_time_records(records: DataFrame, topics: list[str] | None = None, latenes
                     chunk: int = OFFSET_CHUNK, before: DataFrame | None = None) -> DataFrame:
     """De-duplicated, decoded records without the late ones (see the module notes).
 
-    ``before`` holds the greatest timestamp of each topic partition (``greatest_times``)
-    over records that came earlier than all of ``records``.
+    ``before`` tells how far each topic partition was read earlier (``read_so_far``):
+    records at offsets read then are repeated deliveries, and the greatest timestamp
+    counts for those that follow.
     """
     src = records if topics is None else records.where(F.col("topic").isin(*topics))
     part = ["topic", "partition"]
@@ -106,15 +107,16 @@ def on_time_records(records: DataFrame, topics: list[str] | None = None, latenes
     if before is not None:
         # One row per topic partition.
         joined = joined.join(F.broadcast(before), part, "left")
+        joined = joined.where(F.col("last_offset").isNull() | (F.col("offset") > F.col("last_offset")))
         prior = F.greatest(prior, F.col("greatest"))
     late = F.col("timestamp") < prior - F.expr(f"INTERVAL {lateness}")
     kept = joined.where(prior.isNull() | ~late)
     return decode(kept)
 
 
-def greatest_times(records: DataFrame, before: DataFrame | None = None) -> DataFrame:
-    """``(topic, partition, greatest)``: the greatest timestamp of each topic partition, ``before`` included."""
-    times = records.select("topic", "partition", F.col("timestamp").alias("greatest"))
+def read_so_far(records: DataFrame, before: DataFrame | None = None) -> DataFrame:
+    """``(topic, partition, greatest, last_offset)``: greatest timestamp and offset of each topic partition, ``before`` included."""
+    read = records.select("topic", "partition", F.col("timestamp").alias("greatest"), F.col("offset").alias("last_offset"))
     if before is not None:
-        times = times.unionByName(before)
-    return times.groupBy("topic", "partition").agg(F.max("greatest").alias("greatest"))
+        read = read.unionByName(before)
+    return read.groupBy("topic", "partition").agg(F.max("greatest").alias("greatest"), F.max("last_offset").alias("last_offset"))

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skein.functions.json import to_compact_json
+from skein.functions.json import is_json_object, to_compact_json
 from skein.functions.text import split_spaces
 from skein.operators.relational import last_per_key
 from skein.operators.tokens import token_counts
@@ -108,42 +108,42 @@ def archive_batches(records: DataFrame, prefix: str, counts_path: str, checkpoin
 
 
 def on_time_records(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Append the records that are not late to the table ``<out>/records``, decoded.
+    """Append the records that are not late to the table ``<out>/records``, decoded, each once.
 
     A record is late when it is more than a day older than the newest record at a
     lower offset of its topic partition.  Batches must follow the offsets, as a
-    broker delivers them; within a batch the order is free.  The newest time of each
-    topic partition is kept per batch in ``<out>/greatest``, so a replayed batch
-    starts from the same times.  Redeliveries in later batches may be repeated here.
+    broker delivers them; within a batch the order is free.  What is known of earlier
+    batches is one row for each topic partition, its newest time and last offset.  It is
+    kept per batch in ``<out>/read``, so a replayed batch starts from the same row.
     """
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        before = spark.read.parquet(f"{out}/greatest/batch={batch_id - 1}") if batch_id else None
+        before = spark.read.parquet(f"{out}/read/batch={batch_id - 1}") if batch_id else None
         batch = batch.persist()
         tp.on_time_records(batch, before=before).write.mode("overwrite").parquet(f"{out}/records/batch={batch_id}")
-        tp.greatest_times(batch, before).write.mode("overwrite").parquet(f"{out}/greatest/batch={batch_id}")
+        tp.read_so_far(batch, before).write.mode("overwrite").parquet(f"{out}/read/batch={batch_id}")
         batch.unpersist()
 
     return _start(records, checkpoint, "on_time_records", trigger or {"processingTime": "1 second"}, batch_fn)
 
 
-def read_on_time(spark: SparkSession, out: str) -> DataFrame:
-    """Stream of the records that ``on_time_records`` keeps in ``out``."""
+def read_on_time(spark: SparkSession, out: str, files: int | None = None) -> DataFrame:
+    """Stream of the records that ``on_time_records`` keeps in ``out``, ``files`` per batch (None: all present)."""
     schema = "topic string, partition int, offset long, key string, value string, timestamp timestamp"
-    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(f"{out}/records")
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    return (reader.option("maxFilesPerTrigger", files) if files else reader).parquet(f"{out}/records")
 
 
-def _once(records: DataFrame, topics: list[str], keep_for: str | None) -> DataFrame:
-    """Records of ``topics``, each once.
+def _chosen(records: DataFrame, topics: list[str], keep_for: str | None) -> DataFrame:
+    """Records of ``topics``, as ``on_time_records`` keeps them.
 
-    Without ``keep_for`` the state holds every record id and window, and counts are
-    exact.  With it, ids and windows that much older than the newest record of all
-    partitions leave the state; partitions must not run further apart than that.
+    Without ``keep_for`` every window stays in the state, and counts are exact.  With
+    it, windows that much older than the newest record leave the state, which then
+    holds as many days however long the stream runs.  Counts stay exact as long as no
+    record comes later than that after the newest one of all topic partitions.
     """
     chosen = records.where(F.col("topic").isin(*topics))
-    if keep_for is None:
-        return tp.distinct_records(chosen)
-    return chosen.withWatermark("timestamp", keep_for).dropDuplicatesWithinWatermark(tp.RECORD_ID)
+    return chosen if keep_for is None else chosen.withWatermark("timestamp", keep_for)
 
 
 def _emit_updates(counts: DataFrame, out: str, checkpoint: str, name: str, trigger: dict | None,
@@ -178,15 +178,23 @@ def windowed_word_count(records: DataFrame, out: str, checkpoint: str, trigger:
     Records without a value cannot be decoded; they are skipped and counted in the
     query's observed metric ``undecodable`` (see ``StreamingQuery.lastProgress``).
     """
-    once = _once(records, ["words"], keep_for).observe("undecodable", F.count(F.when(F.col("value").isNull(), 1)).alias("records"))
-    return _emit_updates(word_window_counts(once.where(F.col("value").isNotNull())), out, checkpoint, "windowed_word_count",
+    chosen = _chosen(records, ["words"], keep_for).observe("undecodable", F.count(F.when(F.col("value").isNull(), 1)).alias("records"))
+    return _emit_updates(word_window_counts(chosen.where(F.col("value").isNotNull())), out, checkpoint, "windowed_word_count",
                          trigger, lambda batch: {"word-counts": word_messages(batch)}, transport, target)
 
 
+def hopping_word_count(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
+                       keep_for: str | None = None, transport: str = "files", target: str | None = None) -> StreamingQuery:
+    """Word counts in windows of 5 seconds that start every second, also sent to the topic ``hopping-word-counts``."""
+    words = _chosen(records, ["words"], keep_for).where(F.col("value").isNotNull())
+    return _emit_updates(word_window_counts(words, advance="1 second"), out, checkpoint, "hopping_word_count", trigger,
+                         lambda batch: {"hopping-word-counts": word_messages(batch)}, transport, target)
+
+
 def classified_word_counts(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
                            keep_for: str | None = None, transport: str = "files", target: str | None = None) -> StreamingQuery:
     """Counts of the routed words only, each also sent to its own topic (ecount, fcount, scount)."""
-    words = _once(records, ["words"], keep_for).where(F.col("value").isNotNull())
+    words = _chosen(records, ["words"], keep_for).where(F.col("value").isNotNull())
     counts = windowed_count(classify(timed_word_tokens(words)), ["topic", "word"], "timestamp", "5 seconds")
     return _emit_updates(counts, out, checkpoint, "classified_word_counts", trigger, lambda batch: {
         topic: word_messages(batch.where(F.col("topic") == topic)) for _, topic in ROUTES}, transport, target)
@@ -195,7 +203,7 @@ def classified_word_counts(records: DataFrame, out: str, checkpoint: str, trigge
 def windowed_product_count(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
                            keep_for: str | None = None, transport: str = "files", target: str | None = None) -> StreamingQuery:
     """Counts of the tracked products in 5-second windows, also sent to the topic ``product-status`` under the 4-byte id."""
-    counts = product_window_counts(_once(records, ["products"], keep_for), TRACKED_PRODUCTS)
+    counts = product_window_counts(_chosen(records, ["products"], keep_for), TRACKED_PRODUCTS)
     return _emit_updates(counts, out, checkpoint, "windowed_product_count", trigger, lambda batch: {
         "product-status": status_messages(batch).select("key", "value")}, transport, target)
 
@@ -203,7 +211,7 @@ def windowed_product_count(records: DataFrame, out: str, checkpoint: str, trigge
 def log_level_window_counts(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
                             keep_for: str | None = None) -> StreamingQuery:
     """Log events per application and level in one-minute windows of record time."""
-    events = lg.decode_logs(_once(records, ["app_logs", "peg_logs"], keep_for), keep_record_time=True)
+    events = lg.decode_logs(_chosen(records, ["app_logs", "peg_logs"], keep_for), keep_record_time=True)
     return _emit_updates(level_window_counts(events), out, checkpoint, "log_level_window_counts", trigger)
 
 
@@ -213,7 +221,7 @@ def wallclock_word_count(records: DataFrame, out: str, checkpoint: str, trigger:
 
     Takes records as they come from the topics: none is late, and redeliveries count once.
     """
-    words = tp.decode(_once(records, ["words"], None)).where(F.col("value").isNotNull())
+    words = tp.decode(tp.distinct_records(records.where(F.col("topic") == "words"))).where(F.col("value").isNotNull())
     counts = word_window_counts(words.withColumn("processed_at", F.current_timestamp()), time_col="processed_at")
     return _emit_updates(counts, out, checkpoint, "wallclock_word_count", trigger,
                          lambda batch: {"raw-word-counts": word_messages(batch)}, transport, target)
@@ -231,8 +239,6 @@ def peg_log_upsert(records: DataFrame, snapshot_root: str, checkpoint: str,
         spark = batch.sparkSession
         fresh = batch.where(F.col("topic") == "peg_logs")
         decoded = tp.decode(fresh)
-        from skein.functions.json import is_json_object
-
         docs = search.upsert_documents(decoded.where(is_json_object(F.col("value"))), "peg_logs", "peg")
         prev_path = f"{snapshot_root.rstrip('/')}/version={batch_id - 1}"
         previous = spark.read.parquet(prev_path) if batch_id > 0 and path_exists(spark, prev_path) else None

@@ -85,6 +85,7 @@ def test_decode_to_table_once_per_record(spark, small_dir, tmp_out):
 
 WINDOWED = [
     (jobs.windowed_word_count, words.windowed_word_count, ["word", "start"]),
+    (jobs.hopping_word_count, words.hopping_word_count, ["word", "start"]),
     (jobs.classified_word_counts, words.classified_word_counts, ["word", "start"]),
     (jobs.windowed_product_count, topic_plans.windowed_product_count, ["id", "start"]),
     (jobs.log_level_window_counts, logs.log_level_window_counts, ["app", "level", "start"]),
@@ -125,6 +126,23 @@ def test_windowed_counts_survive_a_restart(spark, small_dir, tmp_out):
     assert {r.w for r in sent.collect()} == {"english"}
 
 
+def test_state_of_a_long_stream_stays_bounded(spark, tmp_out):
+    """Twelve days of records, a day for each batch: two days of windows stay in the state, and no record ids."""
+    days = spark.range(12 * 24 * 6).selectExpr(
+        "'words' as topic", "0 as partition", "id as offset", "cast(null as binary) as key", "cast(concat('w', id % 5) as binary) as value",
+        "timestamp_seconds(1767225600 + id * 600) as timestamp")
+    _stage(spark, days.unionAll(days.where("offset % 7 = 0")), os.path.join(tmp_out, "src"), 12)
+    jobs.on_time_records(_stream(spark, os.path.join(tmp_out, "src"), ["words"]), f"{tmp_out}/kept", f"{tmp_out}/cp-1", NOW).awaitTermination()
+    assert spark.read.parquet(f"{tmp_out}/kept/records").count() == days.count()
+    assert spark.read.parquet(f"{tmp_out}/kept/read/batch=11").count() == 1
+    query = jobs.windowed_word_count(jobs.read_on_time(spark, f"{tmp_out}/kept", 1), f"{tmp_out}/out", f"{tmp_out}/cp-2", NOW, keep_for="2 days")
+    query.awaitTermination()
+    sizes = [sum(o["numRowsTotal"] for o in p["stateOperators"]) for p in query.recentProgress]
+    assert sizes[0] == 144 and max(sizes) <= 4 * 144
+    final = jobs.final_counts(spark, f"{tmp_out}/out", ["word", "start"], ["count"])
+    assert final.count() == days.count() and final.where("count != 1").isEmpty()
+
+
 def test_peg_upsert_snapshot_matches_batch(spark, small_dir, tmp_out):
     recs = load_table(spark, small_dir, "topic_records").select(*[f.name for f in ENVELOPE_SCHEMA.fields])
     src = os.path.join(tmp_out, "src")
