@@ -69,11 +69,6 @@ def format_date(d: Column, fmt: str = "dd/MM/yyyy") -> Column:
     return F.date_format(d, fmt)
 
 
-def parse_date(text: Column, fmt: str = "dd/MM/yyyy") -> Column:
-    """Date from text in ``fmt``; impossible dates such as 31/02 give NULL."""
-    return F.try_to_date(text, F.lit(fmt))
-
-
 def ordinal(n: Column) -> Column:
     """English ordinal of ``n``: 1st, 2nd, 3rd, 4th; only 11, 12 and 13 take ``th`` as exceptions."""
     suffix = (

@@ -94,17 +94,6 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order: str, value_cols: Seq
     return df.groupBy(*keys).agg(latest.alias("__latest")).select(*keys, "__latest.*")
 
 
-def conform(df: DataFrame, schema) -> DataFrame:
-    """Bind columns by name to a record type: reorder, cast and drop extra columns (``DataFrame.to``)."""
-    return df.to(schema)
-
-
-def rekey(records: DataFrame, key: str | None, value: str) -> DataFrame:
-    """Project ``(key, value)``: ``key=None`` clears the key; passing the value column as key promotes it."""
-    k = F.lit(None).cast("string") if key is None else F.col(key)
-    return records.select(k.alias("key"), F.col(value).alias("value"))
-
-
 def fields_to_record(df: DataFrame, col: str, names: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The first ``len(names)`` items of list column ``col`` as named string fields.
 

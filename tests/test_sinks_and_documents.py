@@ -134,3 +134,18 @@ Class: x:A   # the first class
     for broken in (text.replace("{x:a, x:b}", "{x:a, x:b"), text.replace("true", "maybe")):
         with pytest.raises(ontology.ParseError):
             ontology.parse_manchester(broken)
+
+
+def test_manchester_datatype_restrictions():
+    text = """Prefix: : <http://made.example/>
+Prefix: xsd: <http://www.w3.org/2001/XMLSchema#>
+Ontology: <http://made.example/o>
+Class: :Adult
+    SubClassOf: :age some xsd:integer[>= 18], :age some xsd:integer[>5 , <= 150,< 200], :name some xsd:string[minLength 1, pattern "[a-z]+"]
+    EquivalentTo: :hasAge only <http://made.example/Age>
+"""
+    axioms = [a for _, kind, a in ontology.parse_manchester(text) if kind != "Declaration"]
+    assert len(axioms) == 4 and "[ >= 18 ]" in axioms[0] and "[ > 5 , <= 150 , < 200 ]" in axioms[1] and 'pattern "[a-z]+" ]' in axioms[2]
+    for broken in ("xsd:integer[>= 18", "xsd:integer >= 18", ":age minLength 5"):
+        with pytest.raises(ontology.ParseError):
+            ontology.parse_manchester(text.replace("xsd:integer[>= 18]", broken))
