@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skein.operators import clustering as cl
 from skein.operators import graph as g
+from skein.operators.fixpoint import write_round_table
 from skein.sources import ntriples as nt
 from skein.sources.tables import load_table
 
@@ -36,3 +37,28 @@ def follower_modularity(spark: SparkSession, folder: str) -> DataFrame:
     """Newman modularity of the clustering of the follower graph, one row."""
     edges = follow_edges(spark, folder)
     return cl.modularity(edges, cl.modularity_clusters(edges))
+
+
+def follower_suggestions(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` accounts that most of those whom a user follows follow already, without those that the user follows."""
+    edges = write_round_table(follow_edges(spark, folder).where("src != dst").distinct())
+    common = edges.toDF("user", "by").join(edges.toDF("by", "suggestion"), "by").where("user != suggestion").groupBy(
+        "user", "suggestion").agg(F.count("*").alias("common"))
+    fresh = common.join(edges.toDF("user", "suggestion"), ["user", "suggestion"], "left_anti")
+    pos = F.row_number().over(Window.partitionBy("user").orderBy(F.desc("common"), "suggestion"))
+    return fresh.withColumn("pos", pos).where(F.col("pos") <= k).select("user", "pos", "suggestion", "common")
+
+
+# DuckDB: distinct follower pairs without self-loops, and the ten suggestions with most common accounts.
+FOLLOWER_SUGGESTIONS_SQL = r"""
+with m as (
+  select regexp_extract(line, '^[ \t]*<([^<>" ]+)>[ \t]+<http://social.example.org/follows>[ \t]+<([^<>" ]+)>[ \t]*\.[ \t]*\r?$', ['a', 'b']) as r from follow_lines
+), e as (select distinct r.a as a, r.b as b from m where r.a <> '' and r.a <> r.b),
+c as (
+  select x.a as "user", y.b as suggestion, count(*) as common from e x join e y on x.b = y.a
+  where x.a <> y.b group by all
+), f as (select c.* from c anti join e on c."user" = e.a and c.suggestion = e.b)
+select "user", pos, suggestion, common from (
+  select *, cast(row_number() over (partition by "user" order by common desc, suggestion) as int) as pos from f
+) where pos <= 10
+"""

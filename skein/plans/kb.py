@@ -14,7 +14,9 @@ from skein.functions.rdf import RDF_TYPE, RDFS, OWL, TRIPLE_COLUMNS
 from skein.operators import graph as g
 from skein.operators import inference as inf
 from skein.operators import triples as tr
+from skein.operators.blank_nodes import merged_graph, same_nodes
 from skein.operators.fixpoint import write_round_table
+from skein.operators.paths import Part, path_pairs
 from skein.operators.schema_checks import schema_violations
 from skein.session import scratch_path
 from skein.sources import ntriples as nt
@@ -23,6 +25,7 @@ from skein.sources.tables import load_table
 ARCHIVE = "http://archive.example.org/"
 LICENCE = ARCHIVE + "prop/licence"
 OPEN_LICENCE = ARCHIVE + "res/Licence:Open-Attribution-2.0"
+REVOKED_LICENCE = ARCHIVE + "res/Licence:Revoked"
 AUTHOR = ARCHIVE + "prop/author"
 NAME = ARCHIVE + "prop/name"
 PARTITION_COLUMNS = ["s_kind", "p", "o_kind", "o_datatype", "has_lang"]
@@ -158,6 +161,55 @@ def kb_transitive_closure(spark: SparkSession, folder: str) -> DataFrame:
     return closed.select(F.col("src.s").alias("s"), "p", F.col("dst.o").alias("o")).distinct()
 
 
+def _node_edges(graph: DataFrame) -> DataFrame:
+    """Triples between IRIs and blank nodes as ``(src, p, dst)``, each end with its kind."""
+    nodes = graph.where((F.col("s_kind") != "literal") & (F.col("o_kind") != "literal"))
+    return nodes.select(F.struct(F.col("s").alias("term"), F.col("s_kind").alias("kind")).alias("src"), "p",
+                        F.struct(F.col("o").alias("term"), F.col("o_kind").alias("kind")).alias("dst"))
+
+
+def kb_rights_holders(spark: SparkSession, folder: str) -> DataFrame:
+    """Everyone who made a work, or a work shown in it however indirectly, under all names linked by owl:sameAs."""
+    prop = ARCHIVE + "prop/"
+    shown = Part([prop + "depicts"], [prop + "depictedIn"], repeated=True)
+    made = Part([prop + "author", prop + "photographer", prop + "illustrator"])
+    same = Part([OWL + "sameAs"], [OWL + "sameAs"], repeated=True)
+    edges = write_round_table(_node_edges(kb_graph(spark, folder)))
+    return path_pairs(edges, [shown, made, same]).select(
+        F.col("src.term").alias("work"), F.col("src.kind").alias("work_kind"),
+        F.col("dst.term").alias("holder"), F.col("dst.kind").alias("holder_kind"))
+
+
+def kb_withdraw_works(spark: SparkSession, folder: str) -> DataFrame:
+    """Triples that no longer hold once works with a revoked licence leave the archive.
+
+    The stored graph of all inferred triples is replaced by its next version, derived from
+    the version before.
+    """
+    graph = write_round_table(kb_graph(spark, folder))
+    store = scratch_path(spark, "inferred-archive")
+    inf.closure(graph, inf.RDFS_SIMPLE).write.parquet(f"{store}/version=0")
+    before = spark.read.parquet(f"{store}/version=0")
+    works = tr.find(graph, p=LICENCE, o=REVOKED_LICENCE, o_kind="iri").select("s", "s_kind").distinct()
+    removed = write_round_table(graph.join(works, ["s", "s_kind"], "left_semi").select(*TRIPLE_COLUMNS).union(
+        graph.join(works.toDF("o", "o_kind"), ["o", "o_kind"], "left_semi").select(*TRIPLE_COLUMNS)).distinct())
+    inf.withdraw(before, graph, removed, inf.RDFS_SIMPLE).write.parquet(f"{store}/version=1")
+    lost = before.join(spark.read.parquet(f"{store}/version=1"), TRIPLE_COLUMNS, "left_anti")
+    return lost.join(graph.select(*TRIPLE_COLUMNS, F.lit(True).alias("asserted")), TRIPLE_COLUMNS, "left").select(
+        *TRIPLE_COLUMNS, F.coalesce("asserted", F.lit(False)).alias("asserted"))
+
+
+def kb_merge_local_nodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Which blank nodes of all dumps are the same node, if labels hold only within their file.
+
+    The merged graph is written as N-Triples.
+    """
+    parsed = write_round_table(parse_kb_ntriples(spark, folder))
+    nodes = write_round_table(same_nodes(parsed))
+    write_ntriples(merged_graph(parsed, nodes), scratch_path(spark, "merged-nodes"))
+    return nodes.drop("group")
+
+
 def kb_rdfs_simple(spark: SparkSession, folder: str) -> DataFrame:
     return inf.closure(kb_graph(spark, folder), inf.RDFS_SIMPLE)
 
