@@ -14,7 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skein.functions.json import to_compact_json
+from skein.session import path_exists
 
+#: Parts of a document table that is updated in place.
+PARTS = 256
 DOC_COLUMNS = ["doc_id", "index", "doc_type", "body"]
 
 
@@ -49,6 +52,22 @@ def merge_snapshot(snapshot: DataFrame | None, batch_docs: DataFrame) -> DataFra
     return latest.select("doc_id", "__w.index", "__w.doc_type", "__w.body", "__w.offset")
 
 
+def merge_into(docs: DataFrame, path: str) -> None:
+    """Upsert ``docs`` into the document table at ``path``, rewriting only the parts that hold them.
+
+    The number of a document's part comes from its id.  New parts are complete before they
+    replace old ones.
+    """
+    spark = docs.sparkSession
+    docs = docs.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int")).persist()
+    touched = [r.part for r in docs.select("part").distinct().collect()]
+    stored = spark.read.schema(docs.schema).parquet(path).where(F.col("part").isin(touched)) if path_exists(spark, path) else None
+    merged = merge_snapshot(stored.select(docs.columns[:-1]) if stored is not None else None, docs.drop("part"))
+    merged.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int")).repartition("part").write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy("part").parquet(path)
+    docs.unpersist()
+
+
 def write_bulk_files(docs: DataFrame, path: str) -> None:
     """Write documents as bulk NDJSON: an action line naming index and id, then the source line.
 
@@ -59,7 +78,3 @@ def write_bulk_files(docs: DataFrame, path: str) -> None:
     line = F.concat(action, F.lit("\n"), F.coalesce(F.col("body"), F.lit("null")))
     docs.select(line.alias("value")).write.mode("overwrite").text(path)
 
-
-def write_documents(docs: DataFrame, path: str) -> None:
-    """Store documents as a Parquet document table at ``path``, replacing the previous snapshot."""
-    docs.write.mode("overwrite").parquet(path)

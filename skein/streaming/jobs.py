@@ -33,7 +33,6 @@ from skein.operators.windows import windowed_count
 from skein.plans.logs import level_window_counts
 from skein.plans.topics import TRACKED_PRODUCTS, product_window_counts, status_messages
 from skein.plans.words import ROUTES, classify, timed_word_tokens, word_window_counts
-from skein.session import path_exists
 from skein.sinks import search
 from skein.sources import logs as lg
 from skein.sources import topics as tp
@@ -227,22 +226,16 @@ def wallclock_word_count(records: DataFrame, out: str, checkpoint: str, trigger:
                          lambda batch: {"raw-word-counts": word_messages(batch)}, transport, target)
 
 
-def peg_log_upsert(records: DataFrame, snapshot_root: str, checkpoint: str,
+def peg_log_upsert(records: DataFrame, snapshot: str, checkpoint: str,
                    trigger: dict | None = None) -> StreamingQuery:
-    """Merge each micro-batch's keyed log documents into the stored snapshot (latest offset wins).
+    """Merge each micro-batch's keyed log documents into the table ``snapshot`` (latest offset wins).
 
-    Snapshot versions live under ``<root>/version=<batch id>``; batch N reads
-    version N-1 and writes version N, so a replay rewrites the same version.
+    The table is cut into ``search.PARTS`` parts by document id; a batch reads and
+    replaces only the parts that hold its documents.  A replayed batch changes nothing.
     """
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        fresh = batch.where(F.col("topic") == "peg_logs")
-        decoded = tp.decode(fresh)
-        docs = search.upsert_documents(decoded.where(is_json_object(F.col("value"))), "peg_logs", "peg")
-        prev_path = f"{snapshot_root.rstrip('/')}/version={batch_id - 1}"
-        previous = spark.read.parquet(prev_path) if batch_id > 0 and path_exists(spark, prev_path) else None
-        merged = search.merge_snapshot(previous, docs)
-        search.write_documents(merged, f"{snapshot_root.rstrip('/')}/version={batch_id}")
+        decoded = tp.decode(batch.where(F.col("topic") == "peg_logs"))
+        search.merge_into(search.upsert_documents(decoded.where(is_json_object(F.col("value"))), "peg_logs", "peg"), snapshot)
 
     return _start(tp.distinct_records(records), checkpoint, "peg_log_upsert", trigger or {"processingTime": "1 second"}, batch_fn)

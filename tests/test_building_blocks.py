@@ -72,3 +72,22 @@ def test_format_logs_round_trip(spark):
     again = logs.decode_logs(rec.drop("value").join(logs.format_logs(events).withColumn("offset", F.lit(1).cast("bigint")), "offset"))
     cols = [c for c in events.columns if c != "key"]
     assert events.select(cols).collect() == again.select(cols).collect()
+
+
+def test_line_numbers_of_files_read_in_splits(spark, tmp_out):
+    """Files of different lengths, cut into splits that fall inside lines."""
+    texts = {f"{n}.txt": "".join(f"{n} {i} {'x' * (i * 7 % 50)}\r\n" if i % 9 else "\n" for i in range(n)) for n in (0, 1, 700, 2000)}
+    texts["open.txt"] = "a\n\nlast"
+    for name, text in texts.items():
+        with open(os.path.join(tmp_out, name), "w", newline="") as out:
+            out.write(text)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        lines = read_lines(spark, tmp_out)
+        assert lines.rdd.getNumPartitions() > 50
+        got = sorted((r.file.rsplit("/", 1)[1], r.line_no, r.line) for r in lines.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    want = [(n, i, x) for n, t in texts.items() for i, x in enumerate(t.removesuffix("\n").split("\n") if t else [], 1)]
+    assert got == sorted(want)

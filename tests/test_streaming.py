@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 from pyspark.sql import functions as F
 
 from skein.plans import logs, topics as topic_plans, words
+from skein.sinks import search
 from skein.sinks.tables import read_avro
 from skein.plans import streams
 from skein.sources.tables import load_table
@@ -150,13 +152,24 @@ def test_peg_upsert_snapshot_matches_batch(spark, small_dir, tmp_out):
     root = os.path.join(tmp_out, "snap")
     jobs.peg_log_upsert(_stream(spark, src, ["peg_logs"]), root, os.path.join(tmp_out, "cp"),
                         NOW).awaitTermination()
-    last = max(int(d.split("=")[1]) for d in os.listdir(root) if d.startswith("version="))
-    got = spark.read.parquet(f"{root}/version={last}")
+    got = spark.read.parquet(root).drop("part")
     want = logs.peg_log_upsert(spark, small_dir)
     assert got.count() == want.count()
     assert got.exceptAll(want.select(*got.columns)).count() == 0
 
 
+def test_upsert_rewrites_only_touched_parts(spark, tmp_out):
+    path = os.path.join(tmp_out, "docs")
+    docs = lambda rows: spark.createDataFrame(rows, "doc_id string, index string, doc_type string, body string, offset long")
+    files = lambda: {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{path}/part=*/*.parquet")}
+    search.merge_into(docs([(f"d{i}", "i", "t", "old", 1) for i in range(40)]), path)
+    before = files()
+    for _ in range(2):  # the same batch again changes nothing
+        search.merge_into(docs([("d7", "i", "t", "new", 2), ("d7", "i", "t", "older", 0)]), path)
+        assert len(files().items() - before.items()) == 1 and len(before) == len(files())
+        assert {r.doc_id: r.body for r in spark.read.parquet(path).collect()} == {f"d{i}": "new" if i == 7 else "old" for i in range(40)}
+
+
 def test_directory_ingest(spark, tmp_out):
     # Made-up medal rows: a bad Edition, a short row, a nested folder and a dot-file that must be skipped.
     src = os.path.join(tmp_out, "incoming")
