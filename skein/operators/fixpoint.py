@@ -13,7 +13,6 @@ only ever receives one number per round.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from itertools import count
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -26,12 +25,16 @@ class FixpointNotReached(RuntimeError):
     """Raised when an iteration cap is hit; a partial result is never returned."""
 
 
+def _new_table(df: DataFrame) -> str:
+    """The path of a new Parquet table under the checkpoint root that holds ``df``."""
+    path = scratch_path(df.sparkSession, "round")
+    df.write.parquet(path)
+    return path
+
+
 def write_round_table(df: DataFrame) -> DataFrame:
     """Write ``df`` to a new Parquet folder under the checkpoint root and read it back."""
-    spark = df.sparkSession
-    path = scratch_path(spark, "round")
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.parquet(_new_table(df))
 
 
 def _delete(spark: SparkSession, path: str) -> None:
@@ -82,19 +85,20 @@ def semi_naive(base: DataFrame, step: Callable[[DataFrame, DataFrame], DataFrame
     not yet known (an anti-join on ``key``) and stops when none is new.  ``step``
     must not make new terms without end.
     """
-    # A round refers to the known facts several times, so every round writes a round table:
-    # without that the plan would grow by a constant factor per round.
+    # A round refers to the known facts several times, so they are read from tables: without that
+    # the plan would grow by a constant factor per round.  Each round adds a table of its new facts.
     spark = base.sparkSession
-    known_store, fresh_store = RoundStore(spark, every=1), RoundStore(spark, every=1)
-    known = known_store.keep(base.dropDuplicates(list(key)), 0)
+    rounds = [_new_table(base.dropDuplicates(list(key)))]
+    known = spark.read.parquet(*rounds)
     delta = known if new is None else new
-    for round_no in count(1):
+    while True:
         derived = step(known, delta).dropDuplicates(list(key))
-        fresh = fresh_store.keep(derived.join(known, list(key), "left_anti"), round_no)
-        if fresh.isEmpty():
+        path = _new_table(derived.join(known, list(key), "left_anti"))
+        delta = spark.read.parquet(path)
+        if delta.isEmpty():
             return known
-        known = known_store.keep(known.unionByName(fresh), round_no)
-        delta = fresh
+        rounds.append(path)
+        known = spark.read.parquet(*rounds)
 
 
 # Largest table, in exactly counted rows, that a loop broadcasts to its joins every round.
