@@ -210,6 +210,45 @@ def kb_merge_local_nodes(spark: SparkSession, folder: str) -> DataFrame:
     return nodes.drop("group")
 
 
+def work_documents(closed: DataFrame) -> DataFrame:
+    """One nested document per work of the inferred graph ``closed``: types, descriptions, contributors, categories, licences."""
+    prop = ARCHIVE + "prop/"
+    closed = write_round_table(closed)
+    links = closed.where("s_kind != 'literal' and o_kind != 'literal'")
+    works = links.where((F.col("p") == RDF_TYPE) & (F.col("o") == ARCHIVE + "class/Work")).select("s", "s_kind").distinct()
+    of = lambda facts, p: facts.where(F.col("p") == p).join(works, ["s", "s_kind"], "left_semi")
+
+    names = closed.where((F.col("p") == NAME) & (F.col("o_kind") == "literal")).groupBy(
+        F.col("s").alias("o"), F.col("s_kind").alias("o_kind")).agg(F.array_sort(F.collect_set("o")).alias("names"))
+    no_names = F.array().cast("array<string>")
+    contributors = of(links, prop + "contributor").join(names, ["o", "o_kind"], "left").withColumn(
+        "value", F.struct(F.col("o").alias("term"), F.coalesce("names", no_names).alias("names")))
+    above = g.transitive_closure(_node_edges(links.where(F.col("p") == prop + "broader")))
+    own = of(links, prop + "category").select("s", "s_kind", F.struct(F.col("o").alias("term"), F.col("o_kind").alias("kind")).alias("src"))
+    categories = own.union(own.join(above, "src").select("s", "s_kind", "dst")).withColumn("value", F.col("src.term"))
+    descriptions = of(closed.where("o_kind = 'literal'"), prop + "description").withColumn(
+        "value", F.struct(F.col("o").alias("text"), F.col("o_lang").alias("lang")))
+
+    documents = works
+    for field, values in {"types": of(links, RDF_TYPE).withColumn("value", F.col("o")), "descriptions": descriptions,
+                          "contributors": contributors, "categories": categories,
+                          "licences": of(links, LICENCE).withColumn("value", F.col("o"))}.items():
+        lists = values.groupBy("s", "s_kind").agg(F.array_sort(F.collect_set("value")).alias(field))
+        documents = documents.join(lists, ["s", "s_kind"], "left").withColumn(
+            field, F.coalesce(field, F.array().cast(lists.schema[field].dataType)))
+    return documents.withColumnsRenamed({"s": "work", "s_kind": "kind"})
+
+
+def kb_work_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The archive's works as documents for the search index, written as JSON lines.
+
+    The files become visible together when the whole job has succeeded.
+    """
+    documents = write_round_table(work_documents(kb_rdfs_simple(spark, folder)))
+    documents.write.json(scratch_path(spark, "work-documents"))
+    return documents
+
+
 def kb_rdfs_simple(spark: SparkSession, folder: str) -> DataFrame:
     return inf.closure(kb_graph(spark, folder), inf.RDFS_SIMPLE)
 

@@ -214,6 +214,29 @@ def log_level_window_counts(records: DataFrame, out: str, checkpoint: str, trigg
     return _emit_updates(level_window_counts(events), out, checkpoint, "log_level_window_counts", trigger)
 
 
+def error_hits(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, keep_for: str | None = None) -> StreamingQuery:
+    """Append ``(session, partition, offset, app, timestamp)`` for every application error that may have hit a session.
+
+    That is an error on a host on which the session was active up to five minutes later.
+    Both sides are joined by host and five-minute bucket, so a busy host is spread over
+    many keys.  A pair may be repeated in later batches.
+    """
+    events = lg.decode_logs(_chosen(records, ["app_logs", "peg_logs"], keep_for), keep_record_time=True)
+    bucket = F.floor(F.unix_timestamp("timestamp") / 300)
+    errors = events.where("topic = 'app_logs' and level = 'ERROR'").select(
+        "hostname", "partition", "offset", "app", "timestamp", F.explode(F.array(bucket, bucket + 1)).alias("bucket"))
+    active = events.where("topic = 'peg_logs' and key != ''").select(
+        F.col("key").alias("session"), F.col("hostname").alias("host"), F.col("timestamp").alias("at"), bucket.alias("at_bucket"))
+    hits = errors.join(active, F.expr(
+        "hostname = host and bucket = at_bucket and at >= timestamp and at <= timestamp + interval 5 minutes"))
+    hits = hits.select("session", "partition", "offset", "app", "timestamp")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.distinct().write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+
+    return _start(hits, checkpoint, "error_hits", trigger or {"processingTime": "1 minute"}, sink)
+
+
 def wallclock_word_count(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
                          transport: str = "files", target: str | None = None) -> StreamingQuery:
     """Word counts in 5-second windows of processing time, also sent to the topic ``raw-word-counts``.

@@ -133,3 +133,33 @@ def test_word_reach(spark, small_dir):
         day = len(set().union(*(w for h, w in hours.items() if 0 <= r.t // 3600 - h < 24)))
         total = len(set().union(*(w for h, w in hours.items() if h <= r.t // 3600)))
         assert abs(r.day_words - day) <= 0.05 * day and abs(r.total_words - total) <= 0.05 * total
+
+
+def test_work_documents(spark, small_dir):
+    closed = [tuple(r) for r in kb.kb_rdfs_simple(spark, small_dir).select(*TRIPLE_COLUMNS).collect()]
+    prop, by_subject = kb.ARCHIVE + "prop/", {}
+    for s, sk, p, *o in closed:
+        by_subject.setdefault((s, sk), {}).setdefault(p, []).append(tuple(o))
+
+    def links(node, p):
+        return {(o, k) for o, k, _, _ in by_subject.get(node, {}).get(p, []) if k != "literal"}
+
+    def texts(node, p):
+        return {(o, lang) for o, k, _, lang in by_subject.get(node, {}).get(p, []) if k == "literal"}
+
+    want = {}
+    for node in by_subject:
+        if node[1] == "literal" or kb.ARCHIVE + "class/Work" not in {o for o, _ in links(node, RDF_TYPE)}:
+            continue
+        above, todo = set(), list(links(node, prop + "category"))
+        while todo:
+            if (term := todo.pop()) not in above:
+                above.add(term)
+                todo += links(term, prop + "broader")
+        people = [(o, sorted({t for t, _ in texts((o, k), kb.NAME)})) for o, k in links(node, prop + "contributor")]
+        want[node] = (sorted({o for o, _ in links(node, RDF_TYPE)}), sorted(texts(node, prop + "description")), sorted(people),
+                      sorted({o for o, _ in above}), sorted({o for o, _ in links(node, kb.LICENCE)}))
+    rows = kb.kb_work_documents(spark, small_dir).collect()
+    got = {(r.work, r.kind): (r.types, [tuple(d) for d in r.descriptions], [(c.term, c.names) for c in r.contributors], r.categories, r.licences)
+           for r in rows}
+    assert len(got) == len(rows) and got == want and any(w[2] for w in want.values())

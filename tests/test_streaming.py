@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+from datetime import timedelta
 
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from skein.plans import logs, topics as topic_plans, words
 from skein.sinks import search
 from skein.sinks.tables import read_avro
 from skein.plans import streams
+from skein.sources import logs as log_source, topics as tp
 from skein.sources.tables import load_table
 from skein.sources.topics import ENVELOPE_SCHEMA, read_topics
 from skein.streaming import ingest, jobs
@@ -222,3 +224,19 @@ def test_windowed_streams_over_part_files(spark, small_dir, tmp_out):
         os.path.join(tmp_out, "topic_records.parquet"))
     got, want = streams.windowed_word_count(spark, tmp_out), words.windowed_word_count(spark, small_dir)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_sessions_that_errors_may_have_hit(spark, mid_dir):
+    records = tp.on_time_records(load_table(spark, mid_dir, "topic_records"), ["app_logs", "peg_logs"])
+    events = log_source.decode_logs(records, keep_record_time=True).select(
+        "topic", "partition", "offset", "key", "level", "hostname", "app", "timestamp").collect()
+    active, want = {}, {}
+    for e in events:
+        if e.topic == "peg_logs" and e.key and e.hostname is not None:
+            active.setdefault(e.hostname, []).append((e.key, e.timestamp))
+    for e in events:
+        if e.topic == "app_logs" and e.level == "ERROR":
+            for key in {k for k, t in active.get(e.hostname, []) if timedelta(0) <= t - e.timestamp <= timedelta(minutes=5)}:
+                want.setdefault(key, []).append((e.timestamp, e.app))
+    got = {r.session: (r.errors, r.apps, r.first_error) for r in streams.error_affected_sessions(spark, mid_dir).collect()}
+    assert got == {k: (len(v), sorted({a for _, a in v if a is not None}), min(t for t, _ in v)) for k, v in want.items()} and got
