@@ -15,10 +15,11 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared scratch folder and read it back.
 
     Cuts the lineage, so a lost executor costs only the tasks of the current
-    step, and gives generated ids that no later step can see differently.
+    step, and gives generated ids that no later step can see differently.  Such tables
+    are read once or twice, so they are packed tightly.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
