@@ -46,21 +46,23 @@ def speakers(lines: list[str]) -> dict[str, int]:
     """The names that mark speakers in a transcript of these non-empty lines, with the kind of each.
 
     Kinds are 1 to 3 for a role and ``OTHER_NAME``.  Names that tell a role count wherever
-    they stand.  If none tells the user or the assistant, a question and an answer
-    mark count together or beside a system marker, and then names of up to two capitalised words, if one begins the
-    first line without a role's marker and another name or a system marker occurs.
+    they stand.  If none tells the user or the assistant, others count in a transcript
+    that begins with one of them or with a system marker: first a question and an answer
+    mark, then names of up to two capitalised words.  Both need two lines that begin so,
+    but after a system marker one question or answer mark is enough.
     """
     names = [_name(line) for line in lines]
+    begin = names[0] if names else ""
     roles = {n: 1 + ROLES.index(SPEAKERS[n.lower()]) for n in names if n.lower() in SPEAKERS}
     if set(roles.values()) - {1}:
         return roles
-    first = next((n for n in names if n not in roles), "")  # empty if that line has no name
     for asks, answers in PAIRS.items():
         found = {n: 2 + (n.lower() == answers) for n in names if n.lower() in (asks, answers)}
-        if first in found and (roles or len(set(found.values())) == 2):
+        if found and (begin in roles or begin in found and len(set(found.values())) == 2):
             return roles | found
     others = {n: OTHER_NAME for n in names if n and n not in roles and len(n.split()) <= 2 and n[0].isupper()}
-    return roles | others if first in others and len(others | roles) > 1 else roles
+    speaking = sum(n in others for n in names)
+    return roles | others if speaking > 1 and (begin in roles or begin in others and len(others) > 1) else roles
 
 
 def symbols(text: str) -> list[tuple[int, int]]:
