@@ -6,6 +6,7 @@ import glob
 import os
 from datetime import timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from skein.plans import logs, topics as topic_plans, words
@@ -219,6 +220,14 @@ def test_table_of_part_files_in_any_offset_order(spark, small_dir, tmp_out):
     assert sizes == recs.select("topic", "partition", "offset").distinct().count()
 
 
+@pytest.mark.parametrize("query", [streams.peg_log_upsert])
+def test_small_part_files_share_a_batch(spark, small_dir, tmp_out, monkeypatch, query):
+    load_table(spark, small_dir, "topic_records").repartition(4).write.parquet(os.path.join(tmp_out, "topic_records.parquet"))
+    monkeypatch.setattr(streams, "scratch_path", lambda spark, name: os.path.join(tmp_out, name))
+    assert query(spark, tmp_out).count()
+    assert len(glob.glob(os.path.join(tmp_out, "*", "checkpoint", "commits", "[0-9]*"))) == 1
+
+
 def test_windowed_streams_over_part_files(spark, small_dir, tmp_out):
     load_table(spark, small_dir, "topic_records").repartition(3, F.xxhash64("offset")).write.parquet(
         os.path.join(tmp_out, "topic_records.parquet"))
