@@ -220,7 +220,8 @@ def test_table_of_part_files_in_any_offset_order(spark, small_dir, tmp_out):
     assert sizes == recs.select("topic", "partition", "offset").distinct().count()
 
 
-@pytest.mark.parametrize("query", [streams.peg_log_upsert, streams.decode_topic_records, streams.wallclock_word_count, streams.micro_batch_word_count])
+@pytest.mark.parametrize("query", [streams.peg_log_upsert, streams.decode_topic_records, streams.wallclock_word_count,
+                                   streams.micro_batch_word_count, streams.archive_topic_batches])
 def test_small_part_files_share_a_batch(spark, small_dir, tmp_out, monkeypatch, query):
     load_table(spark, small_dir, "topic_records").repartition(4).write.parquet(os.path.join(tmp_out, "topic_records.parquet"))
     monkeypatch.setattr(streams, "scratch_path", lambda spark, name: os.path.join(tmp_out, name))
