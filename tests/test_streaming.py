@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from skein.plans import logs, topics as topic_plans, words
 from skein.sinks import search
-from skein.sinks.tables import read_avro
+from skein.sinks.tables import read_avro, replace_partition
 from skein.plans import streams
-from skein.sources import logs as log_source, topics as tp
+from skein.sources import logs as log_source, medals, topics as tp
 from skein.sources.tables import load_table
 from skein.sources.topics import ENVELOPE_SCHEMA, read_topics
 from skein.streaming import ingest, jobs
@@ -208,6 +208,16 @@ def test_directory_ingest(spark, tmp_out):
     spark.sql(f"DROP TABLE {table}")
 
 
+def test_a_partition_is_replaced_alone_even_by_nothing(spark, tmp_out):
+    table = "medals_partition_test"
+    ingest.create_medal_table(spark, table, os.path.join(tmp_out, "tbl"))
+    row = spark.createDataFrame([("Rome", 1960, *"abcdefgh")], medals.MEDAL_SCHEMA)
+    for number, rows in ((0, row), (1, row.union(row)), (1, row), (0, row.limit(0))):
+        replace_partition(rows, table, "batch_id", number)
+    assert [(r.City, r.Edition, r.Medal, r.batch_id) for r in spark.table(table).collect()] == [("Rome", 1960, "h", 1)]
+    spark.sql(f"DROP TABLE {table}")
+
+
 def test_table_of_part_files_in_any_offset_order(spark, small_dir, tmp_out):
     recs = load_table(spark, small_dir, "topic_records")
     recs.repartition(4, F.xxhash64("offset")).write.parquet(os.path.join(tmp_out, "topic_records.parquet"))
