@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.operators import clustering as cl
 from skein.operators import graph as g
 from skein.operators.fixpoint import write_round_table
+from skein.operators.suggestions import suggested_links
 from skein.sources import ntriples as nt
 from skein.sources.tables import load_table
 
@@ -42,11 +43,7 @@ def follower_modularity(spark: SparkSession, folder: str) -> DataFrame:
 def follower_suggestions(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ``k`` accounts that most of those whom a user follows follow already, without those that the user follows."""
     edges = write_round_table(follow_edges(spark, folder).where("src != dst").distinct())
-    common = edges.toDF("user", "by").join(edges.toDF("by", "suggestion"), "by").where("user != suggestion").groupBy(
-        "user", "suggestion").agg(F.count("*").alias("common"))
-    fresh = common.join(edges.toDF("user", "suggestion"), ["user", "suggestion"], "left_anti")
-    pos = F.row_number().over(Window.partitionBy("user").orderBy(F.desc("common"), "suggestion"))
-    return fresh.withColumn("pos", pos).where(F.col("pos") <= k).select("user", "pos", "suggestion", "common")
+    return suggested_links(edges, k).toDF("user", "pos", "suggestion", "common")
 
 
 # DuckDB: distinct follower pairs without self-loops, and the ten suggestions with most common accounts.
