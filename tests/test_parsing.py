@@ -62,6 +62,13 @@ def test_tokenisers_follow_their_rules(spark):
     assert got[2].sl == [""]
 
 
+def test_words_are_found_in_one_pass(spark):
+    df = spark.createDataFrame([("!a",), ("a!",), ("!!",), ("\n É_b 9\n",), (None,)], "v string").select(tx.split_words(F.col("v")).alias("w"))
+    assert [r.w for r in df.collect()] == [["", "a"], ["a"], [], ["", "_b", "9"], None]
+    # Long texts are costly to scan, so the plan must not lower-case and search them more than once.
+    assert df._jdf.queryExecution().analyzed().toString().count("lower(") == 1
+
+
 def test_numeric_tokens(spark):
     df = spark.createDataFrame([("007",), ("-1",), ("1.5",), ("12a",), (" 7",), ("12\n",), ("١٢",), ("99999999999999999999",), ("",)], "t string")
     got = [r.t for r in df.where(tx.is_ascii_number(F.col("t"))).collect()]
