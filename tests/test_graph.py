@@ -99,6 +99,23 @@ def _no_positive_merge(edges, clusters):
     return all(2 * m * w - deg[a] * deg[b] <= 0 for (a, b), w in between.items())
 
 
+def test_components_of_few_links_are_joined_without_a_shuffle(spark, monkeypatch):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(1, 30) if i != 15] + [(40, 3), (3, 40), (50, 50)], "src long, dst long")
+    states, keep = [], g.RoundStore.keep
+    monkeypatch.setattr(g.RoundStore, "keep", lambda store, df, n: states.append(df) or keep(store, df, n))
+    expected = {i: 1 if i < 16 or i == 40 else 16 for i in [*range(1, 31), 40]}
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert {r.id: r.component for r in g.linked_components(edges).collect()} == expected
+        assert len(states) > 2
+        assert not any("SortMergeJoin" in df._jdf.queryExecution().executedPlan().toString() for df in states)
+        monkeypatch.setattr(g, "BROADCAST_ROWS", 0)
+        assert {r.id: r.component for r in g.linked_components(edges).collect()} == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_modularity_clusters_sample_graph(spark):
     # The 8-vertex, 13-edge graph shape used to illustrate the clustering.
     pairs = [(0, 1), (0, 2), (0, 3), (1, 2), (1, 3), (1, 6), (2, 3), (3, 4), (4, 5), (4, 7), (5, 6), (5, 7), (6, 7)]
