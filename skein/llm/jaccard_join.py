@@ -42,6 +42,8 @@ PERCENT = 80
 FREQUENT_ABOVE, FREQUENT_KEPT = 10, 500_000
 #: Shingles sorted together when counting, and cells of the histogram that bounds an overlap from above.
 BLOCK_SHINGLES, CELLS = 2_000_000, 256
+#: Bits of a shingle's code by which it is counted. Shingles that share them share a count, which only orders them.
+COUNTED_BITS = 40
 #: Lists up to this length are compared in full at once; longer ones first go through rounds with so many pivots each.
 SHORT_LIST, PIVOTS = 8, (1, 20, 60)
 
@@ -67,17 +69,35 @@ def boundary(scanned: float, percent: int = PERCENT) -> int:
     return size
 
 
+def counted(shingles: np.ndarray) -> np.ndarray:
+    """The first ``COUNTED_BITS`` bits of shingle codes."""
+    return shingles >> np.uint64(64 - COUNTED_BITS)
+
+
+def packed(values: np.ndarray) -> bytes:
+    """Sorted counted codes byte by byte, highest bytes first: those hardly change, so a shuffle compresses them away."""
+    return values.astype(">u8").view(np.uint8).reshape(-1, 8)[:, 8 - COUNTED_BITS // 8:].T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    """The codes that ``packed`` got."""
+    planes = np.frombuffer(data, np.uint8).reshape(COUNTED_BITS // 8, -1)
+    values = np.zeros((planes.shape[1], 8), np.uint8)
+    values[:, 8 - len(planes):] = planes.T
+    return values.view(">u8").ravel().astype(np.uint64)
+
+
 def _shingle_counts(docs: DataFrame, k: int) -> DataFrame:
-    """``(shingle, texts, scanned)``: frequent shingles with their number of texts, and for each block of shingle
-    codes one row without a shingle that sums the texts and squared texts of the others."""
+    """``(shingle, texts, scanned)``: frequent shingles (their counted bits) with their number of texts, and for each
+    block of shingle codes one row without a shingle that sums the texts and squared texts of the others."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = max(3, int(size / 6 / BLOCK_SHINGLES).bit_length())
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def block(sets: list[np.ndarray]) -> pa.RecordBatch:
-            values, counts = np.unique(np.concatenate(sets), return_counts=True)
-            cuts = np.searchsorted(values, np.arange(1, 2**bits, dtype=np.uint64) << np.uint64(64 - bits))
-            parts = [(i, v.tobytes(), c.astype(np.uint32).tobytes()) for i, (v, c) in enumerate(
+            values, counts = np.unique(counted(np.concatenate(sets)), return_counts=True)
+            cuts = np.searchsorted(values, np.arange(1, 2**bits, dtype=np.uint64) << np.uint64(COUNTED_BITS - bits))
+            parts = [(i, packed(v), c.astype(np.uint32).tobytes()) for i, (v, c) in enumerate(
                 zip(np.split(values, cuts), np.split(counts, cuts), strict=True)) if len(v)]
             return pa.RecordBatch.from_arrays(
                 [pa.array([p[0] for p in parts], pa.int32()), *(pa.array([p[i] for p in parts], pa.binary())
@@ -93,7 +113,7 @@ def _shingle_counts(docs: DataFrame, k: int) -> DataFrame:
             yield block(held)
 
     def count(table: pa.Table) -> pa.Table:
-        values = np.concatenate([np.frombuffer(b, np.uint64) for b in table["shingles"].to_pylist()])
+        values = np.concatenate([unpacked(b) for b in table["shingles"].to_pylist()])
         counts = np.concatenate([np.frombuffer(b, np.uint32) for b in table["counts"].to_pylist()])
         order = np.argsort(values)
         values, counts = values[order], counts[order].astype(np.int64)
@@ -106,31 +126,31 @@ def _shingle_counts(docs: DataFrame, k: int) -> DataFrame:
             "texts": pa.array([int(rest.sum()), *counts[often].tolist()], pa.int64()),
             "scanned": pa.array([int((rest * rest).sum()), *[0] * int(often.sum())], pa.int64())})
 
-    packed = docs.select("text").mapInArrow(pack, "block int, shingles binary, counts binary")
-    return packed.groupBy("block").applyInArrow(count, "shingle long, texts long, scanned long")
+    blocks = docs.select("text").mapInArrow(pack, "block int, shingles binary, counts binary")
+    return blocks.groupBy("block").applyInArrow(count, "shingle long, texts long, scanned long")
 
 
 def shingle_table(docs: DataFrame, k: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """One row per document, written to scratch: ``doc_id``, ``text_key`` (MD5 of the text), ``n_shingles``,
-    ``set_key`` (digest of the set), ``keys`` (what a linked set shares at least one of) and ``cells``."""
-    counted = written(_shingle_counts(docs, k), "shingle-counts")
-    rest = counted.where("shingle is null").agg(F.sum("texts"), F.sum("scanned")).first()
+    ``set_key`` (digest of the set), ``keys`` (what a linked set shares at least one of), their ``places`` and ``cells``."""
+    counts = written(_shingle_counts(docs, k), "shingle-counts")
+    rest = counts.where("shingle is null").agg(F.sum("texts"), F.sum("scanned")).first()
     small = boundary((rest[1] or 0) / max(rest[0] or 0, 1), percent)
-    top = counted.where("shingle is not null").orderBy(F.desc("texts"), "shingle").limit(FREQUENT_KEPT).toPandas()
-    order = np.argsort(top["shingle"].to_numpy(np.int64).view(np.uint64))
+    top = counts.where("shingle is not null").orderBy(F.desc("texts"), "shingle").limit(FREQUENT_KEPT).toPandas()
+    top = top.sort_values("shingle")
     frequent = docs.sparkSession.sparkContext.broadcast((
-        top["shingle"].to_numpy(np.int64).view(np.uint64)[order], top["texts"].to_numpy(np.int64)[order]))
+        top["shingle"].to_numpy(np.int64).view(np.uint64), top["texts"].to_numpy(np.int64)))
 
     def rarest(shingles: np.ndarray, n: int) -> np.ndarray:
         known, texts = frequent.value
         if not len(known):
             return shingles[:n]
-        at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
-        often = known[at] == shingles
+        short = counted(shingles)
+        at = np.minimum(np.searchsorted(known, short), len(known) - 1)
+        often = known[at] == short
         first = shingles[~often][:n]
         if len(first) < n:
-            at = at[often]
-            first = np.r_[first, known[at[np.argsort(texts[at], kind="stable")]][:n - len(first)]]
+            first = np.r_[first, shingles[often][np.argsort(texts[at[often]], kind="stable")][:n - len(first)]]
         return first
 
     def keys(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -153,39 +173,48 @@ def shingle_table(docs: DataFrame, k: int = SHINGLE_WORDS, percent: int = PERCEN
             for start in range(0, len(batch), 1000):
                 part = batch.slice(start, 1000)
                 sets = [shingle_set(t, k) for (t,) in rows_of(iter([part]), "text")]
-                cells = [np.bincount((s & np.uint64(CELLS - 1)).astype(np.intp), minlength=CELLS).astype(np.uint32).tobytes()
-                         for s in sets]
                 own = [keys(s) for s in sets]
-                listed = pa.ListArray.from_arrays(
-                    pa.array(np.cumsum([0, *(len(k) for k, _ in own)]), pa.int32()), pa.StructArray.from_arrays(
-                        [pa.array(longs(np.concatenate([k for k, _ in own]))), pa.array(np.concatenate([p for _, p in own]))],
-                        ["key", "place"]))
+                starts = pa.array(np.cumsum([0, *(len(k) for k, _ in own)]), pa.int32())
                 yield pa.RecordBatch.from_arrays([
                     part.column("doc_id"), part.column("text_key"), pa.array(map(len, sets), pa.int64()),
                     pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                    listed, pa.array(cells, pa.binary())],
-                    ["doc_id", "text_key", "n_shingles", "set_key", "keys", "cells"])
+                    pa.ListArray.from_arrays(starts, pa.array(longs(np.concatenate([k for k, _ in own])))),
+                    pa.ListArray.from_arrays(starts, pa.array(np.concatenate([p for _, p in own]))),
+                    pa.array(map(cells, sets), pa.binary())],
+                    ["doc_id", "text_key", "n_shingles", "set_key", "keys", "places", "cells"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select("doc_id", F.unhex(F.md5("text")).alias("text_key"), "text").mapInArrow(
-        describe, f"doc_id {kind}, text_key binary, n_shingles long, set_key binary, keys array<struct<key:long,place:int>>, cells binary")
+        describe, f"doc_id {kind}, text_key binary, n_shingles long, set_key binary, keys array<long>, places array<int>, cells binary")
     return written(rows, "shingles")
 
 
+def cells(shingles: np.ndarray) -> bytes:
+    """Histogram of a set: how many shingles fall in each cell, one byte each, so counts stop at 255."""
+    return np.minimum(np.bincount((shingles & np.uint64(CELLS - 1)).astype(np.intp), minlength=CELLS), 255).astype(np.uint8).tobytes()
+
+
+def most_shared(x: np.ndarray, y: np.ndarray, n_x: np.ndarray, n_y: np.ndarray) -> np.ndarray:
+    """How many shingles two sets of ``n_x`` and ``n_y`` can share at most, row by row of their ``cells``."""
+    # What full cells could not count may all be shared.
+    beyond = np.minimum(n_x - x.sum(1, dtype=np.int64), n_y - y.sum(1, dtype=np.int64))
+    return np.minimum(x, y).sum(1, dtype=np.int64) + beyond
+
+
 def _may_link(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs whose overlap, bounded from above by cell histograms, can still reach the threshold."""
     def bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), 2000):
                 part = batch.slice(start, 2000)
-                x, y = (np.frombuffer(b"".join(part.column(c).to_pylist()), np.uint32).reshape(-1, CELLS)
+                x, y = (np.frombuffer(b"".join(part.column(c).to_pylist()), np.uint8).reshape(-1, CELLS)
                         for c in ("cells_a", "cells_b"))
-                both = np.minimum(x, y).sum(1, dtype=np.int64)
-                union = x.sum(1, dtype=np.int64) + y.sum(1, dtype=np.int64) - both
-                yield part.select(["a", "b"]).filter(pa.array(100 * both >= percent * union))
+                n_x, n_y = (part.column(c).to_numpy() for c in ("n_a", "n_b"))
+                both = most_shared(x, y, n_x, n_y)
+                yield part.select(["a", "b"]).filter(pa.array(100 * both >= percent * (n_x + n_y - both)))
 
-    side = lambda c: sets.select(F.col("id").alias(c), F.col("cells").alias(f"cells_{c}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "cells_a", "cells_b").mapInArrow(
+    side = lambda c: sets.select(F.col("id").alias(c), F.col("n_shingles").alias(f"n_{c}"), F.col("cells").alias(f"cells_{c}"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "n_a", "n_b", "cells_a", "cells_b").mapInArrow(
         bounded, "a long, b long")
 
 
@@ -249,7 +278,7 @@ def _pivot_pairs(lists: DataFrame, round_no: int, percent: int) -> DataFrame:
 def _set_components(sets: DataFrame, docs: DataFrame, k: int, percent: int) -> DataFrame | None:
     """``(id, component)`` of the sets that link with another one; nothing if none does."""
     by_key = Window.partitionBy("key")
-    lists = written(sets.select("id", F.col("n_shingles").cast("int").alias("n"), F.inline("keys")).withColumn(
+    lists = written(sets.select("id", F.col("n_shingles").cast("int").alias("n"), F.inline(F.arrays_zip("keys", "places")).alias("key", "place")).withColumn(
         "length", F.count("*").over(by_key)).where("length > 1"), "shingle-lists")
     labels = links = None
     for round_no in range(len(PIVOTS) + 1):
@@ -285,7 +314,7 @@ def linked_texts(docs: DataFrame, k: int = SHINGLE_WORDS, percent: int = PERCENT
     """
     table = shingle_table(docs, k, percent)
     sets = table.where("n_shingles > 0").dropDuplicates(["set_key"]).select(
-        F.monotonically_increasing_id().alias("id"), "set_key", "text_key", "n_shingles", "keys", "cells")
+        F.monotonically_increasing_id().alias("id"), "set_key", "text_key", "n_shingles", "keys", "places", "cells")
     sets = written(sets, "distinct-sets")
     labels = _set_components(sets, docs, k, percent)
     smallest = table.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
@@ -310,9 +339,9 @@ def one_per_group(docs: DataFrame, k: int = SHINGLE_WORDS, percent: int = PERCEN
     """
     rows = linked_texts(docs, k, percent).where("n_shingles > 0")
     rank = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
-    kept = rows.groupBy("group_key").agg(F.min(rank).alias("k")).select(
-        F.col("k.doc_id").alias("__kept"), F.col("k.text_key").alias("__key"))
+    kept = rows.groupBy("group_key").agg(F.min(rank).alias("k")).select(F.struct("k.doc_id", "k.text_key").alias("__row"))
     has_words = F.coalesce(F.col("text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
-    keyed = docs.where(has_words).withColumn("__key", F.unhex(F.md5("text"))).withColumn("__id", F.col("doc_id"))
-    chosen = keyed.join(kept, "__key").where(F.col("__id").eqNullSafe(F.col("__kept"))).dropDuplicates(["__key"])
+    # One key, equal also for null ids, serves the join and the removal of repeated rows, so texts are shuffled once.
+    keyed = docs.where(has_words).withColumn("__row", F.struct("doc_id", F.unhex(F.md5("text")).alias("text_key")))
+    chosen = keyed.join(kept, "__row", "left_semi").dropDuplicates(["__row"])
     return chosen.select(docs.columns).unionByName(docs.where(~has_words))

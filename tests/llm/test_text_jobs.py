@@ -6,6 +6,7 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from skein.llm import decontaminate, jaccard_join, license_scan, quality
@@ -84,6 +85,30 @@ def test_one_per_group_keeps_the_smallest_id(spark):
         [(2, text), (2, other), (8, None), (9, ""), (None, "z y x")], key=str)
 
 
+def test_texts_are_shuffled_once_to_keep_one_per_group(spark, capsys):
+    docs = table(spark, [(i, f"a b c d e f {i // 2}") for i in range(8)] + [(None, "z y x")])
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        jaccard_join.one_per_group(docs).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    # Repeated rows are removed where the join left them.
+    after_join = capsys.readouterr().out.split("SortMergeJoin")[0]
+    assert "Aggregate" in after_join and "Exchange" not in after_join
+
+
+def test_packed_codes_and_full_cells():
+    shingles = np.unique(np.random.default_rng(3).integers(0, 2**64, 5000, np.uint64))
+    codes = np.unique(jaccard_join.counted(shingles))
+    assert (jaccard_join.unpacked(jaccard_join.packed(codes)) == codes).all()
+    # Sets of 400 shingles in one cell, which counts 255 of them, and of 300 in it and 100 elsewhere.
+    x = np.arange(400, dtype=np.uint64) * np.uint64(jaccard_join.CELLS)
+    y = np.r_[x[:300], np.arange(1, 101, dtype=np.uint64)]
+    a, b = (np.frombuffer(jaccard_join.cells(s), np.uint8)[None] for s in (x, y))
+    assert a.nbytes == jaccard_join.CELLS and jaccard_join.most_shared(a, b, np.array([400]), np.array([400]))[0] == 300
+
+
 def test_boundary_between_small_and_large_sets_follows_the_cost():
     assert jaccard_join.boundary(1.0) == 14 and jaccard_join.boundary(3.0) == 34
 
