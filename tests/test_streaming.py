@@ -239,6 +239,21 @@ def test_small_part_files_share_a_batch(spark, small_dir, tmp_out, monkeypatch,
     assert len(glob.glob(os.path.join(tmp_out, "*", "checkpoint", "commits", "[0-9]*"))) == 1
 
 
+@pytest.mark.parametrize("job", [jobs.micro_batch_word_count])
+def test_many_shuffle_partitions_do_not_multiply_state_reports(spark, small_dir, tmp_out, job):
+    load_table(spark, small_dir, "topic_records").limit(100).coalesce(1).write.parquet(f"{tmp_out}/topic_records.parquet")
+    folders = [f"{tmp_out}/{x}" for x in (("out", "counts") if job is jobs.archive_batches else ("out",))]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "80")
+    try:
+        query = job(streams.topic_stream(spark, tmp_out), *folders, f"{tmp_out}/cp", NOW)
+        query.awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "80"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert {s["numShufflePartitions"] for p in query.recentProgress for s in p["stateOperators"]} == {64}
+
+
 def test_windowed_streams_over_part_files(spark, small_dir, tmp_out):
     load_table(spark, small_dir, "topic_records").repartition(3, F.xxhash64("offset")).write.parquet(
         os.path.join(tmp_out, "topic_records.parquet"))
