@@ -239,7 +239,7 @@ def test_small_part_files_share_a_batch(spark, small_dir, tmp_out, monkeypatch,
     assert len(glob.glob(os.path.join(tmp_out, "*", "checkpoint", "commits", "[0-9]*"))) == 1
 
 
-@pytest.mark.parametrize("job", [jobs.micro_batch_word_count])
+@pytest.mark.parametrize("job", [jobs.micro_batch_word_count, jobs.archive_batches])
 def test_many_shuffle_partitions_do_not_multiply_state_reports(spark, small_dir, tmp_out, job):
     load_table(spark, small_dir, "topic_records").limit(100).coalesce(1).write.parquet(f"{tmp_out}/topic_records.parquet")
     folders = [f"{tmp_out}/{x}" for x in (("out", "counts") if job is jobs.archive_batches else ("out",))]
